@@ -1,0 +1,22 @@
+"""Join helpers: broadcast a side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension may have to be shipped to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast join for ``df`` only when it has at most ``max_rows`` rows.
+
+    The check is a bounded count (it stops after ``max_rows + 1`` rows), so it
+    costs at most one pass over the dimension. Beyond the bound the join is left
+    to the planner: a shuffled join, which AQE may still convert or split when a
+    key is skewed.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
