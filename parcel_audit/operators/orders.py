@@ -98,7 +98,7 @@ def tier_summary(customers: DataFrame) -> DataFrame:
     """Customers and mean spend per tier, highest mean first."""
     return (
         customers.groupBy("customer_tier")
-        .agg(F.count(F.lit(1)).alias("customers"), F.avg("total_spent").cast("double").alias("avg_spent"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.avg(F.col("total_spent").cast("double")).alias("avg_spent"))
         .orderBy(F.col("avg_spent").desc_nulls_last())
     )
 

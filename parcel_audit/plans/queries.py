@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcel_audit.operators import accounts, filters, orders, profiles, quality, reports, runs, state, tracking, voids
+from parcel_audit.operators import accounts, enrich, filters, orders, profiles, quality, reports, runs, tracking, voids
 from parcel_audit.plans import audit, jobs
 from parcel_audit.session import new_run_dir
 from parcel_audit.sources import scans
@@ -131,6 +131,15 @@ def lookup_summary(spark, root):
         _inv(spark, root), _t(spark, root, "tracking_responses"), AS_OF, LOOKUP_START, LOOKUP_END))
 
 
+def lookup_enrichment(spark, root):
+    """Each distinct non-blank tracking number checked once through the offline shape look-up."""
+    from parcel_audit.functions.text import is_non_blank
+
+    keys = _inv(spark, root).where(is_non_blank("tracking_number")).select("tracking_number")
+    return enrich.enrich_by_key(keys, "tracking_number", enrich.tracking_number_shape,
+                                retries=1, pause_s=0.0, partitions=8)
+
+
 def dispute_worklist(spark, root):
     """The worklist built from the newest of two label-only CSV runs."""
     work = new_run_dir(spark, "dispute_worklist")
