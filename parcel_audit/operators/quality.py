@@ -123,9 +123,15 @@ def identifier_cardinality(invoices: DataFrame, cols=IDENTIFIER_COLUMNS) -> Data
 
 
 def approx_identifier_cardinality(invoices: DataFrame, cols=IDENTIFIER_COLUMNS,
-                                  rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts per identifier: one pass, no shuffle of values."""
-    one = invoices.agg(*[F.approx_count_distinct(empty_to_null(c), rsd).alias(c) for c in cols])
+                                  lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct counts per identifier from HyperLogLog sketches, in one pass.
+
+    Each task builds one small sketch per column (``2^lg_config_k`` slots,
+    about 0.8% relative error at 14) and only the sketches are shuffled, never
+    the values themselves.
+    """
+    one = invoices.agg(*[
+        F.hll_sketch_estimate(F.hll_sketch_agg(empty_to_null(c), lg_config_k)).alias(c) for c in cols])
     return _stack(one, list(cols), [[c] for c in cols], ["column_name", "approx_distinct"]) \
         .withColumn("approx_distinct", F.col("approx_distinct").cast("double"))
 

@@ -94,16 +94,17 @@ def sliced_rows(df: DataFrame, slices, column: str = "import_time") -> DataFrame
     """A file-backed table restricted to the slices, each row tagged with its slice number.
 
     Files are split by the reader already, so slicing a file source only decides
-    which rows are in range; the tag lets a caller check each row falls in one slice.
+    which rows are in range. The tag is arithmetic on the timestamp (one
+    expression whatever the number of slices), and a caller can check each row
+    falls in exactly one slice.
     """
     if not slices:
         return df.where(F.lit(False)).withColumn("_slice", F.lit(None).cast("int"))
     lo, hi = slices[0][0], slices[-1][1]
+    width = int((slices[0][1] - slices[0][0]).total_seconds() * 1_000_000) or 1
     c = F.col(column)
-    tag = None
-    for i, (start, end, last) in enumerate(slices):
-        cond = (c >= F.lit(start)) & ((c <= F.lit(end)) if last else (c < F.lit(end)))
-        tag = F.when(cond, F.lit(i)) if tag is None else tag.when(cond, F.lit(i))
+    offset = F.unix_micros(c) - F.unix_micros(F.lit(lo).cast("timestamp"))
+    tag = F.least(F.floor(offset / F.lit(width)), F.lit(len(slices) - 1)).cast("int")
     return df.where((c >= F.lit(lo)) & (c <= F.lit(hi))).withColumn("_slice", tag)
 
 

@@ -4,7 +4,7 @@ The file source's checkpoint records which files were consumed, so a restart
 continues where the last run stopped. Each micro-batch keeps one copy per key
 (the earliest by ``order_col``) and drops keys the target already holds. Copies
 of a key share its event time, so that check reads only the target's
-event-date partitions the batch touches; replaying a batch after a failure
+event-month partitions the batch touches; replaying a batch after a failure
 therefore writes nothing twice.
 """
 
@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EVENT_DATE = "_event_date"
+EVENT_MONTH = "_event_month"
 
 
 def _earliest_per_key(batch: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -34,8 +34,8 @@ def _stored_keys(spark: SparkSession, target: str, key: str, event_time: str, lo
         stored = spark.read.parquet(target)
     except AnalysisException:
         return None
-    lo_d, hi_d = F.lit(lo).cast("date"), F.lit(hi).cast("date")
-    return stored.where(F.col(EVENT_DATE).between(lo_d, hi_d)).select(key).distinct()
+    lo_m, hi_m = F.trunc(F.lit(lo).cast("date"), "month"), F.trunc(F.lit(hi).cast("date"), "month")
+    return stored.where(F.col(EVENT_MONTH).between(lo_m, hi_m)).select(key).distinct()
 
 
 def new_rows(batch: DataFrame, target: str, key: str, event_time: str, order_col: str,
@@ -77,8 +77,10 @@ def ingest_stream(spark: SparkSession, source: str, schema, target: str, checkpo
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
         rows = new_rows(batch, target, key, event_time, order_col, late_after)
-        rows.withColumn(EVENT_DATE, F.to_date(event_time)).write.mode("append") \
-            .partitionBy(EVENT_DATE).parquet(target)
+        # one writer per event month, so a batch adds one file per month it touches
+        month = F.trunc(F.to_date(event_time), "month")
+        rows.withColumn(EVENT_MONTH, month).repartition(EVENT_MONTH) \
+            .write.mode("append").partitionBy(EVENT_MONTH).parquet(target)
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
