@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcel_audit.functions.dates import days_ago_bounds, parse_mixed_date
+from parcel_audit.functions.dates import days_ago_bounds, in_date_range, parse_mixed_date
 from parcel_audit.functions.text import is_non_blank, strip_ws
 
 CARRIER_PREFIX = "1Z"
@@ -39,8 +39,9 @@ def filter_carrier(df: DataFrame, col: str = "tracking_number", prefix: str = CA
 
 
 def in_days_ago_window(col: str, as_of, start: int, end: int):
+    """Parsed ``col`` from ``as_of - start`` to ``as_of - end`` days, both inclusive."""
     lo, hi = days_ago_bounds(as_of, start, end)
-    return parse_mixed_date(col).between(lo, hi)
+    return in_date_range(parse_mixed_date(col), lo, hi)
 
 
 def filter_days_ago(df: DataFrame, col: str, as_of, start: int, end: int) -> DataFrame:
@@ -53,7 +54,7 @@ def filter_source_range(df: DataFrame, col: str, start: str, end: str) -> DataFr
     c = F.col(col)
     lo, hi = F.lit(start), F.lit(end)
     parsed = parse_mixed_date(c)
-    return df.where(c.between(lo, hi) | parsed.between(lo.cast("date"), hi.cast("date")))
+    return df.where(c.between(lo, hi) | in_date_range(parsed, lo.cast("date"), hi.cast("date")))
 
 
 def filter_raw_range(df: DataFrame, col: str, start: str, end: str) -> DataFrame:
@@ -108,7 +109,7 @@ def explain_exclusions(df: DataFrame, as_of, start: int, end: int) -> DataFrame:
         df.where(carrier_number())
         .select("tracking_number", "account_number", "transaction_date",
                 parse_mixed_date(raw).alias("parsed_date"))
-        .where(~F.coalesce(parsed.between(lo, hi), F.lit(False)))
+        .where(~F.coalesce(in_date_range(parsed, lo, hi), F.lit(False)))
         .withColumn("reason", reason)
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcel_audit.functions.amounts import is_amount, parse_amount
-from parcel_audit.functions.dates import ISO_SHAPE, census_label, days_ago_bounds, parse_mixed_date
+from parcel_audit.functions.dates import ISO_SHAPE, census_label, days_ago_bounds, in_date_range, parse_mixed_date
 from parcel_audit.functions.text import empty_to_null, is_present, strip_ws
 from parcel_audit.operators.filters import carrier_number
 
@@ -65,8 +65,8 @@ def date_coverage(invoices: DataFrame, as_of, start: int = 89, end: int = 88) ->
     """Parsed date range of carrier lines against the window, and the window that covers them."""
     as_of_d = F.lit(as_of).cast("date")
     lo, hi = days_ago_bounds(as_of, start, end)
-    parsed = parse_mixed_date("transaction_date")
-    bounds = invoices.where(carrier_number()).agg(
+    parsed = F.col("parsed")
+    bounds = invoices.where(carrier_number()).select(parse_mixed_date("transaction_date").alias("parsed")).agg(
         F.min(parsed).alias("min_date"), F.max(parsed).alias("max_date"))
     oldest = F.datediff(as_of_d, F.col("min_date"))
     newest = F.datediff(as_of_d, F.col("max_date"))
@@ -94,10 +94,14 @@ def date_parse_rate(invoices: DataFrame) -> DataFrame:
 def window_funnel(invoices: DataFrame, as_of, start: int = 89, end: int = 88) -> DataFrame:
     """From all lines to distinct carrier numbers in the window, in one pass."""
     lo, hi = days_ago_bounds(as_of, start, end)
-    carrier = carrier_number()
-    in_window = carrier & parse_mixed_date("transaction_date").between(lo, hi)
+    flags = invoices.select(
+        "tracking_number",
+        carrier_number().alias("carrier"),
+        (carrier_number() & in_date_range(parse_mixed_date("transaction_date"), lo, hi)).alias("in_window"),
+    )
+    carrier, in_window = F.col("carrier"), F.coalesce(F.col("in_window"), F.lit(False))
     tn = F.col("tracking_number")
-    return invoices.agg(
+    return flags.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(tn).alias("tracking_numbers"),
         F.count_distinct(F.when(carrier, tn)).alias("carrier_numbers"),
@@ -201,8 +205,8 @@ def invalid_amounts(invoices: DataFrame, col: str = "net_amount") -> DataFrame:
 
 def future_dates(invoices: DataFrame, as_of, col: str = "transaction_date") -> DataFrame:
     """Lines whose parsed date is after ``as_of``, and lines with any parsed date."""
-    parsed = parse_mixed_date(col)
-    return invoices.agg(
+    parsed = F.col("parsed")
+    return invoices.select(parse_mixed_date(col).alias("parsed")).agg(
         _count_if(parsed > F.lit(as_of).cast("date")).alias("future_rows"),
         F.count(parsed).alias("parsed_rows"),
     )

@@ -12,6 +12,7 @@ import os
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,7 +75,7 @@ def read_store(spark: SparkSession, store: str) -> DataFrame | None:
     """All rows of a raw invoice store, without its run partition column."""
     try:
         df = spark.read.parquet(os.path.join(store, "raw"))
-    except Exception:
+    except AnalysisException:
         return None
     return df.drop(EXTRACT_RUN)
 
@@ -97,8 +98,10 @@ def invoice_extract(spark: SparkSession, source: DataFrame, store: str, as_of, c
     batch = standardize_invoice_dates(selected).select(*source.columns)
     batch.withColumn(EXTRACT_RUN, F.lit(run_id)).write.mode("append").partitionBy(EXTRACT_RUN) \
         .parquet(os.path.join(store, "raw"))
-    loaded = spark.read.parquet(os.path.join(store, "raw", f"{EXTRACT_RUN}={run_id}"))
-    loaded = loaded.select(*source.columns) if loaded.columns else batch.limit(0)
+    try:
+        loaded = spark.read.parquet(os.path.join(store, "raw", f"{EXTRACT_RUN}={run_id}")).select(*source.columns)
+    except AnalysisException:  # nothing new: the run wrote no files
+        loaded = spark.createDataFrame([], source.schema)
     new_cursor = loaded.agg(F.max("import_time").alias("c")).first()["c"]
     store_cursor(spark, cursor_root, new_cursor)
     return ExtractResult(rows=loaded, report=load_summary(loaded), cursor=new_cursor or cursor)

@@ -201,7 +201,8 @@ def read_archive(spark: SparkSession, root: str, schema: str) -> DataFrame:
 def read_cursor(spark: SparkSession, root: str):
     """The stored high-water mark, or None."""
     try:
-        row = spark.read.schema("cursor timestamp, stored_at timestamp").json(root) \
+        row = spark.read.schema("cursor timestamp, stored_at timestamp") \
+            .option("timestampFormat", CSV_TIMESTAMP_FORMAT).json(root) \
             .agg(F.max_by("cursor", "stored_at").alias("c")).first()
     except AnalysisException:
         return None
@@ -213,4 +214,5 @@ def store_cursor(spark: SparkSession, root: str, value) -> None:
     if value is None:
         return
     spark.createDataFrame([(value, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-                          "cursor timestamp, stored_at timestamp").coalesce(1).write.mode("append").json(root)
+                          "cursor timestamp, stored_at timestamp").coalesce(1).write.mode("append") \
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT).json(root)
