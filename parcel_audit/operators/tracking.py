@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcel_audit.functions.joins import broadcast_if_small
 from parcel_audit.functions.text import strip_ws
 from parcel_audit.functions.tracking_json import (
     first_package,
@@ -201,9 +202,15 @@ def classify_lookup_errors(responses: DataFrame) -> DataFrame:
     return responses.withColumn("lookup_error", lookup_error_type())
 
 
-def latest_attempts(responses: DataFrame) -> DataFrame:
-    """The last stored attempt per stripped tracking number (request time, then lookup id)."""
+def latest_attempts(responses: DataFrame, only_keys: DataFrame | None = None) -> DataFrame:
+    """The last stored attempt per stripped tracking number (request time, then lookup id).
+
+    ``only_keys`` (a ``lookup_key`` column) restricts the responses to those
+    numbers before the aggregate, so only their bodies are shuffled.
+    """
     keyed = responses.withColumn("lookup_key", strip_ws("tracking_number"))
+    if only_keys is not None:
+        keyed = keyed.join(broadcast_if_small(only_keys), "lookup_key", "left_semi")
     order = F.struct("request_timestamp", "lookup_id")
     payload = F.struct(*[F.col(c) for c in keyed.columns if c != "lookup_key"])
     return (
@@ -221,7 +228,9 @@ def route_outcomes(candidates: DataFrame, responses: DataFrame) -> DataFrame:
     200 reply with a body is classified by the label-only rule; any other reply,
     or none at all, is an error with its class.
     """
-    attempts = latest_attempts(responses).select(
+    keys = candidates.select(strip_ws("tracking_number").alias("lookup_key")) \
+        .where(F.col("lookup_key").isNotNull()).distinct()
+    attempts = latest_attempts(responses, keys).select(
         "lookup_key", "lookup_id", "request_timestamp", "response_status_code",
         "response_body", "error_type", "error_message", "processing_time_seconds",
     )

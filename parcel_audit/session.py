@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -62,3 +62,14 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder no earlier run used, under the shared working folder."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a (small) intermediate result to the shared checkpoint folder and read it from there.
+
+    Later joins and size checks then start from stored files instead of
+    recomputing the scans behind it, and a lost executor does not send the
+    job back to the source tables.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
