@@ -23,7 +23,8 @@ from parcel_audit.operators.orders import customer_analytics, daily_sales, price
 from parcel_audit.operators.quality import load_summary
 from parcel_audit.operators.runs import batch_by_login, dispute_summary
 from parcel_audit.operators.state import STATE_COLUMNS, record_dispute_outcomes
-from parcel_audit.plans.audit import label_only_lookup, label_only_report, worklist_from_file
+from parcel_audit.plans.audit import label_only_lookup, label_only_report_from, worklist_from_file
+from parcel_audit.session import materialize
 from parcel_audit.sources.scans import (
     import_time_bounds,
     latest_run_path,
@@ -250,13 +251,17 @@ def dispute_worklist(spark: SparkSession, label_only_root: str, logins: DataFram
 
 def write_label_only_run(spark: SparkSession, invoices: DataFrame, responses: DataFrame, root: str,
                          as_of, run_ts: dt.datetime, start: int = 89, end: int = 88) -> str:
-    """Run the look-up step: the label-only CSV and all outcomes as JSON, under one run stamp."""
+    """Run the look-up step: the label-only CSV and all outcomes as JSON, under one run stamp.
+
+    The outcomes (one row per candidate) are stored once and both files are
+    written from them.
+    """
     day = as_date(as_of)
-    report = label_only_report(invoices, responses, as_of, start, end)
+    outcomes = materialize(label_only_lookup(invoices, responses, as_of, start, end))
+    export_results_json(outcomes, os.path.join(root, "lookup_results", f"run_ts={run_stamp(run_ts)}"))
+    report = label_only_report_from(outcomes)
     path = export_label_only_csv(label_only_rows(report, run_ts), os.path.join(root, "label_only"),
                                  run_ts, day - dt.timedelta(days=start), day - dt.timedelta(days=end))
-    export_results_json(label_only_lookup(invoices, responses, as_of, start, end),
-                        os.path.join(root, "lookup_results", f"run_ts={run_stamp(run_ts)}"))
     return path
 
 

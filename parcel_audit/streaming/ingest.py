@@ -13,20 +13,19 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 EVENT_MONTH = "_event_month"
 
 
 def _earliest_per_key(batch: DataFrame, key: str, order_col: str) -> DataFrame:
-    cols = batch.columns
-    return (
-        batch.groupBy(key)
-        .agg(F.min_by(F.struct(*cols), F.struct(F.col(order_col), *[F.col(c) for c in cols if c != order_col]))
-             .alias("r"))
-        .select("r.*")
-    )
+    """One row per key: a copy with the smallest ``order_col`` (tied copies are interchangeable).
+
+    ``row_number() = 1`` lets Spark keep one row per key in each task before the shuffle.
+    """
+    w = Window.partitionBy(key).orderBy(F.col(order_col).asc())
+    return batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def _stored_keys(spark: SparkSession, target: str, key: str, event_time: str, lo, hi) -> DataFrame | None:
@@ -43,8 +42,8 @@ def new_rows(batch: DataFrame, target: str, key: str, event_time: str, order_col
     """The rows of one batch to append: one per key, none the target already has."""
     spark = batch.sparkSession
     batch = batch.where(F.col(key).isNotNull() & F.col(event_time).isNotNull())
+    bounds = batch.agg(F.min(event_time).alias("lo"), F.max(event_time).alias("hi")).first()
     rows = _earliest_per_key(batch, key, order_col)
-    bounds = rows.agg(F.min(event_time).alias("lo"), F.max(event_time).alias("hi")).first()
     if bounds["lo"] is None:
         return rows.limit(0)
     stored = _stored_keys(spark, target, key, event_time, bounds["lo"], bounds["hi"])
