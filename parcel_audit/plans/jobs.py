@@ -185,26 +185,36 @@ def run_archive(spark: SparkSession, df: DataFrame, root: str, run_ts: dt.dateti
 
 # Derived order tables ----------------------------------------------------------
 
-def derive_order_tables(spark: SparkSession, orders: DataFrame, target: str, as_of) -> DataFrame:
-    """Price the orders once, store that table, and derive the daily and customer tables from it."""
-    priced_path = os.path.join(target, "priced_orders")
-    load_replace(price_orders(orders), priced_path)
-    priced = spark.read.parquet(priced_path)
-    transforms = {
-        "daily_sales_summary": lambda df: daily_sales(df),
-        "customer_analytics": lambda df: customer_analytics(df, as_of),
-    }
+def derive_tables(spark: SparkSession, parent: DataFrame, transforms: dict, target: str,
+                  parent_name: str = "parent") -> DataFrame:
+    """Store ``parent`` once, then feed that stored table to every transform and store each result.
+
+    ``transforms`` maps a table name to a function of a DataFrame. Each table
+    replaces its earlier version. Returns one row per stored table with its row count.
+    """
+    parent_path = os.path.join(target, parent_name)
+    load_replace(parent, parent_path)
+    stored = spark.read.parquet(parent_path)
     for name, fn in transforms.items():
-        load_replace(priced.transform(fn), os.path.join(target, name))
+        load_replace(stored.transform(fn), os.path.join(target, name))
     parts = [spark.read.parquet(os.path.join(target, n)).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(n).alias("table_name"), "rows")
-             for n in ["priced_orders", *transforms]]
+             for n in [parent_name, *transforms]]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def derive_order_tables(spark: SparkSession, orders: DataFrame, target: str, as_of) -> DataFrame:
+    """Price the orders once and derive the daily sales and customer tables from that result."""
+    return derive_tables(
+        spark, price_orders(orders),
+        {"daily_sales_summary": daily_sales,
+         "customer_analytics": lambda df: customer_analytics(df, as_of)},
+        target, parent_name="priced_orders")
+
+
 # Dispute outcomes -----------------------------------------------------------------
 
 def record_outcomes(spark: SparkSession, state: DataFrame, actions: DataFrame, sessions: DataFrame,

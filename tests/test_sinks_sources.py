@@ -145,3 +145,22 @@ def test_multi_table_extract_skips_unknown_names(spark, sf0001, tmp_dir):
     assert rows == [("void_state", read_table(spark, sf0001, "void_state").count())]
     copied = spark.read.parquet(os.path.join(tmp_dir, "void_state"))
     assert "_source_table" in copied.columns
+
+
+def test_void_candidates_from_saved_files_match_the_table(spark, sf001, tmp_dir):
+    from parcel_audit.operators.voids import void_candidates
+
+    responses = read_table(spark, sf001, "tracking_responses")
+    as_of = dt.date(2025, 10, 1)
+    expected = sorted(map(tuple, void_candidates(responses, as_of).collect()))
+    cols = [c.split(" ")[0] for c in scans.SAVED_RESPONSE_SCHEMA.split(", ")]
+    folder = os.path.join(tmp_dir, "saved")
+    responses.select(*cols).repartition(3).write.json(folder)
+    files = sorted(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".json"))
+    for source in (folder, files):
+        saved = scans.read_saved_responses(spark, source)
+        assert saved.select("source_file").distinct().count() == 3
+        got = sorted(map(tuple, void_candidates(saved.drop("source_file"), as_of).collect()))
+        assert got == expected
+    one = scans.read_saved_responses(spark, files[0])
+    assert one.count() == spark.read.json(files[0]).count()
