@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from parcel_audit.functions.dates import days_ago_bounds, in_date_range, parse_mixed_date
 from parcel_audit.functions.text import is_non_blank, strip_ws
+from parcel_audit.functions.times import utc_instant
 
 CARRIER_PREFIX = "1Z"
 
@@ -82,7 +83,7 @@ def stamp_lineage(df: DataFrame, source: str, run_ts, load_id: str) -> DataFrame
     """Lineage columns: extraction time, source table, load id and a content row id."""
     content = [c for c in df.columns if not c.startswith("_")]
     return df.withColumns({
-        "_extracted_at": F.lit(run_ts).cast("timestamp"),
+        "_extracted_at": utc_instant(run_ts),
         "_source_table": F.lit(source),
         "_load_id": F.lit(load_id),
         "_row_id": F.sha2(F.to_json(F.struct(*content)), 256),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcel_audit.functions.amounts import exact_decimal, money
+from parcel_audit.functions.times import utc_date
 
 PRICE_TYPE = "decimal(20,8)"
 
@@ -50,7 +51,7 @@ def price_orders(orders: DataFrame) -> DataFrame:
 
 def daily_sales(priced: DataFrame) -> DataFrame:
     """Per UTC order day: orders, revenue, mean order, items, discounts and high-value share."""
-    agg = priced.groupBy(F.to_date("order_date").alias("summary_date")).agg(
+    agg = priced.groupBy(utc_date("order_date").alias("summary_date")).agg(
         F.count(F.lit(1)).alias("total_orders"),
         money(F.sum("total_amount")).alias("total_revenue"),
         money(F.avg("total_amount")).alias("avg_order_value"),
@@ -70,8 +71,8 @@ def customer_analytics(priced: DataFrame, as_of) -> DataFrame:
         money(F.sum("total_amount")).alias("total_spent"),
         money(F.avg("total_amount")).alias("avg_order_value"),
         F.sum("quantity").cast("long").alias("total_items"),
-        F.to_date(F.min("order_date")).alias("first_order_date"),
-        F.to_date(F.max("order_date")).alias("last_order_date"),
+        utc_date(F.min("order_date")).alias("first_order_date"),
+        utc_date(F.max("order_date")).alias("last_order_date"),
     )
     since_first = F.datediff(as_of_d, F.col("first_order_date"))
     since_last = F.datediff(as_of_d, F.col("last_order_date"))

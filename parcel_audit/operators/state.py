@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcel_audit.functions.times import utc_date, utc_text
+
 STATE_COLUMNS = ("tracking_number", "status", "updated_at", "account_number", "error_message")
 
 # Dispute results that are written to the state; anything else (unknown, NULL)
@@ -23,7 +25,7 @@ def failed_sessions(sessions: DataFrame) -> DataFrame:
     """One failing portal session per (account key, UTC day): the latest, then highest id."""
     return (
         sessions.where(F.col("success") == F.lit(False))
-        .groupBy("account_key", F.to_date("run_ts").alias("run_day"))
+        .groupBy("account_key", utc_date("run_ts").alias("run_day"))
         .agg(F.max_by(F.col("message"), F.struct("run_ts", "session_id")).alias("session_message"),
              F.lit(True).alias("session_failed"))
     )
@@ -36,7 +38,7 @@ def fan_out_failures(outcomes: DataFrame, sessions: DataFrame) -> DataFrame:
     outcome into 'error' with the session's message.
     """
     failures = failed_sessions(sessions)
-    joined = outcomes.withColumn("run_day", F.to_date("run_ts")).join(
+    joined = outcomes.withColumn("run_day", utc_date("run_ts")).join(
         failures, ["account_key", "run_day"], "left")
     has_failure = F.coalesce(F.col("session_failed"), F.lit(False))
     return joined.withColumns({
@@ -56,7 +58,7 @@ def outcomes_to_state(outcomes: DataFrame, status: str = "dispute_status", messa
     written = outcomes.where(s.isin(*WRITTEN_STATUSES))
     record = F.struct(
         s.alias("status"),
-        F.date_format(F.col("run_ts"), STATE_TIME_FORMAT).alias("updated_at"),
+        utc_text("run_ts", STATE_TIME_FORMAT).alias("updated_at"),
         F.col("account_number").alias("account_number"),
         F.when(s == "error", F.col(message)).alias("error_message"),
         *[F.col(c).alias(f"_order_{i}") for i, c in enumerate(order)],

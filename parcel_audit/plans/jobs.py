@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcel_audit.functions.dates import standardize_date
+from parcel_audit.functions.times import collected_utc, utc_instant
 from parcel_audit.operators.accounts import login_extract
 from parcel_audit.operators.filters import as_date
 from parcel_audit.operators.orders import customer_analytics, daily_sales, price_orders
@@ -103,7 +104,7 @@ def invoice_extract(spark: SparkSession, source: DataFrame, store: str, as_of, c
         loaded = spark.read.parquet(os.path.join(store, "raw", f"{EXTRACT_RUN}={run_id}")).select(*source.columns)
     except AnalysisException:  # nothing new: the run wrote no files
         loaded = spark.createDataFrame([], source.schema)
-    new_cursor = loaded.agg(F.max("import_time").alias("c")).first()["c"]
+    new_cursor = collected_utc(loaded.agg(F.max("import_time").alias("c")).first()["c"])
     store_cursor(spark, cursor_root, new_cursor)
     return ExtractResult(rows=loaded, report=load_summary(loaded), cursor=new_cursor or cursor)
 
@@ -166,7 +167,7 @@ def invoice_merge(spark: SparkSession, lines: DataFrame, root: str, split, keys=
     """Seed a versioned store with lines imported before ``split``, then merge the rest by ``keys``."""
     from parcel_audit.sources.sinks import merge_rows
 
-    split_ts = F.lit(split).cast("timestamp")
+    split_ts = utc_instant(split)
     stored = lines.where(F.col("import_time") < split_ts)
     incoming = lines.where(F.col("import_time") >= split_ts)
     write_version(stored, root)
@@ -180,7 +181,7 @@ def run_archive(spark: SparkSession, df: DataFrame, root: str, run_ts: dt.dateti
     archive_run(df, root, run_ts, step)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     archived = spark.read.schema(f"{schema}, run_ts timestamp, step string").parquet(root)
-    return archived.where((F.col("run_ts") == F.lit(run_ts).cast("timestamp")) & (F.col("step") == step))
+    return archived.where((F.col("run_ts") == utc_instant(run_ts)) & (F.col("step") == step))
 
 
 # Derived order tables ----------------------------------------------------------

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from parcel_audit.operators import accounts, enrich, filters, orders, profiles, quality, reports, runs, tracking, voids
 from parcel_audit.plans import audit, jobs
 from parcel_audit.session import new_run_dir
+from parcel_audit.functions.times import utc_instant
 from parcel_audit.sources import scans
 from parcel_audit.sources.tables import read_table
 from parcel_audit.streaming import ingest, state_stream
@@ -316,7 +317,7 @@ def page_rows(spark, root):
 def load_reconciliation(spark, root):
     """A store holding lines imported before December 2025 compared with the full source."""
     inv = _inv(spark, root)
-    target = inv.where(F.col("import_time") < F.lit(RECONCILE_CUTOFF).cast("timestamp"))
+    target = inv.where(F.col("import_time") < utc_instant(RECONCILE_CUTOFF))
     return quality.reconcile(inv, target)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcel_audit.functions.text import strip_ws
+from parcel_audit.functions.times import collected_utc, utc_instant
 from parcel_audit.operators.filters import filter_source_range
 from parcel_audit.sources.tables import AUDIT_TABLES, read_table
 
@@ -68,7 +69,7 @@ def slice_predicates(column: str, slices) -> list[str]:
 def import_time_bounds(df: DataFrame, column: str = "import_time"):
     """(min, max) of the column: one single-row aggregate."""
     row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    return row["lo"], row["hi"]
+    return collected_utc(row["lo"]), collected_utc(row["hi"])
 
 
 def scan_time_sliced(spark: SparkSession, *, jdbc_url: str, table: str, where: str | None = None,
@@ -81,8 +82,10 @@ def scan_time_sliced(spark: SparkSession, *, jdbc_url: str, table: str, where: s
     """
     bounds_sql = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}" + \
         (f" WHERE {where}" if where else "") + ") b"
-    b = spark.read.jdbc(jdbc_url, bounds_sql, properties=properties or {}).first()
-    preds = slice_predicates(column, time_slices(b["lo"] or b["LO"], b["hi"] or b["HI"], seconds))
+    b = spark.read.jdbc(jdbc_url, bounds_sql, properties=properties or {}).first().asDict()
+    lo = collected_utc(b.get("lo", b.get("LO")))
+    hi = collected_utc(b.get("hi", b.get("HI")))
+    preds = slice_predicates(column, time_slices(lo, hi, seconds))
     if where:
         preds = [f"({p}) AND ({where})" for p in preds]
     if not preds:
@@ -103,15 +106,17 @@ def sliced_rows(df: DataFrame, slices, column: str = "import_time") -> DataFrame
     lo, hi = slices[0][0], slices[-1][1]
     width = int((slices[0][1] - slices[0][0]).total_seconds() * 1_000_000) or 1
     c = F.col(column)
-    offset = F.unix_micros(c) - F.unix_micros(F.lit(lo).cast("timestamp"))
+    offset = F.unix_micros(c) - F.unix_micros(utc_instant(lo))
     tag = F.least(F.floor(offset / F.lit(width)), F.lit(len(slices) - 1)).cast("int")
-    return df.where((c >= F.lit(lo)) & (c <= F.lit(hi))).withColumn("_slice", tag)
+    return df.where((c >= utc_instant(lo)) & (c <= utc_instant(hi))).withColumn("_slice", tag)
 
 
 def incremental_floor(as_of, start_days: int) -> dt.datetime:
     """``as_of - start_days`` at 00:00 UTC."""
     d = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
-    return dt.datetime.combine(d - dt.timedelta(days=start_days), dt.time(0, 0))
+    if isinstance(d, dt.datetime):
+        d = d.date()
+    return dt.datetime.combine(d - dt.timedelta(days=start_days), dt.time(0, 0), tzinfo=dt.timezone.utc)
 
 
 def scan_incremental(source: DataFrame, as_of, cursor=None, start_days: int = 89,
@@ -123,9 +128,9 @@ def scan_incremental(source: DataFrame, as_of, cursor=None, start_days: int = 89
     that slice of the store. Repeats inside the selection are kept.
     """
     lower = incremental_floor(as_of, start_days) if (cursor is None or force_full) else cursor
-    selected = source.where(F.col("import_time") >= F.lit(lower).cast("timestamp"))
+    selected = source.where(F.col("import_time") >= utc_instant(lower))
     if store is not None:
-        seen = store.where(F.col("import_time") >= F.lit(lower).cast("timestamp")).select("_row_id").distinct()
+        seen = store.where(F.col("import_time") >= utc_instant(lower)).select("_row_id").distinct()
         selected = selected.join(seen, "_row_id", "left_anti").select(*source.columns)
     return selected
 
@@ -133,7 +138,7 @@ def scan_incremental(source: DataFrame, as_of, cursor=None, start_days: int = 89
 def scan_period(source: DataFrame, start: str, end: str, run_ts, load_id: str) -> DataFrame:
     """Backfill rows of a transaction-date range; raw dates kept, lineage restamped."""
     return filter_source_range(source, "transaction_date", start, end).withColumns({
-        "_extracted_at": F.lit(run_ts).cast("timestamp"),
+        "_extracted_at": utc_instant(run_ts),
         "_load_id": F.lit(load_id),
     })
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcel_audit.functions.dates import parse_mixed_date
+from parcel_audit.functions.times import as_utc, collected_utc, utc_instant
 from parcel_audit.operators.filters import in_days_ago_window
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -77,7 +78,7 @@ def write_version(df: DataFrame, root: str) -> int:
     spark = df.sparkSession
     v = (current_version(spark, root) or 0) + 1
     df.write.mode("overwrite").parquet(version_path(root, v))
-    spark.createDataFrame([(v, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+    spark.createDataFrame([(v, dt.datetime.now(dt.timezone.utc))],
                           "version long, committed_at timestamp") \
         .coalesce(1).write.mode("append").json(os.path.join(root, "_commits"))
     return v
@@ -185,7 +186,7 @@ def export_outcomes_csv(outcomes: DataFrame, path: str) -> None:
 def archive_run(df: DataFrame, root: str, run_ts: dt.datetime, step: str) -> None:
     """Store a step's output under partitions (run_ts, step), replacing only that slice."""
     (
-        df.withColumns({"run_ts": F.lit(run_ts).cast("timestamp"), "step": F.lit(step)})
+        df.withColumns({"run_ts": utc_instant(run_ts), "step": F.lit(step)})
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_ts", "step").parquet(root)
     )
@@ -206,13 +207,13 @@ def read_cursor(spark: SparkSession, root: str):
             .agg(F.max_by("cursor", "stored_at").alias("c")).first()
     except AnalysisException:
         return None
-    return row["c"]
+    return collected_utc(row["c"])
 
 
 def store_cursor(spark: SparkSession, root: str, value) -> None:
     """Record a new high-water mark (appended; the latest entry wins)."""
     if value is None:
         return
-    spark.createDataFrame([(value, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+    spark.createDataFrame([(as_utc(value), dt.datetime.now(dt.timezone.utc))],
                           "cursor timestamp, stored_at timestamp").coalesce(1).write.mode("append") \
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT).json(root)

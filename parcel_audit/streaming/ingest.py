@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcel_audit.functions.times import collected_utc, utc_date, utc_instant
+
 EVENT_MONTH = "_event_month"
 
 
@@ -33,7 +35,8 @@ def _stored_keys(spark: SparkSession, target: str, key: str, event_time: str, lo
         stored = spark.read.parquet(target)
     except AnalysisException:
         return None
-    lo_m, hi_m = F.trunc(F.lit(lo).cast("date"), "month"), F.trunc(F.lit(hi).cast("date"), "month")
+    lo_m = F.trunc(utc_date(utc_instant(collected_utc(lo))), "month")
+    hi_m = F.trunc(utc_date(utc_instant(collected_utc(hi))), "month")
     return stored.where(F.col(EVENT_MONTH).between(lo_m, hi_m)).select(key).distinct()
 
 
@@ -52,7 +55,7 @@ def new_rows(batch: DataFrame, target: str, key: str, event_time: str, order_col
         if late_after is not None:
             newest = spark.read.parquet(target).agg(F.max(event_time).alias("m")).first()["m"]
             if newest is not None:
-                rows = rows.where(F.col(event_time) >= F.lit(newest - late_after))
+                rows = rows.where(F.col(event_time) >= utc_instant(collected_utc(newest) - late_after))
     return rows
 
 
@@ -77,7 +80,7 @@ def ingest_stream(spark: SparkSession, source: str, schema, target: str, checkpo
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
         rows = new_rows(batch, target, key, event_time, order_col, late_after)
         # one writer per event month, so a batch adds one file per month it touches
-        month = F.trunc(F.to_date(event_time), "month")
+        month = F.trunc(utc_date(event_time), "month")
         rows.withColumn(EVENT_MONTH, month).repartition(EVENT_MONTH) \
             .write.mode("append").partitionBy(EVENT_MONTH).parquet(target)
 
