@@ -260,6 +260,12 @@ def dispute_worklist(spark: SparkSession, label_only_root: str, logins: DataFram
     return worklist_from_file(read_worklist_csv(spark, path), logins, state, retry_errors)
 
 
+LOOKUP_RESULT_SCHEMA = (
+    "tracking_number string, account_number string, lookup_id bigint, response_status_code int, "
+    "reason string, error_type string, processing_time_seconds double, response_body string, outcome string"
+)
+
+
 def write_label_only_run(spark: SparkSession, invoices: DataFrame, responses: DataFrame, root: str,
                          as_of, run_ts: dt.datetime, start: int = 89, end: int = 88) -> str:
     """Run the look-up step: the label-only CSV and all outcomes as JSON, under one run stamp.

@@ -183,6 +183,38 @@ def outcome_stream_state(spark, root):
     return state_stream.read_state(spark, state_root)
 
 
+def label_only_csv(spark, root):
+    """The label-only CSV of one look-up run, read back: the dispute tool's input file."""
+    work = new_run_dir(spark, "label_only_csv")
+    path = jobs.write_label_only_run(spark, _inv(spark, root), _t(spark, root, "tracking_responses"), work,
+                                     AS_OF, RUN_TS, LOOKUP_START, LOOKUP_END)
+    return scans.read_worklist_csv(spark, path)
+
+
+def lookup_results_export(spark, root):
+    """Every look-up outcome with its payload, written as JSON lines by outcome and read back."""
+    work = new_run_dir(spark, "lookup_results_export")
+    jobs.write_label_only_run(spark, _inv(spark, root), _t(spark, root, "tracking_responses"), work,
+                              AS_OF, RUN_TS, LOOKUP_START, LOOKUP_END)
+    return spark.read.schema(jobs.LOOKUP_RESULT_SCHEMA).json(
+        os.path.join(work, "lookup_results", f"run_ts={jobs.run_stamp(RUN_TS)}"))
+
+
+def dispute_outcome_csv(spark, root):
+    """The run's dispute outcomes as the eight-column CSV (session failures fanned out), read back."""
+    work = new_run_dir(spark, "dispute_outcome_csv")
+    jobs.record_outcomes(spark, _t(spark, root, "void_state"), _t(spark, root, "shipment_actions"),
+                         _t(spark, root, "login_sessions"), work)
+    from parcel_audit.sources.sinks import read_csv_text
+
+    return read_csv_text(spark, os.path.join(work, "outcomes_csv"))
+
+
+def login_batch_assignments(spark, root):
+    """Each worklist shipment tagged with its login batch (the per-shipment form of login_batches)."""
+    return runs.assign_login_batches(audit_worklist(spark, root))
+
+
 # Extraction, publishing and storage ------------------------------------------------
 
 def invoice_extract(spark, root):
@@ -362,6 +394,26 @@ def records_per_date(spark, root):
     return reports.records_per_date(_inv(spark, root))
 
 
+def records_per_shipment_date(spark, root):
+    """Lines and distinct tracking numbers per raw (transaction date, shipment date) text pair."""
+    return reports.records_per_date(_inv(spark, root), by_shipment=True)
+
+
+def charge_type_frequencies(spark, root):
+    """The 10 most frequent charge descriptions, '' and NULL included as values."""
+    return reports.top_values(_inv(spark, root), "charge_description", 10)
+
+
+def transaction_date_frequencies(spark, root):
+    """The 10 most frequent raw transaction date texts."""
+    return reports.top_values(_inv(spark, root), "transaction_date", 10)
+
+
+def invoice_date_stats(spark, root):
+    """Text-order range, distinct values and rows of the raw invoice date."""
+    return quality.raw_date_stats(_inv(spark, root), "invoice_date")
+
+
 def distinct_dates(spark, root):
     return reports.distinct_dates(_inv(spark, root))
 

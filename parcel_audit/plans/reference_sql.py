@@ -472,6 +472,44 @@ MULTI_TABLE_EXTRACT = " UNION ALL ".join(
               "shipment_actions", "shipment_listings", "login_sessions", "shop_orders", "sensor_readings",
               "user_profiles", "forum_posts"))
 
+RECORDS_PER_SHIPMENT_DATE = """
+SELECT transaction_date, shipment_date, count(*) AS lines, count(DISTINCT tracking_number) AS tracking_numbers
+FROM invoice_lines GROUP BY transaction_date, shipment_date
+"""
+
+CHARGE_TYPE_FREQUENCIES = """
+SELECT charge_description AS value, count(*) AS n FROM invoice_lines
+GROUP BY charge_description ORDER BY n DESC, value NULLS LAST LIMIT 10
+"""
+
+TRANSACTION_DATE_FREQUENCIES = """
+SELECT transaction_date AS value, count(*) AS n FROM invoice_lines
+GROUP BY transaction_date ORDER BY n DESC, value NULLS LAST LIMIT 10
+"""
+
+INVOICE_DATE_STATS = f"""
+SELECT min(invoice_date) AS min_text, max(invoice_date) AS max_text,
+       count(DISTINCT invoice_date) AS distinct_values, count(*) AS rows
+FROM invoice_lines WHERE {_present('invoice_date')}
+"""
+
+
+def _coordinate(x: str) -> str:
+    s = _strip(x)
+    return (f"coalesce(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+            f"THEN CAST({s} AS DOUBLE) END, 0.0)")
+
+
+PROFILE_FLATTENING = f"""
+SELECT user_id, name, username, email,
+       address.street AS address_street, address.suite AS address_suite, address.city AS address_city,
+       address.zipcode AS address_zipcode,
+       {_coordinate('address.geo.lat')} AS geo_lat, {_coordinate('address.geo.lng')} AS geo_lng,
+       phone, website, company.name AS company_name, company.catchPhrase AS company_catch_phrase,
+       company.bs AS company_bs
+FROM user_profiles
+"""
+
 # Named query -> its reference SQL.
 REFERENCE_SQL = {
     "candidate_shipments": CANDIDATE_SHIPMENTS,
@@ -529,4 +567,9 @@ REFERENCE_SQL = {
     "invoice_period_backfill": INVOICE_PERIOD_BACKFILL,
     "invoice_merge": INVOICE_MERGE,
     "multi_table_extract": MULTI_TABLE_EXTRACT,
+    "records_per_shipment_date": RECORDS_PER_SHIPMENT_DATE,
+    "charge_type_frequencies": CHARGE_TYPE_FREQUENCIES,
+    "transaction_date_frequencies": TRANSACTION_DATE_FREQUENCIES,
+    "invoice_date_stats": INVOICE_DATE_STATS,
+    "profile_flattening": PROFILE_FLATTENING,
 }

@@ -135,3 +135,37 @@ def test_census_examples(spark, folder):
     assert sum(v[0] for v in got.values()) == len(inv)
     for label, (n, examples) in got.items():
         assert 1 <= len(examples) <= 5 and len(set(examples)) == len(examples)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_label_only_csv_holds_the_label_only_pairs(spark, folder):
+    root = _root(folder)
+    inv, resp = bf.rows(root, "invoice_lines"), bf.rows(root, "tracking_responses")
+    label_only = {k for k, v in bf.lookup(inv, resp, AS_OF).items() if v == "label_only"}
+    latest = bf.latest_by_number(resp)
+    got = queries.label_only_csv(spark, root).collect()
+    assert {(r["tracking_number"], r["account_number"] or None) for r in got} == \
+        {(t, a or None) for t, a in label_only}
+    for r in got:
+        desc, code, typ = bf.first_activity(latest[r["tracking_number"].strip(bf.WS)]["response_body"])
+        assert (r["status_description"], r["status_code"], r["status_type"]) == (desc.replace(",", ";"), code, typ)
+        assert r["date_processed"] == "20251001_060000"
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_dispute_outcome_csv_has_eight_columns_and_keeps_messages(spark, folder):
+    root = _root(folder)
+    df = queries.dispute_outcome_csv(spark, root)
+    assert df.columns == ["tracking_number", "account_number", "username", "login_success",
+                          "billing_center_success", "billing_center_url", "search_success", "error"]
+    actions = [r for r in bf.rows(root, "shipment_actions") if r["action"] == "dispute"]
+    rows = df.collect()
+    assert len(rows) == len(actions)
+    failed = {(r["account_key"], r["run_ts"].date()): r for r in bf.rows(root, "login_sessions") if r["success"] is False}
+    by_number = {}
+    for r in rows:
+        by_number.setdefault(r["tracking_number"], []).append(r["error"] or "")
+    for a in actions:
+        s = failed.get((a["account_key"], a["run_ts"].date()))
+        if s is not None:
+            assert any(e for e in by_number[a["tracking_number"]]), a["tracking_number"]
