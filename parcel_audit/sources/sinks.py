@@ -122,7 +122,7 @@ def _csv_writer(df: DataFrame):
     return (
         df.write.option("header", True).option("quote", '"').option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("encoding", "UTF-8")
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("timeZone", "UTC").option("encoding", "UTF-8")
     )
 
 
@@ -203,7 +203,7 @@ def read_cursor(spark: SparkSession, root: str):
     """The stored high-water mark, or None."""
     try:
         row = spark.read.schema("cursor timestamp, stored_at timestamp") \
-            .option("timestampFormat", CSV_TIMESTAMP_FORMAT).json(root) \
+            .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("timeZone", "UTC").json(root) \
             .agg(F.max_by("cursor", "stored_at").alias("c")).first()
     except AnalysisException:
         return None
@@ -216,4 +216,4 @@ def store_cursor(spark: SparkSession, root: str, value) -> None:
         return
     spark.createDataFrame([(as_utc(value), dt.datetime.now(dt.timezone.utc))],
                           "cursor timestamp, stored_at timestamp").coalesce(1).write.mode("append") \
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT).json(root)
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("timeZone", "UTC").json(root)

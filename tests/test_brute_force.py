@@ -169,3 +169,40 @@ def test_dispute_outcome_csv_has_eight_columns_and_keeps_messages(spark, folder)
         s = failed.get((a["account_key"], a["run_ts"].date()))
         if s is not None:
             assert any(e for e in by_number[a["tracking_number"]]), a["tracking_number"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_dispute_outcome_recording_applies_outcomes_in_order(spark, folder):
+    root = _root(folder)
+    state = {r["tracking_number"]: (r["status"], r["updated_at"], r["account_number"], r["error_message"])
+             for r in bf.rows(root, "void_state")}
+    failed = {}
+    for s in bf.rows(root, "login_sessions"):
+        if s["success"] is False:
+            k = (s["account_key"], s["run_ts"].date())
+            if k not in failed or (s["run_ts"], s["session_id"]) > (failed[k]["run_ts"], failed[k]["session_id"]):
+                failed[k] = s
+    actions = sorted((a for a in bf.rows(root, "shipment_actions") if a["action"] == "dispute"),
+                     key=lambda a: (a["run_ts"], a["action_id"]))
+    for a in actions:
+        s = failed.get((a["account_key"], a["run_ts"].date()))
+        status, message = ("error", s["message"]) if s else (a["dispute_status"], a["message"])
+        if status in ("voided", "no_dispute_button", "error"):
+            state[a["tracking_number"]] = (status, a["run_ts"].strftime("%Y-%m-%dT%H:%M:%S.%f"),
+                                           a["account_number"], message if status == "error" else None)
+    got = {r["tracking_number"]: (r["status"], r["updated_at"], r["account_number"], r["error_message"])
+           for r in queries.dispute_outcome_recording(spark, root).collect()}
+    assert got == state
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_capped_scan_takes_the_smallest_values(spark, folder):
+    root = _root(folder)
+    inv = bf.rows(root, "invoice_lines")
+    got = queries.capped_scan(spark, root).collect()
+    assert len(got) == min(1000, len(inv))
+    values = sorted((r["recipient_number"] is None, r["recipient_number"] or "") for r in inv)
+    cut = values[len(got) - 1]
+    taken = sorted((r["recipient_number"] is None, r["recipient_number"] or "") for r in got)
+    assert taken == values[:len(got)] or taken[-1] == cut
+    assert all(v <= cut for v in taken)
