@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcel_audit.functions.amounts import PLAIN_DECIMAL
 from parcel_audit.functions.text import strip_ws
+from parcel_audit.session import materialize
 
 # A word is a maximal run of characters other than space, tab, line feed,
 # carriage return, form feed and vertical tab.
@@ -17,13 +18,14 @@ def text_metrics(posts: DataFrame) -> DataFrame:
     """Title length, body word count, and the mean word count over all posts.
 
     The mean is a one-row aggregate joined back (a broadcast of one row), not a
-    window over all rows, which would gather every post into one task.
+    window over all rows, which would gather every post into one task. The
+    narrow per-post counts are stored once so the bodies are read only once.
     """
-    counted = posts.select(
+    counted = materialize(posts.select(
         "post_id",
         F.char_length("title").cast("int").alias("title_length"),
         F.coalesce(F.regexp_count(F.col("body"), F.lit(WORD)), F.lit(0)).cast("int").alias("word_count"),
-    )
+    ))
     mean = counted.agg(F.avg("word_count").alias("mean_word_count"))
     return counted.crossJoin(F.broadcast(mean))
 

@@ -13,6 +13,7 @@ from parcel_audit.functions.amounts import is_amount, parse_amount
 from parcel_audit.functions.dates import ISO_SHAPE, census_label, days_ago_bounds, in_date_range, parse_mixed_date
 from parcel_audit.functions.text import empty_to_null, is_present, strip_ws
 from parcel_audit.operators.filters import carrier_number
+from parcel_audit.session import materialize
 
 # The key invoice columns profiled for completeness.
 KEY_COLUMNS = (
@@ -41,23 +42,40 @@ def _stack(one_row: DataFrame, names: list[str], fields: list[list[str]], out: l
 
 
 def load_summary(invoices: DataFrame) -> DataFrame:
-    """Rows, raw min and max transaction date text, and tracking-number totals."""
-    present_date = F.when(is_present("transaction_date"), F.col("transaction_date"))
-    return invoices.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min(present_date).alias("min_date"),
-        F.max(present_date).alias("max_date"),
-        _count_if(is_present("tracking_number")).alias("tracking_rows"),
-        F.count_distinct(empty_to_null("tracking_number")).alias("distinct_tracking"),
+    """Rows, raw min and max transaction date text, and tracking-number totals.
+
+    One scan feeds a ``GROUPING SETS`` aggregate keyed by the date text and by
+    the tracking number (hash aggregation on the keys); the text minimum and
+    maximum are then taken over the distinct dates only, so no step sorts every line.
+    """
+    keyed = invoices.select(
+        F.when(is_present("transaction_date"), F.col("transaction_date")).alias("d"),
+        F.when(is_present("tracking_number"), F.col("tracking_number")).alias("t"),
     )
+    grouped = keyed.groupingSets([["d"], ["t"], []], "d", "t").agg(
+        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n"))
+    by_date, by_number, total = F.col("gid") == 1, F.col("gid") == 2, F.col("gid") == 3
+    return grouped.agg(
+        F.sum(F.when(total, F.col("n"))).cast("long").alias("rows"),
+        F.min(F.when(by_date, F.col("d"))).alias("min_date"),
+        F.max(F.when(by_date, F.col("d"))).alias("max_date"),
+        F.coalesce(F.sum(F.when(by_number & F.col("t").isNotNull(), F.col("n"))), F.lit(0)).cast("long")
+        .alias("tracking_rows"),
+        _count_if(by_number & F.col("t").isNotNull()).alias("distinct_tracking"),
+    ).select(F.coalesce("rows", F.lit(0)).alias("rows"), "min_date", "max_date", "tracking_rows",
+             "distinct_tracking")
 
 
 def raw_date_stats(invoices: DataFrame, col: str = "transaction_date") -> DataFrame:
-    """Text-order min and max, distinct values and rows of a raw date column."""
-    v = F.when(is_present(col), F.col(col))
-    return invoices.agg(
-        F.min(v).alias("min_text"), F.max(v).alias("max_text"),
-        F.count_distinct(v).alias("distinct_values"), F.count(v).alias("rows"),
+    """Text-order min and max, distinct values and rows of a raw date column.
+
+    Values are grouped first (hash aggregation), so the text min and max run
+    over the distinct values, not over a sort of every line.
+    """
+    per_value = invoices.where(is_present(col)).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    return per_value.agg(
+        F.min("v").alias("min_text"), F.max("v").alias("max_text"),
+        F.count(F.lit(1)).alias("distinct_values"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
     )
 
 
@@ -287,21 +305,21 @@ def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
 def date_format_census(invoices: DataFrame, col: str = "transaction_date", examples: int = 5) -> DataFrame:
     """Rows per apparent date format, with up to ``examples`` stripped values each.
 
-    Examples are the smallest distinct values of each label. The
-    ``row_number() <= examples`` filter lets Spark keep only that many rows per
-    label in every task before the shuffle, so no label is gathered whole.
+    One aggregate per (label, value), stored once, feeds both the counts and the examples.
+    Examples are the smallest values of each label; the ``row_number() <= examples``
+    filter lets Spark keep only that many rows per label in every task before
+    the shuffle, so no label is gathered whole.
     """
     from pyspark.sql import Window
 
-    labelled = invoices.select(
+    per_value = materialize(invoices.select(
         census_label(col).alias("label"),
         strip_ws(F.coalesce(F.col(col), F.lit(""))).alias("value"),
-    )
-    counts = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("dates"))
+    ).groupBy("label", "value").agg(F.count(F.lit(1)).alias("n")))
+    counts = per_value.groupBy("label").agg(F.sum("n").cast("long").alias("dates"))
     w = Window.partitionBy("label").orderBy("value")
     picked = (
-        labelled.groupBy("label", "value").agg(F.lit(1).alias("_one"))
-        .withColumn("rn", F.row_number().over(w))
+        per_value.withColumn("rn", F.row_number().over(w))
         .where(F.col("rn") <= examples)
         .groupBy("label")
         .agg(F.array_sort(F.collect_list("value")).alias("examples"))
