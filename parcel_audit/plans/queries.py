@@ -280,12 +280,13 @@ def sensor_stream_ingest(spark, root):
 
 
 def invoice_stream_ingest(spark, root):
-    """Invoice lines ingested as a stream, one row per row id."""
+    """Invoice lines ingested as a stream, one row per row id (watermark of 3 days)."""
     work = new_run_dir(spark, "invoice_stream_ingest")
     lines = _inv(spark, root)
     target = os.path.join(work, "target")
-    ingest.ingest_stream(spark, root, lines.schema, target, os.path.join(work, "checkpoint"),
-                         key="_row_id", event_time="import_time", file_glob="invoice_lines.parquet")
+    ingest.ingest_stream_watermarked(spark, root, lines.schema, target, os.path.join(work, "checkpoint"),
+                                     key="_row_id", event_time="import_time", delay="3 days",
+                                     file_glob="invoice_lines.parquet")
     return ingest.read_ingested(spark, target, lines.columns)
 
 

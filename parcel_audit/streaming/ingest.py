@@ -64,9 +64,10 @@ def ingest_stream(spark: SparkSession, source: str, schema, target: str, checkpo
                   late_after: dt.timedelta | None = None, max_files_per_trigger: int | None = None):
     """Run the ingest until all available input is consumed, then stop.
 
-    ``source`` is a folder of parquet files (``file_glob`` picks some of them).
-    ``late_after`` optionally leaves out rows whose event time is more than that
-    before the newest stored event time; by default every key is kept.
+    Keeps, per key, the copy with the smallest ``order_col``. ``source`` is a
+    folder of parquet files (``file_glob`` picks some of them). ``late_after``
+    optionally leaves out rows whose event time is more than that before the
+    newest stored event time; by default every key is kept.
     Returns the finished streaming query.
     """
     reader = spark.readStream.schema(schema)
@@ -94,6 +95,57 @@ def ingest_stream(spark: SparkSession, source: str, schema, target: str, checkpo
     return query
 
 
+BATCH = "_batch"
+
+
+def write_batch_once(batch: DataFrame, batch_id: int, target: str, event_time: str) -> None:
+    """Write one micro-batch under its batch id; writing the same batch again replaces it."""
+    month = F.trunc(utc_date(event_time), "month")
+    (
+        batch.withColumns({EVENT_MONTH: month, BATCH: F.lit(batch_id)})
+        .repartition(EVENT_MONTH)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(EVENT_MONTH, BATCH).parquet(target)
+    )
+
+
+def ingest_stream_watermarked(spark: SparkSession, source: str, schema, target: str, checkpoint: str, *,
+                              key: str, event_time: str, delay: str, file_glob: str | None = None,
+                              max_files_per_trigger: int | None = None):
+    """Stream ingest that drops copies of a key with a watermark, for copies that are identical.
+
+    ``dropDuplicatesWithinWatermark`` keeps each key in the state store only
+    until the watermark (newest event time seen, minus ``delay``) passes it,
+    so the state stays bounded however long the stream runs; rows later than
+    the watermark are left out. Each micro-batch is written under its own
+    batch id with dynamic partition overwrite, so a batch replayed after a
+    failure replaces its own files instead of adding them again.
+    """
+    reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = (
+        reader.parquet(source)
+        .where(F.col(key).isNotNull() & F.col(event_time).isNotNull())
+        .withWatermark(event_time, delay)
+        .dropDuplicatesWithinWatermark([key])
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(batch, batch_id, target, event_time)
+
+    query = (
+        stream.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query
+
+
 def read_ingested(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
     """The ingested rows with the source's columns."""
     return spark.read.parquet(target).select(*columns)

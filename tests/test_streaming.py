@@ -82,3 +82,31 @@ def test_outcome_stream_is_order_independent(spark, odd, tmp_dir):
     replay = state_stream.merge_outcomes(current, outcomes_to_state(actions.where(F.col("action") == "dispute")))
     assert sorted(map(tuple, replay.select(*got.columns).collect()), key=repr) == \
         sorted(map(tuple, got.collect()), key=repr)
+
+
+def test_watermarked_invoice_ingest_restarts_and_replays(spark, odd, tmp_dir):
+    lines = read_table(spark, odd, "invoice_lines")
+    parts = _split_into_files(lines, os.path.join(tmp_dir, "parts"), "import_time", 4)
+    source = os.path.join(tmp_dir, "source")
+    target, ckpt = os.path.join(tmp_dir, "target"), os.path.join(tmp_dir, "ckpt")
+    kw = dict(key="_row_id", event_time="import_time", delay="3 days", max_files_per_trigger=1)
+    _copy_parts(spark, parts[:2], source)
+    ingest.ingest_stream_watermarked(spark, source, lines.schema, target, ckpt, **kw)
+    _copy_parts(spark, parts[2:], source)
+    ingest.ingest_stream_watermarked(spark, source, lines.schema, target, ckpt, **kw)
+    done = ingest.read_ingested(spark, target, lines.columns)
+    n = done.count()
+    assert n == done.select("_row_id").distinct().count()
+    # rows may be left out only when later than the watermark; files arrive in import order
+    assert n == lines.select("_row_id").distinct().count()
+    ingest.ingest_stream_watermarked(spark, source, lines.schema, target, ckpt, **kw)
+    assert ingest.read_ingested(spark, target, lines.columns).count() == n
+
+
+def test_batch_written_twice_is_stored_once(spark, odd, tmp_dir):
+    lines = read_table(spark, odd, "invoice_lines").limit(500)
+    target = os.path.join(tmp_dir, "target")
+    ingest.write_batch_once(lines, 7, target, "import_time")
+    ingest.write_batch_once(lines.limit(100), 8, target, "import_time")
+    ingest.write_batch_once(lines, 7, target, "import_time")     # replay of batch 7
+    assert spark.read.parquet(target).count() == 600
