@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcel_audit.functions.amounts import is_amount, parse_amount
+from parcel_audit.functions.amounts import is_amount
 from parcel_audit.functions.dates import ISO_SHAPE, census_label, days_ago_bounds, in_date_range, parse_mixed_date
 from parcel_audit.functions.text import empty_to_null, is_present, strip_ws
 from parcel_audit.operators.filters import carrier_number

@@ -187,8 +187,23 @@ def read_worklist_csv(spark: SparkSession, path: str) -> DataFrame:
 RUN_DIR = re.compile(r"run_ts=([^/]+)")
 
 
-def latest_run_path(spark: SparkSession, root: str) -> str | None:
-    """The ``run_ts=<stamp>`` folder under ``root`` with the greatest stamp, from the file listing."""
+def latest_run_path(spark: SparkSession, root: str, by: str = "name") -> str | None:
+    """The ``run_ts=<stamp>`` folder under ``root`` of the newest run, or None.
+
+    ``by="name"`` compares the stamps in the folder names (they sort in time
+    order); ``by="mtime"`` takes the folder holding the most recently modified
+    file. Both read only the file listing, never the rows.
+    """
+    if by == "mtime":
+        try:
+            files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+                     .select("path", "modificationTime"))
+        except AnalysisException:
+            return None
+        newest = files.where(F.col("path").contains("run_ts=")).orderBy(F.col("modificationTime").desc()).first()
+        if newest is None:
+            return None
+        return os.path.join(root, f"run_ts={RUN_DIR.search(newest['path']).group(1)}")
     try:
         files = spark.read.format("text").load(root).inputFiles()
     except AnalysisException:
@@ -199,9 +214,9 @@ def latest_run_path(spark: SparkSession, root: str) -> str | None:
     return os.path.join(root, f"run_ts={max(stamps)}")
 
 
-def read_latest_run(spark: SparkSession, root: str) -> DataFrame:
+def read_latest_run(spark: SparkSession, root: str, by: str = "name") -> DataFrame:
     """The worklist of the newest run under ``root``; fails when there is none."""
-    path = latest_run_path(spark, root)
+    path = latest_run_path(spark, root, by)
     if path is None:
         raise FileNotFoundError(f"no run under {root}")
     return read_worklist_csv(spark, path)
@@ -225,7 +240,3 @@ def read_saved_responses(spark: SparkSession, paths, pattern: str = "*.json") ->
     if any(os.path.isdir(p) for p in paths if "://" not in p):
         reader = reader.option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
     return reader.json(list(paths)).withColumn("source_file", F.col("_metadata.file_path"))
-
-
-def stripped_numbers(df: DataFrame, col: str = "tracking_number") -> DataFrame:
-    return df.withColumn(col, strip_ws(col))
