@@ -51,8 +51,8 @@ def _mean_money(x: str) -> str:
     s = f"CAST(sum({x}) * 1000 AS HUGEINT)"
     n = f"count({x})"
     return (
-        f"CASE WHEN {n} = 0 THEN NULL ELSE CAST(sign({s}) * ((abs({s}) + 5 * {n}) // (10 * {n})) "
-        f"AS DECIMAL(38,0)) / 100 END"
+        f"CASE WHEN {n} = 0 THEN NULL ELSE CAST(CAST(sign({s}) * ((abs({s}) + 5 * {n}) // (10 * {n})) "
+        f"AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) END"
     )
 
 
@@ -381,7 +381,7 @@ FROM ({_PRICED})
 """
 
 DAILY_SALES = f"""
-SELECT CAST(order_date AS DATE) AS summary_date, count(*) AS total_orders,
+SELECT CAST(timezone('UTC', order_date) AS DATE) AS summary_date, count(*) AS total_orders,
        {_money('sum(total_amount)')} AS total_revenue,
        {_mean_money('total_amount')} AS avg_order_value,
        sum(quantity) AS total_items, {_money('sum(discount_amount)')} AS total_discounts,
@@ -394,7 +394,8 @@ CUSTOMER_ANALYTICS = f"""
 WITH c AS (
   SELECT customer_id, count(*) AS total_orders, {_money('sum(total_amount)')} AS total_spent,
          {_mean_money('total_amount')} AS avg_order_value, sum(quantity) AS total_items,
-         CAST(min(order_date) AS DATE) AS first_order_date, CAST(max(order_date) AS DATE) AS last_order_date
+         CAST(timezone('UTC', min(order_date)) AS DATE) AS first_order_date,
+         CAST(timezone('UTC', max(order_date)) AS DATE) AS last_order_date
   FROM ({_PRICED}) WHERE customer_id IS NOT NULL GROUP BY customer_id)
 SELECT customer_id, total_orders, total_spent, avg_order_value, total_items, first_order_date, last_order_date,
        CAST({AS_OF} - first_order_date AS INTEGER) AS days_since_first_order,
@@ -414,8 +415,8 @@ FROM ({CUSTOMER_ANALYTICS}) GROUP BY 1
 REVENUE_TOTALS = f"""
 SELECT count(*) AS orders, {_money('sum(total_amount)')} AS revenue,
        CASE WHEN count(*) = 0 THEN NULL
-            ELSE CAST(sign(sum(total_amount) * 100) * ((abs(CAST(sum(total_amount) * 100 AS HUGEINT)) * 2 + count(*)) // (2 * count(*)))
-                      AS DECIMAL(38,0)) / 100 END AS avg_order_value
+            ELSE CAST(CAST(sign(sum(total_amount) * 100) * ((abs(CAST(sum(total_amount) * 100 AS HUGEINT)) * 2 + count(*)) // (2 * count(*)))
+                      AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) END AS avg_order_value
 FROM ({_PRICED})
 """
 

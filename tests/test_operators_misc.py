@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import time
 
-
 from parcel_audit.operators.filters import filter_carrier, filter_non_blank, stamp_lineage
 from parcel_audit.operators.tracking import classify_lookup_errors
 from parcel_audit.sources import scans, sinks
