@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcel_audit.functions.dates import parse_mixed_date
+from parcel_audit.functions.joins import broadcast_if_small
 from parcel_audit.functions.times import as_utc, collected_utc, utc_instant
 from parcel_audit.operators.filters import in_days_ago_window
 
@@ -88,9 +89,11 @@ def merge_rows(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataF
     """Stored rows of keys absent from ``incoming``, plus all incoming rows.
 
     Keys compare exactly with NULL equal to NULL, so every incoming key ends
-    with exactly its incoming rows.
+    with exactly its incoming rows. The distinct incoming keys are broadcast
+    when their count allows, so the stored table is not shuffled by key (where
+    a single key, NULL included, could hold a large share of the rows).
     """
-    incoming_keys = incoming.select(*keys).distinct()
+    incoming_keys = broadcast_if_small(incoming.select(*keys).distinct())
     cond = [stored[k].eqNullSafe(incoming_keys[k]) for k in keys]
     kept = stored.join(incoming_keys, cond, "left_anti")
     return kept.unionByName(incoming.select(*stored.columns))
