@@ -113,7 +113,8 @@ def window_publish(spark: SparkSession, lines: DataFrame, target: str, as_of, st
                    end: int = 79) -> DataFrame:
     """Replace the serving table with the window's lines; return it read back."""
     publish_window(lines, target, as_of, start, end)
-    return spark.read.parquet(target).select(*lines.columns, "txn_date")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in lines.schema.fields)
+    return spark.read.schema(f"{schema}, txn_date date").parquet(target).select(*lines.columns, "txn_date")
 
 
 def period_backfill(spark: SparkSession, source: DataFrame, target: str, start: str, end: str,
@@ -231,7 +232,9 @@ def record_outcomes(spark: SparkSession, state: DataFrame, actions: DataFrame, s
         write_version(state.select(*STATE_COLUMNS), state_root)
     current = read_current(spark, state_root)
     write_version(record_dispute_outcomes(current, actions, sessions), state_root)
-    return read_current(spark, state_root), dispute_summary(actions)
+    summary_path = os.path.join(root, "dispute_summary")
+    load_replace(dispute_summary(actions), summary_path)
+    return read_current(spark, state_root), spark.read.parquet(summary_path)
 
 
 # The scheduled run -------------------------------------------------------------------
@@ -252,12 +255,21 @@ class RunResult:
 
 
 def dispute_worklist(spark: SparkSession, label_only_root: str, logins: DataFrame, state: DataFrame,
-                     retry_errors: bool = False, run_path: str | None = None) -> DataFrame:
-    """The worklist from the newest label-only CSV run (or ``run_path``)."""
+                     retry_errors: bool = False, run_path: str | None = None,
+                     batches_root: str | None = None) -> DataFrame:
+    """The worklist from the newest label-only CSV run (or ``run_path``), batched by login.
+
+    The worklist is stored once; its per-login batches are written under
+    ``batches_root`` (when given) from that stored copy.
+    """
     path = run_path or latest_run_path(spark, label_only_root)
     if path is None:
         raise FileNotFoundError(f"no label-only run under {label_only_root}")
-    return worklist_from_file(read_worklist_csv(spark, path), logins, state, retry_errors)
+    worklist = materialize(worklist_from_file(read_worklist_csv(spark, path), logins, state, retry_errors))
+    if batches_root:
+        stamp = os.path.basename(path.rstrip("/").split("/window=")[0].rstrip("/"))
+        load_replace(batch_by_login(worklist), os.path.join(batches_root, stamp))
+    return worklist
 
 
 LOOKUP_RESULT_SCHEMA = (
@@ -292,10 +304,18 @@ def scheduled_audit_run(spark: SparkSession, invoices: DataFrame, responses: Dat
     archive = os.path.join(root, "archive")
     steps = []
 
+    def report(failed: str | None = None, message: str | None = None) -> None:
+        rows = [(name, "ok", None) for name in steps]
+        if failed:
+            rows.append((failed, "failed", message))
+        archive_run(spark.createDataFrame(rows, "step_name string, status string, message string"),
+                    archive, run_ts, "report")
+
     def step(name, fn):
         try:
             out = fn()
         except Exception as exc:
+            report(name, f"{type(exc).__name__}: {exc}"[:2000])
             raise StepFailed(name, exc) from exc
         steps.append(name)
         return out
@@ -305,6 +325,8 @@ def scheduled_audit_run(spark: SparkSession, invoices: DataFrame, responses: Dat
         use_stored_cursor=False))
     step("archive_extract", lambda: archive_run(extracted.report, archive, run_ts, "extract"))
     stored = read_store(spark, os.path.join(root, "store"))
+    if stored is None:   # nothing was extracted: later steps run on empty input
+        stored = spark.createDataFrame([], invoices.schema)
     serving = step("publish", lambda: window_publish(
         spark, stored, os.path.join(root, "serving"), as_of, 89, 79))
     step("archive_publish", lambda: archive_run(
@@ -314,8 +336,11 @@ def scheduled_audit_run(spark: SparkSession, invoices: DataFrame, responses: Dat
     label_only = read_csv_text(spark, path) if os.path.exists(path) else None
     if label_only is not None and label_only.columns:
         step("archive_lookup", lambda: archive_run(label_only, archive, run_ts, "lookup"))
-    worklist = step("worklist", lambda: dispute_worklist(spark, os.path.join(root, "label_only"),
-                                                         logins, state, run_path=path))
+    worklist = step("worklist", lambda: dispute_worklist(
+        spark, os.path.join(root, "label_only"), logins, state, run_path=path,
+        batches_root=os.path.join(root, "batches")))
     step("archive_worklist", lambda: archive_run(worklist, archive, run_ts, "worklist"))
     batches = batch_by_login(worklist)
+    step("archive_batches", lambda: archive_run(batches, archive, run_ts, "batches"))
+    report()
     return RunResult(worklist=worklist, batches=batches, steps=steps)

@@ -150,7 +150,8 @@ def dispute_worklist(spark, root):
                               LOOKUP_START, LOOKUP_END)
     jobs.write_label_only_run(spark, inv, resp, work, AS_OF, RUN_TS, LOOKUP_START, LOOKUP_END)
     return jobs.dispute_worklist(spark, os.path.join(work, "label_only"),
-                                 _t(spark, root, "account_logins"), _t(spark, root, "void_state"))
+                                 _t(spark, root, "account_logins"), _t(spark, root, "void_state"),
+                                 batches_root=os.path.join(work, "batches"))
 
 
 def scheduled_audit_run(spark, root):

@@ -164,3 +164,39 @@ def test_void_candidates_from_saved_files_match_the_table(spark, sf001, tmp_dir)
         assert got == expected
     one = scans.read_saved_responses(spark, files[0])
     assert one.count() == spark.read.json(files[0]).count()
+
+
+def test_scheduled_run_reports_steps_and_stops_on_failure(spark, sf001, tmp_dir):
+    import pytest
+
+    from parcel_audit.plans.jobs import StepFailed, scheduled_audit_run
+
+    t = {n: read_table(spark, sf001, n) for n in ("invoice_lines", "tracking_responses", "account_logins", "void_state")}
+    as_of = dt.date(2025, 10, 1)
+    result = scheduled_audit_run(spark, t["invoice_lines"], t["tracking_responses"], t["account_logins"],
+                                 t["void_state"], os.path.join(tmp_dir, "ok"), as_of, RUN_TS)
+    assert result.steps[0] == "extract" and result.steps[-1] == "archive_batches"
+    archive = spark.read.parquet(os.path.join(tmp_dir, "ok", "archive"))
+    steps = {r["step"] for r in archive.select("step").distinct().collect()}
+    assert {"extract", "publish", "worklist", "batches", "report"} <= steps
+    # logins without the login column make the worklist step fail; later steps do not run
+    broken = t["account_logins"].drop("carrier_login")
+    root = os.path.join(tmp_dir, "broken")
+    with pytest.raises(StepFailed) as err:
+        scheduled_audit_run(spark, t["invoice_lines"], t["tracking_responses"], broken, t["void_state"],
+                            root, as_of, RUN_TS)
+    assert err.value.step == "worklist"
+    report = spark.read.option("mergeSchema", True).parquet(os.path.join(root, "archive")) \
+        .where(F.col("step") == "report").collect()
+    assert [r["step_name"] for r in report if r["status"] == "failed"] == ["worklist"]
+    assert not os.path.exists(os.path.join(root, "batches"))
+
+
+def test_empty_input_ends_the_run_normally(spark, sf001, tmp_dir):
+    from parcel_audit.plans.jobs import scheduled_audit_run
+
+    t = {n: read_table(spark, sf001, n) for n in ("invoice_lines", "tracking_responses", "account_logins", "void_state")}
+    empty = t["invoice_lines"].limit(0)
+    result = scheduled_audit_run(spark, empty, t["tracking_responses"], t["account_logins"], t["void_state"],
+                                 os.path.join(tmp_dir, "empty"), dt.date(2025, 10, 1), RUN_TS)
+    assert result.worklist.count() == 0 and result.batches.count() == 0
