@@ -200,3 +200,20 @@ def test_empty_input_ends_the_run_normally(spark, sf001, tmp_dir):
     result = scheduled_audit_run(spark, empty, t["tracking_responses"], t["account_logins"], t["void_state"],
                                  os.path.join(tmp_dir, "empty"), dt.date(2025, 10, 1), RUN_TS)
     assert result.worklist.count() == 0 and result.batches.count() == 0
+
+
+def test_login_refresh_never_writes_password_text(spark, sf001, tmp_dir):
+    logins = read_table(spark, sf001, "account_logins")
+    passwords = {r[0] for r in logins.select("carrier_password").where(F.col("carrier_password").isNotNull()).collect()}
+    stored = jobs.login_refresh(spark, logins, tmp_dir, os.path.join(tmp_dir, "exports"), RUN_TS)
+    assert "carrier_password" not in stored.columns and stored.count() == logins.count()
+    written = []
+    for folder, _dirs, files in os.walk(tmp_dir):
+        for f in files:
+            if f.endswith(".csv"):
+                with open(os.path.join(folder, f), encoding="utf-8") as fh:
+                    written.append(fh.read())
+    assert written and not any(p in text for p in passwords for text in written)
+    empty_root = os.path.join(tmp_dir, "empty")
+    jobs.login_refresh(spark, logins.limit(0), empty_root, os.path.join(empty_root, "exports"), RUN_TS)
+    assert not os.path.exists(os.path.join(empty_root, "exports"))
