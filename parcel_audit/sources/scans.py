@@ -229,14 +229,16 @@ SAVED_RESPONSE_SCHEMA = (
 )
 
 
-def read_saved_responses(spark: SparkSession, paths, pattern: str = "*.json") -> DataFrame:
+def read_saved_responses(spark: SparkSession, paths, pattern: str | None = None) -> DataFrame:
     """Saved tracking responses (JSON lines) from one file, a list of files or a folder.
 
+    Folders are read whole (files starting with '_' or '.' are skipped), or
+    only the files whose names match ``pattern``, searching sub-folders too.
     Each row keeps the file it came from in ``source_file``.
     """
     if isinstance(paths, str):
         paths = [paths]
     reader = spark.read.schema(SAVED_RESPONSE_SCHEMA)
-    if any(os.path.isdir(p) for p in paths if "://" not in p):
+    if pattern:
         reader = reader.option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
     return reader.json(list(paths)).withColumn("source_file", F.col("_metadata.file_path"))
