@@ -35,6 +35,11 @@ def json_object(text: str | Column) -> Column:
     return F.from_json(col_of(text), "map<string,string>")
 
 
+def json_keys(text: str | Column) -> Column:
+    """Top-level keys of a JSON object; NULL unless a valid object (a streaming parse, no copies)."""
+    return F.json_object_keys(col_of(text))
+
+
 def json_array(text: str | Column) -> Column:
     """Elements of a JSON array as raw JSON text; NULL unless a valid array."""
     return F.from_json(col_of(text), "array<string>")

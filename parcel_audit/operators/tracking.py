@@ -16,6 +16,7 @@ from parcel_audit.functions.tracking_json import (
     first_package,
     has_key,
     json_array,
+    json_keys,
     json_object,
     parse_response,
 )
@@ -51,11 +52,11 @@ def with_label_only(responses: DataFrame, body: str = "response_body") -> DataFr
     decides: unreadable body, no shipment, no package, no activity, an activity
     count other than one, another description, another code or type, else a match.
     """
-    root = json_object(F.col(body))
-    track = F.col("_root").getItem("trackResponse")
-    bad_shape = has_key(F.col("_root"), "trackResponse") & (
-        track.isNull() | ~F.ltrim(track).startswith("{"))
+    keys = F.col("_keys")
     parsed = F.col("_parsed")
+    # a trackResponse that is JSON null or not an object reads as NULL in the typed parse
+    bad_shape = F.coalesce(F.array_contains(keys, "trackResponse"), F.lit(False)) & \
+        parsed.getField("trackResponse").isNull()
     shipments = parsed.getField("trackResponse").getField("shipment")
     packages = F.get(shipments, 0).getField("package")
     activities = F.get(packages, 0).getField("activity")
@@ -65,7 +66,7 @@ def with_label_only(responses: DataFrame, body: str = "response_body") -> DataFr
     type_ = F.coalesce(status.getField("type"), F.lit(""))
     n = _size(activities)
     reason = (
-        F.when(F.col("_root").isNull() | bad_shape, F.lit(REASON_PARSE_ERROR))
+        F.when(keys.isNull() | bad_shape, F.lit(REASON_PARSE_ERROR))
         .when(_size(shipments) == 0, F.lit(REASON_NO_SHIPMENT))
         .when(_size(packages) == 0, F.lit(REASON_NO_PACKAGE))
         .when(n == 0, F.lit(REASON_NO_ACTIVITY))
@@ -77,11 +78,11 @@ def with_label_only(responses: DataFrame, body: str = "response_body") -> DataFr
         .otherwise(F.lit(REASON_MATCH))
     )
     return (
-        responses.withColumn("_root", root)
+        responses.withColumn("_keys", json_keys(F.col(body)))
         .withColumn("_parsed", parse_response(F.col(body)))
         .withColumn("reason", reason)
         .withColumn("is_label_only", F.col("reason") == F.lit(REASON_MATCH))
-        .drop("_root", "_parsed")
+        .drop("_keys", "_parsed")
     )
 
 
@@ -162,10 +163,10 @@ def current_status(responses: DataFrame) -> DataFrame:
     """Current status of the first package, or why there is none: ok, unparseable or http_error."""
     current = first_package(F.col("_parsed")).getField("currentStatus")
     code, description = current.getField("code"), current.getField("description")
-    has_track = has_key(F.col("_root"), "trackResponse")
+    has_track = F.coalesce(F.array_contains(F.col("_keys"), "trackResponse"), F.lit(False))
     ok = (
         (F.col("response_status_code") == 200)
-        & F.col("_root").isNotNull() & has_track
+        & F.col("_keys").isNotNull() & has_track
         & code.isNotNull() & description.isNotNull()
     )
     state = (
@@ -175,7 +176,7 @@ def current_status(responses: DataFrame) -> DataFrame:
         .otherwise(F.lit("unparseable"))
     )
     return (
-        responses.withColumn("_root", json_object("response_body"))
+        responses.withColumn("_keys", json_keys("response_body"))
         .withColumn("_parsed", parse_response("response_body"))
         .withColumn("state", state)
         .select(
