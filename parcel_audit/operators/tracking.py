@@ -12,14 +12,7 @@ from pyspark.sql import functions as F
 
 from parcel_audit.functions.joins import broadcast_if_small
 from parcel_audit.functions.text import strip_ws
-from parcel_audit.functions.tracking_json import (
-    first_package,
-    has_key,
-    json_array,
-    json_keys,
-    json_object,
-    parse_response,
-)
+from parcel_audit.functions.tracking_json import first_package, json_keys, parse_response
 
 # The label-created event that marks a label-only shipment: status description,
 # status code and status type, as the carrier reports them.
@@ -94,12 +87,9 @@ def classify_label_only(responses: DataFrame) -> DataFrame:
     )
 
 
-def _level(container: F.Column, key: str) -> tuple[F.Column, F.Column, F.Column]:
-    """(missing, unusable, first element text) of ``container[key]`` as a JSON array."""
-    missing = ~has_key(container, key)
-    arr = json_array(container.getItem(key))
-    unusable = ~missing & (_size(arr) == 0)
-    return missing, unusable, F.get(arr, 0)
+def _key_present(body: F.Column, path: str, key: str) -> F.Column:
+    """Whether the object at JSON ``path`` has ``key`` (only evaluated where a level is absent)."""
+    return F.coalesce(F.array_contains(json_keys(F.get_json_object(body, path)), key), F.lit(False))
 
 
 def first_activity_status(responses: DataFrame) -> DataFrame:
@@ -107,55 +97,58 @@ def first_activity_status(responses: DataFrame) -> DataFrame:
 
     Along ``shipment[0].package[0].activity[0]`` a missing key stands for a list
     with one empty object (giving '' fields), while an empty list, a JSON null,
-    a NULL body or broken JSON gives 'Unknown' for all three.
+    a NULL body or broken JSON gives 'Unknown' for all three. One typed parse
+    reads the values; where a level reads as NULL, a key scan of the enclosing
+    object tells a missing key from a JSON null, so those extra reads happen
+    only on the rare rows that need them.
     """
-    df = responses.withColumn("_root", json_object("response_body"))
-    root = F.col("_root")
-    track_missing = ~has_key(root, "trackResponse")
-    track = json_object(root.getItem("trackResponse"))
-    df = df.withColumn("_track", F.when(~track_missing, track))
-    df = df.withColumn(
-        "_state",
-        F.when(root.isNull(), F.lit("unknown"))
-        .when(track_missing, F.lit("blank"))
-        .when(F.col("_track").isNull(), F.lit("unknown")),
+    body = F.col("response_body")
+    keys, parsed = F.col("_keys"), F.col("_parsed")
+    track = parsed.getField("trackResponse")
+    ships = track.getField("shipment")
+    ship0 = F.get(ships, 0)
+    pkgs = ship0.getField("package")
+    pkg0 = F.get(pkgs, 0)
+    acts = pkg0.getField("activity")
+    act0 = F.get(acts, 0)
+
+    def level(arr, first, path, key, then):
+        """Outcome at one level: 'blank' for a missing key, 'unknown' for null/empty/non-object."""
+        return (
+            F.when(arr.isNull(), F.when(_key_present(body, path, key), F.lit("unknown")).otherwise(F.lit("blank")))
+            .when(F.size(arr) == 0, F.lit("unknown"))
+            .when(first.isNull(), F.lit("unknown"))
+            .otherwise(then)
+        )
+
+    state = (
+        F.when(keys.isNull(), F.lit("unknown"))
+        .when(~F.array_contains(keys, "trackResponse"), F.lit("blank"))
+        .when(track.isNull(), F.lit("unknown"))
+        .otherwise(level(ships, ship0, "$.trackResponse", "shipment",
+                         level(pkgs, pkg0, "$.trackResponse.shipment[0]", "package",
+                               level(acts, act0, "$.trackResponse.shipment[0].package[0]", "activity",
+                                     F.lit("ok")))))
     )
-    # shipment level
-    s_missing, s_bad, s_first = _level(F.col("_track"), "shipment")
-    df = df.withColumn("_state", F.coalesce(
-        F.col("_state"), F.when(s_missing, F.lit("blank")).when(s_bad, F.lit("unknown"))))
-    df = df.withColumn("_ship", F.when(F.col("_state").isNull(), json_object(s_first)))
-    df = df.withColumn("_state", F.coalesce(
-        F.col("_state"), F.when(F.col("_ship").isNull(), F.lit("unknown"))))
-    # package level
-    p_missing, p_bad, p_first = _level(F.col("_ship"), "package")
-    df = df.withColumn("_state", F.coalesce(
-        F.col("_state"), F.when(p_missing, F.lit("blank")).when(p_bad, F.lit("unknown"))))
-    df = df.withColumn("_pkg", F.when(F.col("_state").isNull(), json_object(p_first)))
-    df = df.withColumn("_state", F.coalesce(
-        F.col("_state"), F.when(F.col("_pkg").isNull(), F.lit("unknown"))))
-    # activity level
-    a_missing, a_bad, a_first = _level(F.col("_pkg"), "activity")
-    df = df.withColumn("_state", F.coalesce(
-        F.col("_state"), F.when(a_missing, F.lit("blank")).when(a_bad, F.lit("unknown"))))
-    df = df.withColumn("_act", F.when(F.col("_state").isNull(), json_object(a_first)))
-    df = df.withColumn("_state", F.coalesce(
-        F.col("_state"), F.when(F.col("_act").isNull(), F.lit("unknown")), F.lit("ok")))
-    status = json_object(F.col("_act").getItem("status"))
-    df = df.withColumn("_status", F.when(F.col("_state") == "ok", status))
-    state = F.col("_state")
+    status = act0.getField("status")
 
     def field(name: str, strip: bool = False):
-        value = F.col("_status").getItem(name)
+        value = status.getField(name)
         value = strip_ws(value) if strip else value
-        return (F.when(state == "unknown", F.lit(UNKNOWN))
+        return (F.when(F.col("_state") == "unknown", F.lit(UNKNOWN))
+                .when(F.col("_state") == "blank", F.lit(""))
                 .otherwise(F.coalesce(value, F.lit(""))))
 
-    return df.select(
-        "lookup_id",
-        field("description", strip=True).alias("status_description"),
-        field("code").alias("status_code"),
-        field("type").alias("status_type"),
+    return (
+        responses.withColumn("_keys", json_keys(body))
+        .withColumn("_parsed", parse_response(body))
+        .withColumn("_state", state)
+        .select(
+            "lookup_id",
+            field("description", strip=True).alias("status_description"),
+            field("code").alias("status_code"),
+            field("type").alias("status_type"),
+        )
     )
 
 
