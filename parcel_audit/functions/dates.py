@@ -36,9 +36,9 @@ def _try_date(c: Column, fmt: str) -> Column:
     return F.try_to_date(c, fmt)
 
 
-# Shapes of the two forms every window filter reads (four-digit years only).
-ISO_DATE_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}$"
-US_DATE_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}$"
+# Shapes of the two forms every window filter reads (four-digit years from 0001).
+ISO_DATE_SHAPE = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}$"
+US_DATE_SHAPE = r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}$"
 
 
 def parse_mixed_date(c: str | Column) -> Column:
@@ -72,22 +72,17 @@ def parse_any_date(c: str | Column) -> Column:
     """The wider set of forms that ingest standardises.
 
     ISO and US dates, ``yyyy/M/d``, ``yyyyMMdd``, ISO timestamps (their date
-    part) and ``MMM d, yyyy`` with an English month name in any case.
+    part) and ``MMM d, yyyy`` with an English month name in any case; years
+    from 0001.
     """
     s = strip_ws(col_of(c))
     timestamp_date = F.when(
         s.rlike(ISO_TIMESTAMP_SHAPE),
-        _try_date(F.regexp_extract(s, r"^(\d{4}-\d{1,2}-\d{1,2})", 1), ISO_DATE),
+        parse_mixed_date(F.regexp_extract(s, r"^(\d{4}-\d{1,2}-\d{1,2})", 1)),
     )
     compact = F.when(s.rlike(r"^\d{8}$"), _try_date(s, COMPACT_DATE))
-    return F.coalesce(
-        _try_date(s, ISO_DATE),
-        _try_date(s, US_DATE),
-        _try_date(s, SLASHED_ISO_DATE),
-        compact,
-        timestamp_date,
-        _try_date(s, MONTH_NAME_DATE),
-    )
+    others = F.coalesce(_try_date(s, SLASHED_ISO_DATE), compact, _try_date(s, MONTH_NAME_DATE))
+    return F.coalesce(parse_mixed_date(s), timestamp_date, F.when(F.year(others) >= 1, others))
 
 
 def standardize_date(c: str | Column) -> Column:

@@ -21,13 +21,13 @@ def _strip(x: str) -> str:
 
 
 def _date(x: str) -> str:
-    """Stripped text as y-M-d, else month-first M/d/yyyy; a real date or NULL."""
+    """Stripped text as y-M-d, else month-first M/d/yyyy; a real date (year 1 or later) or NULL."""
     s = _strip(x)
     return (
         f"coalesce("
-        f"CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+        f"CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') AND NOT starts_with({s}, '0000') "
         f"THEN CAST(try_strptime({s}, '%Y-%m-%d') AS DATE) END, "
-        f"CASE WHEN regexp_full_match({s}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"CASE WHEN regexp_full_match({s}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') AND NOT ends_with({s}, '/0000') "
         f"THEN CAST(try_strptime({s}, '%m/%d/%Y') AS DATE) END)"
     )
 
