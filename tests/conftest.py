@@ -22,7 +22,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("parcel_audit_tests", master="local[4]", shuffle_partitions=8)
+    session = build_session("parcel_audit_tests", master="local[4]", shuffle_partitions=8, driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="parcel-audit-test-"))
     yield session
