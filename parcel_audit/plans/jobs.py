@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcel_audit.functions.dates import standardize_date
-from parcel_audit.functions.times import collected_utc, utc_instant
+from parcel_audit.functions.times import collected_utc, utc_date, utc_instant
 from parcel_audit.operators.accounts import login_extract
 from parcel_audit.operators.filters import as_date
 from parcel_audit.operators.orders import customer_analytics, daily_sales, price_orders
@@ -28,6 +28,7 @@ from parcel_audit.plans.audit import label_only_lookup, label_only_report_from,
 from parcel_audit.session import materialize
 from parcel_audit.sources.scans import (
     import_time_bounds,
+    incremental_floor,
     latest_run_path,
     read_worklist_csv,
     scan_incremental,
@@ -54,6 +55,7 @@ from parcel_audit.sources.sinks import (
 )
 
 EXTRACT_RUN = "extract_run"
+IMPORT_MONTH = "import_month"
 
 
 # Invoice extraction --------------------------------------------------------
@@ -73,13 +75,19 @@ def standardize_invoice_dates(df: DataFrame) -> DataFrame:
     })
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    """All rows of a raw invoice store, without its run partition column."""
+def read_store(spark: SparkSession, store: str, since=None) -> DataFrame | None:
+    """Rows of a raw invoice store (optionally only months from ``since`` on), without its partition columns.
+
+    The store is partitioned by UTC import month, then by extract run, so a
+    read from a cursor on lists and opens only the months at or after it.
+    """
     try:
         df = spark.read.parquet(os.path.join(store, "raw"))
     except AnalysisException:
         return None
-    return df.drop(EXTRACT_RUN)
+    if since is not None:
+        df = df.where(F.col(IMPORT_MONTH) >= F.trunc(utc_date(utc_instant(since)), "month"))
+    return df.drop(EXTRACT_RUN, IMPORT_MONTH)
 
 
 def invoice_extract(spark: SparkSession, source: DataFrame, store: str, as_of, cursor=None,
@@ -94,15 +102,17 @@ def invoice_extract(spark: SparkSession, source: DataFrame, store: str, as_of, c
     cursor_root = os.path.join(store, "_cursor")
     if cursor is None and use_stored_cursor and not force_full:
         cursor = read_cursor(spark, cursor_root)
-    stored = read_store(spark, store)
+    lower = incremental_floor(as_of, start_days) if (cursor is None or force_full) else cursor
+    stored = read_store(spark, store, since=lower)
     selected = scan_incremental(source, as_of, cursor, start_days, force_full, stored)
-    run_id = uuid.uuid4().hex[:12]
+    run_id = "run-" + uuid.uuid4().hex[:12]   # never all digits, so it reads back as text
     batch = standardize_invoice_dates(selected).select(*source.columns)
-    batch.withColumn(EXTRACT_RUN, F.lit(run_id)).write.mode("append").partitionBy(EXTRACT_RUN) \
-        .parquet(os.path.join(store, "raw"))
+    batch.withColumns({IMPORT_MONTH: F.trunc(utc_date("import_time"), "month"), EXTRACT_RUN: F.lit(run_id)}) \
+        .write.mode("append").partitionBy(IMPORT_MONTH, EXTRACT_RUN).parquet(os.path.join(store, "raw"))
     try:
-        loaded = spark.read.parquet(os.path.join(store, "raw", f"{EXTRACT_RUN}={run_id}")).select(*source.columns)
-    except AnalysisException:  # nothing new: the run wrote no files
+        loaded = spark.read.parquet(os.path.join(store, "raw")).where(F.col(EXTRACT_RUN) == run_id) \
+            .select(*source.columns)
+    except AnalysisException:  # nothing stored yet and nothing new
         loaded = spark.createDataFrame([], source.schema)
     new_cursor = collected_utc(loaded.agg(F.max("import_time").alias("c")).first()["c"])
     store_cursor(spark, cursor_root, new_cursor)
