@@ -27,7 +27,6 @@ from parcel_audit.operators.state import STATE_COLUMNS, record_dispute_outcomes
 from parcel_audit.plans.audit import label_only_lookup, label_only_report_from, worklist_from_file
 from parcel_audit.session import materialize
 from parcel_audit.sources.scans import (
-    import_time_bounds,
     incremental_floor,
     latest_run_path,
     read_worklist_csv,
@@ -35,7 +34,6 @@ from parcel_audit.sources.scans import (
     scan_period,
     scan_tables,
     sliced_rows,
-    time_slices,
 )
 from parcel_audit.sources.sinks import (
     archive_run,
@@ -131,8 +129,7 @@ def period_backfill(spark: SparkSession, source: DataFrame, target: str, start:
                     run_ts, load_id: str, slice_seconds: int = 6 * 3600) -> DataFrame:
     """Backfill a transaction-date range into ``target`` (replaced), read as import-time slices."""
     kept = scan_period(source, start, end, run_ts, load_id)
-    lo, hi = import_time_bounds(kept)
-    sliced = sliced_rows(kept, time_slices(lo, hi, slice_seconds)).drop("_slice")
+    sliced = sliced_rows(kept, slice_seconds).drop("_slice")
     load_replace(sliced.select(*source.columns), target)
     return spark.read.parquet(target).select(*source.columns)
 

@@ -93,22 +93,16 @@ def scan_time_sliced(spark: SparkSession, *, jdbc_url: str, table: str, where: s
     return spark.read.jdbc(jdbc_url, table, predicates=preds, properties=properties or {})
 
 
-def sliced_rows(df: DataFrame, slices, column: str = "import_time") -> DataFrame:
-    """A file-backed table restricted to the slices, each row tagged with its slice number.
+def sliced_rows(df: DataFrame, seconds: int = 3600, column: str = "import_time") -> DataFrame:
+    """A file-backed table with each row tagged by its import-time slice.
 
-    Files are split by the reader already, so slicing a file source only decides
-    which rows are in range. The tag is arithmetic on the timestamp (one
-    expression whatever the number of slices), and a caller can check each row
-    falls in exactly one slice.
+    Slice ``k`` holds the half-open interval ``[k * seconds, (k + 1) * seconds)``
+    counted from the Unix epoch, so every instant falls in exactly one slice
+    and no bounds query is needed. Files are split by the reader already; the
+    tag names the slice a row was read in, and rows without a time have none.
     """
-    if not slices:
-        return df.where(F.lit(False)).withColumn("_slice", F.lit(None).cast("int"))
-    lo, hi = slices[0][0], slices[-1][1]
-    width = int((slices[0][1] - slices[0][0]).total_seconds() * 1_000_000) or 1
-    c = F.col(column)
-    offset = F.unix_micros(c) - F.unix_micros(utc_instant(lo))
-    tag = F.least(F.floor(offset / F.lit(width)), F.lit(len(slices) - 1)).cast("int")
-    return df.where((c >= utc_instant(lo)) & (c <= utc_instant(hi))).withColumn("_slice", tag)
+    width = seconds * 1_000_000
+    return df.withColumn("_slice", F.floor(F.unix_micros(F.col(column)) / F.lit(width)).cast("long"))
 
 
 def incremental_floor(as_of, start_days: int) -> dt.datetime:

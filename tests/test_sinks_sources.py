@@ -90,20 +90,22 @@ def test_archive_replaces_only_its_slice(spark, tmp_dir):
 
 def test_time_slices_cover_each_row_once(spark, sf001):
     lines = read_table(spark, sf001, "invoice_lines")
-    lo, hi = scans.import_time_bounds(lines)
-    slices = scans.time_slices(lo, hi, 7 * 24 * 3600)
-    tagged = scans.sliced_rows(lines, slices)
+    week = 7 * 24 * 3600
+    tagged = scans.sliced_rows(lines, week)
     assert tagged.count() == lines.count()
-    assert tagged.where(F.col("_slice").isNull()).count() == 0
-    # every row's tag names the slice whose bounds hold it
-    bounds = spark.createDataFrame([(i, s, e, last) for i, (s, e, last) in enumerate(slices)],
-                                   "_slice int, s timestamp, e timestamp, last boolean")
-    bad = tagged.join(bounds, "_slice").where(
-        (F.col("import_time") < F.col("s")) | ((F.col("import_time") >= F.col("e")) & ~F.col("last"))
-        | (F.col("import_time") > F.col("e")))
+    assert tagged.where(F.col("_slice").isNull() & F.col("import_time").isNotNull()).count() == 0
+    micros = F.unix_micros("import_time")
+    bad = tagged.where((micros < F.col("_slice") * week * 1_000_000)
+                       | (micros >= (F.col("_slice") + 1) * week * 1_000_000))
     assert bad.count() == 0
+    # the JDBC form: half-open predicates between the bounds, the last one closed
+    lo, hi = scans.import_time_bounds(lines)
+    slices = scans.time_slices(lo, hi, week)
     preds = scans.slice_predicates("import_time", slices)
     assert len(preds) == len(slices) and preds[-1].count("<=") == 1
+    lines.createOrReplaceTempView("slice_check")
+    covered = sum(spark.sql(f"select count(*) from slice_check where {p}").first()[0] for p in preds)
+    assert covered == lines.where(F.col("import_time").isNotNull()).count()
 
 
 def test_incremental_extract_adds_nothing_twice(spark, sf001, tmp_dir):
