@@ -25,9 +25,26 @@ RESPONSE_SCHEMA = (
 )
 
 
-def parse_response(body: str | Column) -> Column:
-    """The body against the typed response schema (NULL fields where absent)."""
-    return F.from_json(col_of(body), RESPONSE_SCHEMA)
+# Narrower schemas for single uses: fewer fields to build per body (Spark cannot
+# prune fields inside nested arrays by itself).
+ACTIVITY_STATUS_SCHEMA = (
+    "trackResponse struct<shipment: array<struct<package: array<struct<"
+    "activity: array<struct<status: struct<type: string, description: string, code: string>>>>>>>>"
+)
+CURRENT_STATUS_SCHEMA = (
+    "trackResponse struct<shipment: array<struct<package: array<struct<"
+    "currentStatus: struct<code: string, description: string>>>>>>"
+)
+LABEL_DATE_SCHEMA = (
+    "trackResponse struct<shipment: array<struct<package: array<struct<"
+    "currentStatus: struct<description: string>, "
+    "activity: array<struct<status: struct<type: string, code: string>, date: string>>>>>>>"
+)
+
+
+def parse_response(body: str | Column, schema: str = RESPONSE_SCHEMA) -> Column:
+    """The body against a typed response schema (NULL fields where absent)."""
+    return F.from_json(col_of(body), schema)
 
 
 def json_object(text: str | Column) -> Column:

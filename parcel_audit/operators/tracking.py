@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from parcel_audit.functions.joins import broadcast_if_small
 from parcel_audit.functions.text import strip_ws
-from parcel_audit.functions.tracking_json import first_package, json_keys, parse_response
+from parcel_audit.functions.tracking_json import (
+    ACTIVITY_STATUS_SCHEMA,
+    CURRENT_STATUS_SCHEMA,
+    first_package,
+    json_keys,
+    parse_response,
+)
 
 # The label-created event that marks a label-only shipment: status description,
 # status code and status type, as the carrier reports them.
@@ -72,7 +78,7 @@ def with_label_only(responses: DataFrame, body: str = "response_body") -> DataFr
     )
     return (
         responses.withColumn("_keys", json_keys(F.col(body)))
-        .withColumn("_parsed", parse_response(F.col(body)))
+        .withColumn("_parsed", parse_response(F.col(body), ACTIVITY_STATUS_SCHEMA))
         .withColumn("reason", reason)
         .withColumn("is_label_only", F.col("reason") == F.lit(REASON_MATCH))
         .drop("_keys", "_parsed")
@@ -141,7 +147,7 @@ def first_activity_status(responses: DataFrame) -> DataFrame:
 
     return (
         responses.withColumn("_keys", json_keys(body))
-        .withColumn("_parsed", parse_response(body))
+        .withColumn("_parsed", parse_response(body, ACTIVITY_STATUS_SCHEMA))
         .withColumn("_state", state)
         .select(
             "lookup_id",
@@ -170,7 +176,7 @@ def current_status(responses: DataFrame) -> DataFrame:
     )
     return (
         responses.withColumn("_keys", json_keys("response_body"))
-        .withColumn("_parsed", parse_response("response_body"))
+        .withColumn("_parsed", parse_response("response_body", CURRENT_STATUS_SCHEMA))
         .withColumn("state", state)
         .select(
             "lookup_id", "tracking_number", "state",
