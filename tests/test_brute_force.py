@@ -206,3 +206,61 @@ def test_capped_scan_takes_the_smallest_values(spark, folder):
     taken = sorted((r["recipient_number"] is None, r["recipient_number"] or "") for r in got)
     assert taken == values[:len(got)] or taken[-1] == cut
     assert all(v <= cut for v in taken)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_current_status(spark, folder):
+    root = _root(folder)
+    expected = {r["lookup_id"]: bf.current_status(r["response_status_code"], r["response_body"])
+                for r in bf.rows(root, "tracking_responses")}
+    got = {r["lookup_id"]: (r["state"], r["current_code"], r["current_description"])
+           for r in queries.current_status(spark, root).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS + ["sf0.1"])
+def test_listing_split_void_summary_and_account_batches(spark, folder):
+    root = _root(folder)
+    inv, resp = bf.rows(root, "invoice_lines"), bf.rows(root, "tracking_responses")
+    logins, state = bf.rows(root, "account_logins"), bf.rows(root, "void_state")
+    wl = bf.worklist(inv, resp, logins, state, AS_OF)
+    listings = bf.rows(root, "shipment_listings")
+    by_account = {}
+    for r in listings:
+        by_account.setdefault(r["account_key"], []).append(r["tracking_number"])
+    expected = {}
+    for t, a, key, _login, _seq in wl:
+        rows = by_account.get(key)
+        if rows is None:
+            reason = "not_searched"
+        elif t.strip(bf.WS) in {x.strip(bf.WS) for x in rows if x is not None}:
+            reason = "listed"
+        elif all(x is None for x in rows):
+            reason = "empty_listing"
+        else:
+            reason = "not_listed"
+        expected[(t, a)] = (key, reason == "listed", reason)
+    got = {(r["tracking_number"], r["account_number"]): (r["account_key"], r["listed"], r["reason"])
+           for r in queries.listing_split(spark, root).collect()}
+    assert got == expected
+
+    label_only = [k for k, v in bf.lookup(inv, resp, AS_OF).items() if v == "label_only"]
+    last_void = {}
+    for r in bf.rows(root, "shipment_actions"):
+        if r["action"] == "void":
+            k = r["tracking_number"]
+            if k not in last_void or (r["run_ts"], r["action_id"]) > (last_void[k]["run_ts"], last_void[k]["action_id"]):
+                last_void[k] = r
+    voided = sum(1 for t, _ in label_only if t in last_void and last_void[t]["success"] is True)
+    not_attempted = sum(1 for t, _ in label_only if t not in last_void)
+    v = queries.void_summary(spark, root).first()
+    assert (v["worklist_rows"], v["voided"], v["not_attempted"]) == (len(label_only), voided, not_attempted)
+    assert v["failed"] == len(label_only) - voided - not_attempted
+
+    d = bf.directory(logins)
+    mapped = {}
+    for t, a in label_only:
+        if a and a[-6:] in d:
+            mapped.setdefault(a[-6:], []).append(t)
+    got_plan = {r["account_key"]: (r["shipments"], r["first_numbers"]) for r in queries.account_batches(spark, root).collect()}
+    assert got_plan == {k: (len(v), sorted(v)[:3]) for k, v in mapped.items()}
