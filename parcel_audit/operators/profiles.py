@@ -17,17 +17,17 @@ WORD = r"[^ \t\n\r\f\x0B]+"
 def text_metrics(posts: DataFrame) -> DataFrame:
     """Title length, body word count, and the mean word count over all posts.
 
-    The mean is a one-row aggregate joined back (a broadcast of one row), not a
-    window over all rows, which would gather every post into one task. The
-    narrow per-post counts are stored once so the bodies are read only once.
+    The mean is a scalar subquery over the per-post counts, not a window over
+    all rows, which would gather every post into one task. The narrow per-post
+    counts are stored once so the bodies are read only once.
     """
     counted = materialize(posts.select(
         "post_id",
         F.char_length("title").cast("int").alias("title_length"),
         F.coalesce(F.regexp_count(F.col("body"), F.lit(WORD)), F.lit(0)).cast("int").alias("word_count"),
     ))
-    mean = counted.agg(F.avg("word_count").alias("mean_word_count"))
-    return counted.crossJoin(F.broadcast(mean))
+    mean = counted.agg(F.avg("word_count")).scalar()
+    return counted.withColumn("mean_word_count", mean)
 
 
 def _coordinate(c: F.Column) -> F.Column:

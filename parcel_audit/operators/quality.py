@@ -290,8 +290,11 @@ def quality_report(invoices: DataFrame, as_of) -> DataFrame:
 def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
     """Row counts, coverage, missing rows and latest import times of a store against its source."""
     s = source.agg(F.count(F.lit(1)).alias("source_rows"), F.max("import_time").alias("source_max_import"))
-    t = target.agg(F.count(F.lit(1)).alias("target_rows"), F.max("import_time").alias("target_max_import"))
-    both = s.crossJoin(t)
+    both = s.select(
+        "source_rows", "source_max_import",
+        target.agg(F.count(F.lit(1))).scalar().alias("target_rows"),
+        target.agg(F.max("import_time")).scalar().alias("target_max_import"),
+    )
     coverage = F.when(F.col("source_rows") == 0, F.lit(0.0)).otherwise(
         F.col("target_rows") * 100.0 / F.col("source_rows"))
     in_sync = F.coalesce(F.col("source_max_import") == F.col("target_max_import"), F.lit(False))

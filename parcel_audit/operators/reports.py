@@ -199,11 +199,10 @@ def currency_share(invoices: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("invoice_currency_code")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    total = per_code.agg(F.sum("lines").alias("all_lines"))
-    pct = F.round(F.col("lines").cast("decimal(20,0)") * 100 / F.col("all_lines"), 2).cast("decimal(5,2)")
+    total = per_code.agg(F.sum("lines")).scalar()   # all coded lines, as a scalar subquery
+    pct = F.round(F.col("lines").cast("decimal(20,0)") * 100 / total, 2).cast("decimal(5,2)")
     return (
-        per_code.crossJoin(F.broadcast(total))
-        .select("invoice_currency_code", "lines", pct.alias("pct"))
+        per_code.select("invoice_currency_code", "lines", pct.alias("pct"))
         .orderBy(F.col("lines").desc(), F.col("invoice_currency_code").asc())
         .limit(k)
     )
