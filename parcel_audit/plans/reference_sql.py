@@ -10,6 +10,8 @@ back through streaming) have no constant here.
 
 from __future__ import annotations
 
+from parcel_audit.operators.tracking import LABEL_CREATED_DESCRIPTION
+
 AS_OF = "DATE '2025-10-01'"
 
 # White space stripped from both ends: space, tab, LF, CR, VT, FF.
@@ -511,6 +513,64 @@ SELECT user_id, name, username, email,
 FROM user_profiles
 """
 
+# The label-only rule over the JSON bodies, with DuckDB's JSON functions.
+LABEL_ONLY_CLASSIFICATION = """
+WITH r AS (
+  SELECT lookup_id, response_body AS b,
+         CASE WHEN json_valid(response_body) THEN json_type(response_body) = 'OBJECT' ELSE false END AS ok
+  FROM tracking_responses WHERE response_body IS NOT NULL),
+p AS (
+  SELECT lookup_id, ok,
+         CASE WHEN ok THEN json_type(b, '$.trackResponse') END AS track_type,
+         CASE WHEN ok THEN json_extract(b, '$.trackResponse.shipment') END AS ships,
+         CASE WHEN ok THEN json_extract(b, '$.trackResponse.shipment[0].package') END AS pkgs,
+         CASE WHEN ok THEN json_extract(b, '$.trackResponse.shipment[0].package[0].activity') END AS acts
+  FROM r),
+q AS (
+  SELECT *,
+    CASE WHEN json_type(ships) = 'ARRAY' THEN json_array_length(ships) ELSE 0 END AS n_ships,
+    CASE WHEN json_type(pkgs) = 'ARRAY' THEN json_array_length(pkgs) ELSE 0 END AS n_pkgs,
+    CASE WHEN json_type(acts) = 'ARRAY' THEN json_array_length(acts) ELSE 0 END AS n_acts,
+    coalesce(trim(json_extract_string(acts, '$[0].status.description'), {_WS}), '') AS descr,
+    coalesce(json_extract_string(acts, '$[0].status.code'), '') AS code,
+    coalesce(json_extract_string(acts, '$[0].status.type'), '') AS typ
+  FROM p)
+SELECT lookup_id,
+  NOT (NOT ok OR track_type IS NOT NULL AND track_type <> 'OBJECT') AND n_ships > 0 AND n_pkgs > 0 AND n_acts = 1
+    AND descr = '{_LABEL}' AND code = 'MP' AND typ = 'M' AS is_label_only,
+  CASE WHEN NOT ok OR (track_type IS NOT NULL AND track_type <> 'OBJECT') THEN 'Error parsing response'
+       WHEN n_ships = 0 THEN 'No shipment data found'
+       WHEN n_pkgs = 0 THEN 'No package data found'
+       WHEN n_acts = 0 THEN 'No activity data found'
+       WHEN n_acts <> 1 THEN 'Has ' || n_acts || ' activity records (expected exactly 1)'
+       WHEN descr <> '{_LABEL}' THEN 'Different status description: ''' || descr || ''''
+       WHEN code <> 'MP' OR typ <> 'M' THEN 'Description matches but code/type differs: ' || code || '/' || typ
+       ELSE 'Matches label-only criteria exactly' END AS reason
+FROM q
+""".format(_LABEL=LABEL_CREATED_DESCRIPTION, _WS=_WS)
+
+CURRENT_STATUS = """
+WITH r AS (
+  SELECT lookup_id, tracking_number, response_status_code AS code, response_body AS b,
+         CASE WHEN json_valid(response_body) THEN json_type(response_body) = 'OBJECT' ELSE false END AS ok
+  FROM tracking_responses),
+p AS (
+  SELECT lookup_id, tracking_number, code, ok,
+         CASE WHEN ok THEN json_type(b, '$.trackResponse') IS NOT NULL ELSE false END AS has_track,
+         CASE WHEN ok THEN json_extract_string(b, '$.trackResponse.shipment[0].package[0].currentStatus.code') END AS cur_code,
+         CASE WHEN ok THEN json_extract_string(b, '$.trackResponse.shipment[0].package[0].currentStatus.description') END AS cur_desc
+  FROM r),
+s AS (
+  SELECT *, CASE WHEN code IS NULL OR code <> 200 THEN 'http_error'
+                 WHEN ok AND has_track AND cur_code IS NOT NULL AND cur_desc IS NOT NULL THEN 'ok'
+                 ELSE 'unparseable' END AS state
+  FROM p)
+SELECT lookup_id, tracking_number, state,
+       CASE WHEN state = 'ok' THEN cur_code END AS current_code,
+       CASE WHEN state = 'ok' THEN cur_desc END AS current_description
+FROM s
+"""
+
 # Named query -> its reference SQL.
 REFERENCE_SQL = {
     "candidate_shipments": CANDIDATE_SHIPMENTS,
@@ -573,4 +633,6 @@ REFERENCE_SQL = {
     "transaction_date_frequencies": TRANSACTION_DATE_FREQUENCIES,
     "invoice_date_stats": INVOICE_DATE_STATS,
     "profile_flattening": PROFILE_FLATTENING,
+    "label_only_classification": LABEL_ONLY_CLASSIFICATION,
+    "current_status": CURRENT_STATUS,
 }
