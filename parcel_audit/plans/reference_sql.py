@@ -571,6 +571,49 @@ SELECT lookup_id, tracking_number, state,
 FROM s
 """
 
+# First activity's status along shipment[0].package[0].activity[0]: a missing key
+# reads as one empty object, a JSON null, empty list or broken body as 'Unknown'.
+FIRST_ACTIVITY_STATUS = """
+WITH r AS (
+  SELECT lookup_id, response_body AS b,
+         CASE WHEN json_valid(response_body) THEN json_type(response_body) = 'OBJECT' ELSE false END AS ok
+  FROM tracking_responses),
+t AS (
+  SELECT lookup_id, b, ok,
+    CASE WHEN ok THEN json_type(b, '$.trackResponse') END AS t0,
+    CASE WHEN ok THEN json_type(b, '$.trackResponse.shipment') END AS t1,
+    CASE WHEN ok THEN json_array_length(b, '$.trackResponse.shipment') END AS n1,
+    CASE WHEN ok THEN json_type(b, '$.trackResponse.shipment[0]') END AS e1,
+    CASE WHEN ok THEN json_type(b, '$.trackResponse.shipment[0].package') END AS t2,
+    CASE WHEN ok THEN json_array_length(b, '$.trackResponse.shipment[0].package') END AS n2,
+    CASE WHEN ok THEN json_type(b, '$.trackResponse.shipment[0].package[0]') END AS e2,
+    CASE WHEN ok THEN json_type(b, '$.trackResponse.shipment[0].package[0].activity') END AS t3,
+    CASE WHEN ok THEN json_array_length(b, '$.trackResponse.shipment[0].package[0].activity') END AS n3,
+    CASE WHEN ok THEN json_type(b, '$.trackResponse.shipment[0].package[0].activity[0]') END AS e3
+  FROM r),
+s AS (
+  SELECT lookup_id, b,
+    CASE WHEN NOT ok THEN 'unknown'
+         WHEN t0 IS NULL THEN 'blank'
+         WHEN t0 <> 'OBJECT' THEN 'unknown'
+         WHEN t1 IS NULL THEN 'blank'
+         WHEN t1 <> 'ARRAY' OR n1 = 0 OR e1 <> 'OBJECT' THEN 'unknown'
+         WHEN t2 IS NULL THEN 'blank'
+         WHEN t2 <> 'ARRAY' OR n2 = 0 OR e2 <> 'OBJECT' THEN 'unknown'
+         WHEN t3 IS NULL THEN 'blank'
+         WHEN t3 <> 'ARRAY' OR n3 = 0 OR e3 <> 'OBJECT' THEN 'unknown'
+         ELSE 'ok' END AS state
+  FROM t)
+SELECT lookup_id,
+  CASE state WHEN 'unknown' THEN 'Unknown' WHEN 'blank' THEN ''
+       ELSE coalesce(trim(json_extract_string(b, '$.trackResponse.shipment[0].package[0].activity[0].status.description'), @@WS@@), '') END AS status_description,
+  CASE state WHEN 'unknown' THEN 'Unknown' WHEN 'blank' THEN ''
+       ELSE coalesce(json_extract_string(b, '$.trackResponse.shipment[0].package[0].activity[0].status.code'), '') END AS status_code,
+  CASE state WHEN 'unknown' THEN 'Unknown' WHEN 'blank' THEN ''
+       ELSE coalesce(json_extract_string(b, '$.trackResponse.shipment[0].package[0].activity[0].status.type'), '') END AS status_type
+FROM s
+""".replace("@@WS@@", _WS)
+
 # Named query -> its reference SQL.
 REFERENCE_SQL = {
     "candidate_shipments": CANDIDATE_SHIPMENTS,
@@ -635,4 +678,5 @@ REFERENCE_SQL = {
     "profile_flattening": PROFILE_FLATTENING,
     "label_only_classification": LABEL_ONLY_CLASSIFICATION,
     "current_status": CURRENT_STATUS,
+    "first_activity_status": FIRST_ACTIVITY_STATUS,
 }
