@@ -514,11 +514,11 @@ FROM user_profiles
 """
 
 # The label-only rule over the JSON bodies, with DuckDB's JSON functions.
-LABEL_ONLY_CLASSIFICATION = """
+_CLASSIFICATION_TEMPLATE = """
 WITH r AS (
   SELECT lookup_id, response_body AS b,
          CASE WHEN json_valid(response_body) THEN json_type(response_body) = 'OBJECT' ELSE false END AS ok
-  FROM tracking_responses WHERE response_body IS NOT NULL),
+  FROM @SOURCE@ WHERE response_body IS NOT NULL),
 p AS (
   SELECT lookup_id, ok,
          CASE WHEN ok THEN json_type(b, '$.trackResponse') END AS track_type,
@@ -531,23 +531,32 @@ q AS (
     CASE WHEN json_type(ships) = 'ARRAY' THEN json_array_length(ships) ELSE 0 END AS n_ships,
     CASE WHEN json_type(pkgs) = 'ARRAY' THEN json_array_length(pkgs) ELSE 0 END AS n_pkgs,
     CASE WHEN json_type(acts) = 'ARRAY' THEN json_array_length(acts) ELSE 0 END AS n_acts,
-    coalesce(trim(json_extract_string(acts, '$[0].status.description'), {_WS}), '') AS descr,
+    coalesce(trim(json_extract_string(acts, '$[0].status.description'), @WS@), '') AS descr,
     coalesce(json_extract_string(acts, '$[0].status.code'), '') AS code,
     coalesce(json_extract_string(acts, '$[0].status.type'), '') AS typ
   FROM p)
 SELECT lookup_id,
   NOT (NOT ok OR track_type IS NOT NULL AND track_type <> 'OBJECT') AND n_ships > 0 AND n_pkgs > 0 AND n_acts = 1
-    AND descr = '{_LABEL}' AND code = 'MP' AND typ = 'M' AS is_label_only,
+    AND descr = '@LABEL@' AND code = 'MP' AND typ = 'M' AS is_label_only,
   CASE WHEN NOT ok OR (track_type IS NOT NULL AND track_type <> 'OBJECT') THEN 'Error parsing response'
        WHEN n_ships = 0 THEN 'No shipment data found'
        WHEN n_pkgs = 0 THEN 'No package data found'
        WHEN n_acts = 0 THEN 'No activity data found'
        WHEN n_acts <> 1 THEN 'Has ' || n_acts || ' activity records (expected exactly 1)'
-       WHEN descr <> '{_LABEL}' THEN 'Different status description: ''' || descr || ''''
+       WHEN descr <> '@LABEL@' THEN 'Different status description: ''' || descr || ''''
        WHEN code <> 'MP' OR typ <> 'M' THEN 'Description matches but code/type differs: ' || code || '/' || typ
        ELSE 'Matches label-only criteria exactly' END AS reason
 FROM q
-""".format(_LABEL=LABEL_CREATED_DESCRIPTION, _WS=_WS)
+"""
+
+
+def _classification(source: str) -> str:
+    """The classifier over any relation with ``lookup_id`` and ``response_body``."""
+    return (_CLASSIFICATION_TEMPLATE.replace("@SOURCE@", source).replace("@WS@", _WS)
+            .replace("@LABEL@", LABEL_CREATED_DESCRIPTION))
+
+
+LABEL_ONLY_CLASSIFICATION = _classification("tracking_responses")
 
 CURRENT_STATUS = """
 WITH r AS (
@@ -614,6 +623,115 @@ SELECT lookup_id,
 FROM s
 """.replace("@@WS@@", _WS)
 
+# The look-up step: each window candidate with the last stored attempt for its
+# stripped number, and the outcome of that attempt.
+_LOOKUP = f"""
+WITH cand AS ({CANDIDATE_SHIPMENTS}),
+resp AS (SELECT *, {_strip('tracking_number')} AS k FROM tracking_responses WHERE tracking_number IS NOT NULL),
+latest AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY k ORDER BY request_timestamp DESC, lookup_id DESC) AS rn FROM resp)
+  WHERE rn = 1),
+answered AS (SELECT * FROM latest WHERE response_status_code = 200 AND response_body IS NOT NULL),
+cls AS ({_classification('answered')}),
+joined AS (
+  SELECT c.tracking_number, c.account_number, l.lookup_id, l.response_status_code, l.processing_time_seconds,
+         l.response_body, cls.is_label_only, cls.reason AS cls_reason,
+         CASE WHEN l.lookup_id IS NULL THEN 'not_looked_up'
+              WHEN l.response_status_code IS NULL THEN 'request_exception'
+              WHEN l.response_status_code = 429 THEN 'rate_limit'
+              WHEN l.response_status_code >= 400 THEN 'http_error'
+              ELSE 'unexpected_error' END AS error_class,
+         coalesce(l.response_status_code = 200 AND l.response_body IS NOT NULL, false) AS answered
+  FROM cand c LEFT JOIN latest l ON {_strip('c.tracking_number')} = l.k
+  LEFT JOIN cls ON cls.lookup_id = l.lookup_id)
+SELECT tracking_number, account_number, lookup_id, response_status_code,
+       CASE WHEN NOT answered THEN 'error' WHEN is_label_only THEN 'label_only' ELSE 'excluded' END AS outcome,
+       CASE WHEN NOT answered THEN error_class ELSE cls_reason END AS reason,
+       CASE WHEN NOT answered THEN error_class END AS error_type,
+       processing_time_seconds
+FROM joined
+"""
+
+LABEL_ONLY_LOOKUP = _LOOKUP
+
+_LABEL_ONLY_PAIRS = f"SELECT tracking_number, account_number FROM ({_LOOKUP}) WHERE outcome = 'label_only'"
+
+_MAPPED = f"""
+SELECT lo.tracking_number, lo.account_number, right(lo.account_number, 6) AS account_key, d.carrier_login, d.seq
+FROM ({_LABEL_ONLY_PAIRS}) lo
+JOIN ({PRIMARY_LOGIN_DIRECTORY}) d ON d.account_key = right(lo.account_number, 6)
+WHERE lo.account_number IS NOT NULL AND lo.account_number <> ''
+"""
+
+AUDIT_WORKLIST = f"""
+SELECT m.tracking_number, m.account_number, m.account_key, m.carrier_login, m.seq
+FROM ({_MAPPED}) m LEFT JOIN void_state s ON s.tracking_number = m.tracking_number
+WHERE s.status IS NULL OR s.status NOT IN ('voided', 'already_voided', 'no_dispute_button', 'error')
+"""
+
+UNMAPPED_SHIPMENTS = f"""
+SELECT lo.tracking_number, lo.account_number,
+       CASE WHEN lo.account_number IS NULL OR lo.account_number = '' THEN 'no account' ELSE 'no login' END AS reason
+FROM ({_LABEL_ONLY_PAIRS}) lo
+WHERE lo.account_number IS NULL OR lo.account_number = ''
+   OR NOT EXISTS (SELECT 1 FROM ({PRIMARY_LOGIN_DIRECTORY}) d WHERE d.account_key = right(lo.account_number, 6))
+"""
+
+LOGIN_BATCHES = f"""
+SELECT carrier_login, min(account_key) AS account_key, count(DISTINCT account_key) AS accounts,
+       count(*) AS shipments, list_sort(list(tracking_number)) AS tracking_numbers
+FROM ({AUDIT_WORKLIST}) GROUP BY carrier_login
+"""
+
+ACCOUNT_BATCHES = f"""
+WITH m AS ({_MAPPED})
+SELECT account_key, count(*) AS shipments, list_slice(list_sort(list(tracking_number)), 1, 3) AS first_numbers,
+       (SELECT count(*) FROM ({_LABEL_ONLY_PAIRS})) AS input_shipments,
+       (SELECT count(*) FROM m) AS mapped_shipments,
+       (SELECT count(DISTINCT account_key) FROM m) AS accounts
+FROM m GROUP BY account_key
+"""
+
+LOOKUP_SUMMARY = f"""
+SELECT count(*) AS processed,
+       count(*) FILTER (WHERE outcome = 'label_only') AS label_only,
+       count(*) FILTER (WHERE outcome = 'excluded') AS excluded,
+       count(*) FILTER (WHERE outcome = 'error') AS errors,
+       CASE WHEN count(*) = 0 THEN NULL ELSE count(*) FILTER (WHERE outcome = 'label_only') * 100.0 / count(*) END
+         AS label_only_pct,
+       avg(processing_time_seconds) AS latency_mean, min(processing_time_seconds) AS latency_min,
+       max(processing_time_seconds) AS latency_max, count(processing_time_seconds) AS latency_count
+FROM ({_LOOKUP})
+"""
+
+VOID_SUMMARY = f"""
+WITH w AS ({_LABEL_ONLY_PAIRS}),
+last AS (SELECT tracking_number, arg_max(success, (run_ts, action_id)) AS success
+         FROM shipment_actions WHERE action = 'void' GROUP BY tracking_number),
+j AS (SELECT w.tracking_number, l.tracking_number IS NOT NULL AS attempted, l.success
+      FROM w LEFT JOIN last l ON l.tracking_number = w.tracking_number)
+SELECT count(*) AS worklist_rows, count(*) FILTER (WHERE success) AS voided,
+       count(*) FILTER (WHERE attempted AND NOT coalesce(success, false)) AS failed,
+       count(*) FILTER (WHERE NOT attempted) AS not_attempted,
+       CASE WHEN count(*) = 0 THEN NULL ELSE count(*) FILTER (WHERE success) * 100.0 / count(*) END AS void_rate
+FROM j
+"""
+
+LISTING_SPLIT = f"""
+WITH w AS ({AUDIT_WORKLIST}),
+l AS (SELECT account_key, {_strip('tracking_number')} AS k, tracking_number FROM shipment_listings),
+acc AS (SELECT account_key, count(*) AS n, count(tracking_number) AS numbered FROM l GROUP BY account_key),
+r AS (
+  SELECT w.tracking_number, w.account_number, w.account_key,
+         CASE WHEN EXISTS (SELECT 1 FROM l WHERE l.account_key = w.account_key
+                             AND l.k = {_strip('w.tracking_number')}) THEN 'listed'
+              WHEN acc.n IS NULL THEN 'not_searched'
+              WHEN acc.numbered = 0 THEN 'empty_listing'
+              ELSE 'not_listed' END AS reason
+  FROM w LEFT JOIN acc ON acc.account_key = w.account_key)
+SELECT tracking_number, account_number, account_key, reason = 'listed' AS listed, reason FROM r
+"""
+
 # Named query -> its reference SQL.
 REFERENCE_SQL = {
     "candidate_shipments": CANDIDATE_SHIPMENTS,
@@ -679,4 +797,12 @@ REFERENCE_SQL = {
     "label_only_classification": LABEL_ONLY_CLASSIFICATION,
     "current_status": CURRENT_STATUS,
     "first_activity_status": FIRST_ACTIVITY_STATUS,
+    "label_only_lookup": LABEL_ONLY_LOOKUP,
+    "audit_worklist": AUDIT_WORKLIST,
+    "unmapped_shipments": UNMAPPED_SHIPMENTS,
+    "login_batches": LOGIN_BATCHES,
+    "account_batches": ACCOUNT_BATCHES,
+    "lookup_summary": LOOKUP_SUMMARY,
+    "void_summary": VOID_SUMMARY,
+    "listing_split": LISTING_SPLIT,
 }
