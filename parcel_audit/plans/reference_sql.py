@@ -732,6 +732,101 @@ r AS (
 SELECT tracking_number, account_number, account_key, reason = 'listed' AS listed, reason FROM r
 """
 
+def _outcome_state(fan_out: bool) -> str:
+    """Processing state after the dispute outcomes (optionally with session failures fanned out)."""
+    fails = """
+fails AS (SELECT account_key, CAST(timezone('UTC', run_ts) AS DATE) AS d,
+                 arg_max(message, (run_ts, session_id)) AS msg
+          FROM login_sessions WHERE success = false GROUP BY 1, 2),""" if fan_out else ""
+    join = """LEFT JOIN fails f ON f.account_key = a.account_key AND f.d = CAST(timezone('UTC', a.run_ts) AS DATE)""" \
+        if fan_out else ""
+    failed = "f.account_key IS NOT NULL" if fan_out else "false"
+    msg = "f.msg" if fan_out else "NULL"
+    return f"""
+WITH {fails}
+o AS (SELECT a.*, {failed} AS failed, {msg} AS fail_msg
+      FROM shipment_actions a {join} WHERE a.action = 'dispute'),
+w AS (SELECT tracking_number, CASE WHEN failed THEN 'error' ELSE dispute_status END AS status,
+             strftime(timezone('UTC', run_ts), '%Y-%m-%dT%H:%M:%S.%f') AS updated_at, account_number,
+             CASE WHEN failed THEN fail_msg WHEN dispute_status = 'error' THEN message END AS error_message,
+             run_ts, action_id
+      FROM o),
+latest AS (SELECT * FROM (
+             SELECT *, row_number() OVER (PARTITION BY tracking_number ORDER BY run_ts DESC, action_id DESC) AS rn
+             FROM w WHERE status IN ('voided', 'no_dispute_button', 'error'))
+           WHERE rn = 1)
+SELECT v.tracking_number, v.status, v.updated_at, v.account_number, v.error_message FROM void_state v
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.tracking_number = v.tracking_number)
+UNION ALL
+SELECT tracking_number, status, updated_at, account_number, error_message FROM latest
+"""
+
+
+DISPUTE_OUTCOME_RECORDING = _outcome_state(fan_out=True)
+OUTCOME_STREAM_STATE = _outcome_state(fan_out=False)
+
+# Label dates: the earliest label-created activity of the first package in the
+# latest readable 200 response per stripped tracking number.
+_LABEL_AGES = f"""
+WITH ok AS (
+  SELECT *, {_strip('tracking_number')} AS k FROM tracking_responses
+  WHERE response_status_code = 200 AND response_body IS NOT NULL
+    AND CASE WHEN json_valid(response_body) THEN json_type(response_body) = 'OBJECT' ELSE false END),
+latest AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY k ORDER BY request_timestamp DESC, lookup_id DESC) AS rn FROM ok)
+  WHERE rn = 1),
+acts AS (
+  SELECT k, lookup_id,
+         json_extract_string(response_body, '$.trackResponse.shipment[0].package[0].currentStatus.description')
+           AS current_status,
+         json_transform(json_extract(response_body, '$.trackResponse.shipment[0].package[0].activity'),
+                        '[{{"status": {{"code": "VARCHAR", "type": "VARCHAR"}}, "date": "VARCHAR"}}]') AS a
+  FROM latest),
+dated AS (
+  SELECT k AS tracking_number, lookup_id AS source_lookup_id, current_status,
+         list_min(list_transform(list_filter(a, lambda x: x.status.code = 'MP' AND x.status.type = 'M'),
+                                 lambda x: CAST(try_strptime(x.date, '%Y%m%d') AS DATE))) AS label_created_date
+  FROM acts)
+SELECT tracking_number, label_created_date, CAST({AS_OF} - label_created_date AS INTEGER) AS days_since_label_created,
+       current_status, source_lookup_id
+FROM dated WHERE label_created_date IS NOT NULL
+"""
+
+VOID_SCENARIOS = f"""
+WITH a AS ({_LABEL_AGES}), s(scenario, min_days, max_days) AS (VALUES ('15-20', 15, 20), ('10-25', 10, 25), ('20-30', 20, 30))
+SELECT s.scenario, s.min_days, s.max_days,
+       (SELECT count(*) FROM a WHERE days_since_label_created BETWEEN s.min_days AND s.max_days) AS shipments
+FROM s
+"""
+
+VOID_BREAKDOWN = f"""
+WITH c AS (SELECT * FROM ({_LABEL_AGES}) WHERE days_since_label_created BETWEEN 15 AND 20)
+SELECT 'total' AS dimension, CAST(NULL AS VARCHAR) AS value, count(*) AS shipments FROM c
+UNION ALL SELECT 'status', current_status, count(*) FROM c GROUP BY current_status
+UNION ALL SELECT 'age', CAST(days_since_label_created AS VARCHAR), count(*) FROM c GROUP BY days_since_label_created
+UNION ALL SELECT 'source', CAST(source_lookup_id AS VARCHAR), count(*) FROM c GROUP BY source_lookup_id
+"""
+
+INVOICE_STREAM_INGEST = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY _row_id ORDER BY import_time) AS rn FROM invoice_lines)
+WHERE rn = 1
+"""
+
+ORDER_TABLE_DERIVATION = """
+SELECT 'priced_orders' AS table_name, count(*) AS rows FROM shop_orders
+UNION ALL SELECT 'daily_sales_summary', count(DISTINCT CAST(timezone('UTC', order_date) AS DATE)) FROM shop_orders
+UNION ALL SELECT 'customer_analytics', count(DISTINCT customer_id) FROM shop_orders
+"""
+
+LOGIN_BATCH_ASSIGNMENTS = f"""
+WITH w AS ({AUDIT_WORKLIST})
+SELECT w.carrier_login, min(w.account_key) OVER (PARTITION BY w.carrier_login) AS batch_account_key,
+       count(*) OVER (PARTITION BY w.carrier_login) AS batch_shipments,
+       w.tracking_number, w.account_number, w.account_key
+FROM w
+"""
+
 # Named query -> its reference SQL.
 REFERENCE_SQL = {
     "candidate_shipments": CANDIDATE_SHIPMENTS,
@@ -805,4 +900,11 @@ REFERENCE_SQL = {
     "lookup_summary": LOOKUP_SUMMARY,
     "void_summary": VOID_SUMMARY,
     "listing_split": LISTING_SPLIT,
+    "dispute_outcome_recording": DISPUTE_OUTCOME_RECORDING,
+    "outcome_stream_state": OUTCOME_STREAM_STATE,
+    "void_scenarios": VOID_SCENARIOS,
+    "void_breakdown": VOID_BREAKDOWN,
+    "invoice_stream_ingest": INVOICE_STREAM_INGEST,
+    "order_table_derivation": ORDER_TABLE_DERIVATION,
+    "login_batch_assignments": LOGIN_BATCH_ASSIGNMENTS,
 }
