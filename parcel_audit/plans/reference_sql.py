@@ -827,6 +827,28 @@ SELECT w.carrier_login, min(w.account_key) OVER (PARTITION BY w.carrier_login) A
 FROM w
 """
 
+# The label-only CSV of the look-up run: label-only pairs with the first activity's
+# status (commas in the description written as ';'); a NULL account reads back as ''.
+LABEL_ONLY_CSV = f"""
+WITH lk AS ({_LOOKUP}), fa AS ({FIRST_ACTIVITY_STATUS})
+SELECT lk.tracking_number, coalesce(lk.account_number, '') AS account_number,
+       replace(fa.status_description, ',', ';') AS status_description, fa.status_code, fa.status_type,
+       '20251001_060000' AS date_processed
+FROM lk LEFT JOIN fa ON fa.lookup_id = lk.lookup_id
+WHERE lk.outcome = 'label_only'
+"""
+
+# The worklist built from that file: the audit worklist with the file's status columns.
+DISPUTE_WORKLIST = f"""
+WITH lk AS ({_LOOKUP}), fa AS ({FIRST_ACTIVITY_STATUS}), w AS ({AUDIT_WORKLIST})
+SELECT w.tracking_number, w.account_number, w.account_key, w.carrier_login,
+       replace(fa.status_description, ',', ';') AS status_description, fa.status_code, fa.status_type
+FROM w JOIN lk ON lk.tracking_number = w.tracking_number AND lk.account_number = w.account_number
+LEFT JOIN fa ON fa.lookup_id = lk.lookup_id
+"""
+
+SCHEDULED_AUDIT_RUN = DISPUTE_WORKLIST
+
 # Named query -> its reference SQL.
 REFERENCE_SQL = {
     "candidate_shipments": CANDIDATE_SHIPMENTS,
@@ -907,4 +929,7 @@ REFERENCE_SQL = {
     "invoice_stream_ingest": INVOICE_STREAM_INGEST,
     "order_table_derivation": ORDER_TABLE_DERIVATION,
     "login_batch_assignments": LOGIN_BATCH_ASSIGNMENTS,
+    "label_only_csv": LABEL_ONLY_CSV,
+    "dispute_worklist": DISPUTE_WORKLIST,
+    "scheduled_audit_run": SCHEDULED_AUDIT_RUN,
 }
