@@ -849,6 +849,27 @@ LEFT JOIN fa ON fa.lookup_id = lk.lookup_id
 
 SCHEDULED_AUDIT_RUN = DISPUTE_WORKLIST
 
+def _standardized(x: str) -> str:
+    """A date text rewritten as yyyy-MM-dd when it reads as one of the ingest forms; else unchanged."""
+    s = _strip(x)
+    ts = (f"CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}[T ][0-9]{{1,2}}:[0-9]{{2}}"
+          f"(:[0-9]{{2}}([.][0-9]+)?)?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)?') "
+          f"THEN {_date(f'regexp_extract({s}, ' + chr(39) + '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})' + chr(39) + ', 1)')} END")
+    slash = (f"CASE WHEN regexp_full_match({s}, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') AND NOT starts_with({s}, '0000') "
+             f"THEN CAST(try_strptime({s}, '%Y/%m/%d') AS DATE) END")
+    compact = (f"CASE WHEN regexp_full_match({s}, '[0-9]{{8}}') AND NOT starts_with({s}, '0000') "
+               f"THEN CAST(try_strptime({s}, '%Y%m%d') AS DATE) END")
+    month = (f"CASE WHEN regexp_full_match({s}, '[A-Za-z]{{3}} [0-9]{{1,2}}, [0-9]{{4}}') "
+             f"THEN CAST(try_strptime({s}, '%b %d, %Y') AS DATE) END")
+    parsed = f"coalesce({_date(x)}, {ts}, {slash}, {compact}, {month})"
+    return f"coalesce(strftime({parsed}, '%Y-%m-%d'), {x})"
+
+
+INVOICE_EXTRACT = f"""
+SELECT * REPLACE ({_standardized('invoice_date')} AS invoice_date, {_standardized('transaction_date')} AS transaction_date)
+FROM invoice_lines WHERE import_time >= TIMESTAMPTZ '2025-07-04 00:00:00+00'
+"""
+
 # Named query -> its reference SQL.
 REFERENCE_SQL = {
     "candidate_shipments": CANDIDATE_SHIPMENTS,
@@ -932,4 +953,5 @@ REFERENCE_SQL = {
     "label_only_csv": LABEL_ONLY_CSV,
     "dispute_worklist": DISPUTE_WORKLIST,
     "scheduled_audit_run": SCHEDULED_AUDIT_RUN,
+    "invoice_extract": INVOICE_EXTRACT,
 }
