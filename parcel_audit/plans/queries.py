@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from parcel_audit.operators import accounts, enrich, filters, orders, profiles, quality, reports, runs, tracking, voids
 from parcel_audit.plans import audit, jobs
-from parcel_audit.session import new_run_dir
+from parcel_audit.session import materialize, new_run_dir
 from parcel_audit.functions.times import utc_instant
 from parcel_audit.sources import scans
 from parcel_audit.sources.tables import read_table
@@ -110,7 +110,8 @@ def account_batches(spark, root):
     """Dry-run plan: mapped label-only shipments per account key with samples and run totals."""
     inv, resp = _inv(spark, root), _t(spark, root, "tracking_responses")
     pairs = audit.label_only_pairs(inv, resp, AS_OF, LOOKUP_START, LOOKUP_END)
-    mapped = accounts.map_to_logins(pairs, accounts.login_directory(_t(spark, root, "account_logins")))
+    # the mapped set feeds four aggregates: store it once
+    mapped = materialize(accounts.map_to_logins(pairs, accounts.login_directory(_t(spark, root, "account_logins"))))
     return runs.batch_by_account(pairs, mapped)
 
 
