@@ -870,6 +870,13 @@ SELECT * REPLACE ({_standardized('invoice_date')} AS invoice_date, {_standardize
 FROM invoice_lines WHERE import_time >= TIMESTAMPTZ '2025-07-04 00:00:00+00'
 """
 
+# One row per reading: the copy received first (copies received together are alike).
+SENSOR_STREAM_INGEST = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY received_at) AS rn FROM sensor_readings)
+WHERE rn = 1
+"""
+
 # Named query -> its reference SQL.
 REFERENCE_SQL = {
     "candidate_shipments": CANDIDATE_SHIPMENTS,
@@ -954,4 +961,5 @@ REFERENCE_SQL = {
     "dispute_worklist": DISPUTE_WORKLIST,
     "scheduled_audit_run": SCHEDULED_AUDIT_RUN,
     "invoice_extract": INVOICE_EXTRACT,
+    "sensor_stream_ingest": SENSOR_STREAM_INGEST,
 }
