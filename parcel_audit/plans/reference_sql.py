@@ -877,6 +877,23 @@ SELECT * EXCLUDE (rn) FROM (
 WHERE rn = 1
 """
 
+# The run's dispute outcomes as the eight-column CSV, read back as text (empty text
+# reads back as NULL).
+DISPUTE_OUTCOME_CSV = """
+WITH fails AS (SELECT account_key, CAST(timezone('UTC', run_ts) AS DATE) AS d,
+                      arg_max(message, (run_ts, session_id)) AS msg
+               FROM login_sessions WHERE success = false GROUP BY 1, 2)
+SELECT nullif(a.tracking_number, '') AS tracking_number, nullif(a.account_number, '') AS account_number,
+       nullif(a.username, '') AS username, CAST(a.login_success AS VARCHAR) AS login_success,
+       CAST(a.billing_center_success AS VARCHAR) AS billing_center_success,
+       nullif(a.billing_center_url, '') AS billing_center_url,
+       CAST(a.search_success AS VARCHAR) AS search_success,
+       nullif(CASE WHEN f.account_key IS NOT NULL THEN f.msg ELSE a.message END, '') AS error
+FROM shipment_actions a
+LEFT JOIN fails f ON f.account_key = a.account_key AND f.d = CAST(timezone('UTC', a.run_ts) AS DATE)
+WHERE a.action = 'dispute'
+"""
+
 # Named query -> its reference SQL.
 REFERENCE_SQL = {
     "candidate_shipments": CANDIDATE_SHIPMENTS,
@@ -962,4 +979,5 @@ REFERENCE_SQL = {
     "scheduled_audit_run": SCHEDULED_AUDIT_RUN,
     "invoice_extract": INVOICE_EXTRACT,
     "sensor_stream_ingest": SENSOR_STREAM_INGEST,
+    "dispute_outcome_csv": DISPUTE_OUTCOME_CSV,
 }
