@@ -894,6 +894,15 @@ LEFT JOIN fails f ON f.account_key = a.account_key AND f.d = CAST(timezone('UTC'
 WHERE a.action = 'dispute'
 """
 
+# Every look-up outcome with the body of the answer it was classified from.
+LOOKUP_RESULTS_EXPORT = f"""
+WITH lk AS ({_LOOKUP})
+SELECT lk.tracking_number, lk.account_number, lk.lookup_id, lk.response_status_code, lk.reason, lk.error_type,
+       lk.processing_time_seconds, CASE WHEN lk.outcome <> 'error' THEN r.response_body END AS response_body,
+       lk.outcome
+FROM lk LEFT JOIN tracking_responses r ON r.lookup_id = lk.lookup_id
+"""
+
 # Named query -> its reference SQL.
 REFERENCE_SQL = {
     "candidate_shipments": CANDIDATE_SHIPMENTS,
@@ -980,4 +989,5 @@ REFERENCE_SQL = {
     "invoice_extract": INVOICE_EXTRACT,
     "sensor_stream_ingest": SENSOR_STREAM_INGEST,
     "dispute_outcome_csv": DISPUTE_OUTCOME_CSV,
+    "lookup_results_export": LOOKUP_RESULTS_EXPORT,
 }
