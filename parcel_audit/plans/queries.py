@@ -357,14 +357,17 @@ def load_reconciliation(spark, root):
 
 
 def dataset_overview(spark, root):
+    """One row over lines with a tracking number: rows, distinct packages, invoices, senders, receivers, total net."""
     return reports.dataset_overview(_inv(spark, root))
 
 
 def top_senders(spark, root):
+    """The 15 senders with the most lines, with distinct packages and total net amount."""
     return reports.top_senders(_inv(spark, root), 15)
 
 
 def top_lanes(spark, root):
+    """The 20 busiest sender-state to receiver-state lanes."""
     return reports.top_lanes(_inv(spark, root), 20)
 
 
@@ -374,26 +377,32 @@ def value_frequencies(spark, root):
 
 
 def charge_type_stats(spark, root):
+    """The 15 most frequent charge descriptions with mean and total net amount."""
     return reports.charge_type_stats(_inv(spark, root), 15)
 
 
 def net_amount_summary(spark, root):
+    """Sum, mean, min, max and count of readable net amounts, credits included."""
     return reports.net_amount_summary(_inv(spark, root))
 
 
 def invoice_amount_stats(spark, root):
+    """Sum, mean, min, max and count of readable invoice amounts of zero or more."""
     return reports.invoice_amount_stats(_inv(spark, root))
 
 
 def amount_histogram(spark, root):
+    """Net amounts from 0 to 100 counted in 50 equal bins, empty bins included."""
     return reports.amount_histogram(_inv(spark, root), 0, 100, 50)
 
 
 def top_accounts(spark, root):
+    """The 20 accounts with the most lines, with distinct tracking numbers."""
     return reports.top_accounts(_inv(spark, root), 20)
 
 
 def records_per_date(spark, root):
+    """Lines and distinct tracking numbers per raw transaction date text, newest text first."""
     return reports.records_per_date(_inv(spark, root))
 
 
@@ -418,10 +427,12 @@ def invoice_date_stats(spark, root):
 
 
 def distinct_dates(spark, root):
+    """Distinct raw transaction date texts, in descending text order."""
     return reports.distinct_dates(_inv(spark, root))
 
 
 def currency_share(spark, root):
+    """Lines per currency code and its share of all coded lines, top 10."""
     return reports.currency_share(_inv(spark, root), 10)
 
 
@@ -432,110 +443,136 @@ def _priced(spark, root):
 
 
 def order_pricing(spark, root):
+    """Each shop order priced: subtotal, discount, total, high-value flag and size class."""
     return _priced(spark, root)
 
 
 def daily_sales(spark, root):
+    """Per UTC order day: orders, revenue, mean order, items, discounts and high-value share."""
     return orders.daily_sales(_priced(spark, root))
 
 
 def customer_analytics(spark, root):
+    """Per customer: orders, spend, items, first and last order, recency, frequency, tier, activity."""
     return orders.customer_analytics(_priced(spark, root), AS_OF)
 
 
 def tier_summary(spark, root):
+    """Customers and mean spend per customer tier."""
     return orders.tier_summary(customer_analytics(spark, root))
 
 
 def revenue_totals(spark, root):
+    """Order count, revenue and revenue per order over all priced orders."""
     return orders.revenue_totals(_priced(spark, root))
 
 
 def top_customers(spark, root):
+    """The three highest-spending customers with order count and tier."""
     return orders.top_customers(customer_analytics(spark, root), 3)
 
 
 def sensor_status_counts(spark, root):
+    """Readings per sensor status, redelivered copies included."""
     return orders.sensor_status_counts(_t(spark, root, "sensor_readings"))
 
 
 # Data quality -----------------------------------------------------------------------
 
 def column_completeness(spark, root):
+    """Valid, NULL, empty and missing counts, completeness and grade per key invoice column."""
     return quality.column_completeness(_inv(spark, root))
 
 
 def completeness_summary(spark, root):
+    """Mean completeness of the key invoice columns and how many are excellent or poor."""
     return quality.completeness_summary(quality.column_completeness(_inv(spark, root)))
 
 
 def missing_counts(spark, root):
+    """Total, missing and present counts per key invoice column."""
     return quality.missing_counts(_inv(spark, root))
 
 
 def duplicate_keys(spark, root):
+    """Invoice numbers found on more than one line, and the lines carrying them."""
     return quality.duplicate_keys(_inv(spark, root), "invoice_number")
 
 
 def invalid_amounts(spark, root):
+    """Non-empty net amount texts, and how many are not plain decimals."""
     return quality.invalid_amounts(_inv(spark, root), "net_amount")
 
 
 def future_dates(spark, root):
+    """Lines whose transaction date is after the audit date, and lines with a readable date."""
     return quality.future_dates(_inv(spark, root), AS_OF)
 
 
 def load_audit(spark, root):
+    """Import and extraction time range and distinct loads, source tables and row ids."""
     return quality.load_audit(_inv(spark, root))
 
 
 def quality_report(spark, root):
+    """Every data-quality count as (check, column, value), from one read of the lines."""
     return quality.quality_report(_inv(spark, root), AS_OF)
 
 
 def load_summary(spark, root):
+    """Rows, raw transaction date range and tracking-number totals of the lines."""
     return quality.load_summary(_inv(spark, root))
 
 
 def raw_date_stats(spark, root):
+    """Text-order range, distinct values and rows of the raw transaction date."""
     return quality.raw_date_stats(_inv(spark, root), "transaction_date")
 
 
 def date_coverage(spark, root):
+    """Parsed date range of carrier lines against the look-up window, and the window covering them."""
     return quality.date_coverage(_inv(spark, root), AS_OF, LOOKUP_START, LOOKUP_END)
 
 
 def date_parse_rate(spark, root):
+    """Carrier lines with and without a readable transaction date."""
     return quality.date_parse_rate(_inv(spark, root))
 
 
 def window_funnel(spark, root):
+    """From all lines to distinct carrier numbers in the look-up window, in one row."""
     return quality.window_funnel(_inv(spark, root), AS_OF, LOOKUP_START, LOOKUP_END)
 
 
 def iso_conformance(spark, root):
+    """How many invoice and transaction date values already have the ISO shape."""
     return quality.iso_conformance(_inv(spark, root))
 
 
 def identifier_cardinality(spark, root):
+    """Exact distinct non-empty values of the invoice identifiers."""
     return quality.identifier_cardinality(_inv(spark, root))
 
 
 def approx_identifier_cardinality(spark, root):
+    """Approximate distinct counts of the invoice identifiers from sketches."""
     return quality.approx_identifier_cardinality(_inv(spark, root))
 
 
 def date_format_census(spark, root):
+    """Rows per apparent transaction date format, with up to five examples each."""
     return quality.date_format_census(_inv(spark, root))
 
 
 def date_parser_comparison(spark, root):
+    """Per distinct transaction date text: a plain date cast beside the mixed-format parse."""
     return quality.compare_date_parsers(_inv(spark, root))
 
 
 # Vendor batches and voids ---------------------------------------------------------------
 
 def batch_explosion(spark, root):
+    """Vendor batch replies as one row per accepted or rejected number, with defaults."""
     return tracking.explode_batches(_t(spark, root, "batch_lookups"))
 
 
@@ -545,22 +582,27 @@ def void_candidate_analysis(spark, root):
 
 
 def void_breakdown(spark, root):
+    """Void candidates counted in total, by current status, by label age and by source."""
     return voids.void_breakdown(void_candidate_analysis(spark, root))
 
 
 def void_scenarios(spark, root):
+    """Void candidate counts for the 15-20, 10-25 and 20-30 day label-age ranges."""
     return voids.void_scenarios(_t(spark, root, "tracking_responses"), AS_OF)
 
 
 # Tutorial tables ---------------------------------------------------------------------
 
 def post_text_metrics(spark, root):
+    """Title length and word count of each forum post, with the mean word count."""
     return profiles.text_metrics(_t(spark, root, "forum_posts"))
 
 
 def profile_flattening(spark, root):
+    """User profiles with address, geo and company fields as flat columns."""
     return profiles.flatten_profiles(_t(spark, root, "user_profiles"))
 
 
 def email_domain_counts(spark, root):
+    """Users per e-mail domain."""
     return profiles.email_domains(_t(spark, root, "user_profiles"))
