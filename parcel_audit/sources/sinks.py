@@ -118,7 +118,8 @@ def publish_window(df: DataFrame, target: str, as_of, start: int = 89, end: int
     """
     window = df.where(in_days_ago_window("transaction_date", as_of, start, end)) \
         .withColumn("txn_date", parse_mixed_date("transaction_date"))
-    window.write.mode("overwrite").partitionBy("txn_date").parquet(target)
+    # rebalance by date: AQE groups each date's rows, splits a large date and merges small ones
+    window.hint("rebalance", "txn_date").write.mode("overwrite").partitionBy("txn_date").parquet(target)
 
 
 def _csv_writer(df: DataFrame):

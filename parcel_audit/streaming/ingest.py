@@ -80,9 +80,9 @@ def ingest_stream(spark: SparkSession, source: str, schema, target: str, checkpo
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
         rows = new_rows(batch, target, key, event_time, order_col, late_after)
-        # one writer per event month, so a batch adds one file per month it touches
+        # rebalance by event month: few files per month, a large month split by AQE
         month = F.trunc(utc_date(event_time), "month")
-        rows.withColumn(EVENT_MONTH, month).repartition(EVENT_MONTH) \
+        rows.withColumn(EVENT_MONTH, month).hint("rebalance", EVENT_MONTH) \
             .write.mode("append").partitionBy(EVENT_MONTH).parquet(target)
 
     query = (
@@ -103,7 +103,7 @@ def write_batch_once(batch: DataFrame, batch_id: int, target: str, event_time: s
     month = F.trunc(utc_date(event_time), "month")
     (
         batch.withColumns({EVENT_MONTH: month, BATCH: F.lit(batch_id)})
-        .repartition(EVENT_MONTH)
+        .hint("rebalance", EVENT_MONTH)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(EVENT_MONTH, BATCH).parquet(target)
     )
