@@ -106,6 +106,7 @@ def invoice_extract(spark: SparkSession, source: DataFrame, store: str, as_of, c
     run_id = "run-" + uuid.uuid4().hex[:12]   # never all digits, so it reads back as text
     batch = standardize_invoice_dates(selected).select(*source.columns)
     batch.withColumns({IMPORT_MONTH: F.trunc(utc_date("import_time"), "month"), EXTRACT_RUN: F.lit(run_id)}) \
+        .hint("rebalance", IMPORT_MONTH) \
         .write.mode("append").partitionBy(IMPORT_MONTH, EXTRACT_RUN).parquet(os.path.join(store, "raw"))
     try:
         loaded = spark.read.parquet(os.path.join(store, "raw")).where(F.col(EXTRACT_RUN) == run_id) \
