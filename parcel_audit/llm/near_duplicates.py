@@ -6,11 +6,14 @@ shingles so that two documents draw the same one with a probability equal to
 their weighted Jaccard similarity. Draws are joined to bands, and documents that
 share a band are candidates.
 
-Exact copies are one node from the start. In each band's bucket one node is
-compared with all others by exact weighted Jaccard similarity; those that are not
-similar to it elect the next one, until every node has been matched or compared.
-So a bucket of thousands of copies costs as many comparisons, not their square.
-Similar nodes are linked, and each connected group is a class.
+Exact copies are one node from the start. Each node is compared with the most
+central one of each of its buckets, the one with the most company over all bands:
+in a group of edited copies that is the original, which all copies resemble more
+than each other. Nodes that resemble no centre are compared with the likest of
+their neighbours in the sorted buckets, by the draws they share. So a bucket of
+thousands of copies costs a few comparisons for each, not their square. Every
+link is verified by the exact weighted Jaccard similarity, and each connected
+group is a class.
 
 Rarity is counted in a fixed number of hash buckets, a table of bounded size that
 covers every shingle of every document. It weighs between 1, for a shingle that all
@@ -40,6 +43,8 @@ MIN_SIMILARITY = 0.8
 BANDS, DRAWS = 12, 4           # a pair of similarity 0.8 shares a band with probability 0.998
 RARITY_BUCKETS = 1 << 18
 RARE_SHARE = 0.001
+NEIGHBOURS = 24                # rows before it in a sorted bucket that an unlinked text is compared with
+LEAST_SHARED_DRAWS = 0.66
 CHUNK_BYTES = 4_000_000
 BLOCK = 1 << 15                # shingles sampled at a time, so that their numbers stay in the CPU's cache
 
@@ -51,7 +56,6 @@ IS_SPACE = np.isin(np.arange(256), [ord(c) for c in SPACES])
 PLACES = _random.integers(1, 1 << 63, 4096, np.uint64) * np.uint64(2) + np.uint64(1)
 WORD_PLACES = _random.integers(1, 1 << 63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
 DRAW_SEEDS = _random.integers(1, 1 << 63, BANDS * DRAWS, np.uint64) * np.uint64(2) + np.uint64(1)
-BAND_ORDERS = [int(x) for x in _random.integers(0, 1 << 62, BANDS)]
 # Quantiles of the Gamma(2, 1) distribution, to draw from by 16 random bits.
 GAMMA = np.sort(_random.gamma(2.0, 1.0, 1 << 16)).astype(np.float32)
 LOG_GAMMA = np.log(GAMMA)
@@ -158,25 +162,28 @@ def draw(shingles: np.ndarray, weights: np.ndarray, cuts: np.ndarray) -> np.ndar
 
 
 def band_keys(sets: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """``doc_id, words, bands``: one key for each band of draws; texts without words have no bands."""
+    """``doc_id, words, bands, draws``: keys of the bands and the packed draws; texts without words have none."""
     given = sets.sparkSession.sparkContext.broadcast(rarity)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sizes = batch["shingles"].str.len() // 4
             keys: list = [[]] * len(batch)
+            draws = [b""] * len(batch)
             filled = np.flatnonzero(sizes)
             for rows in np.split(filled, np.flatnonzero(np.diff(sizes.iloc[filled].cumsum() // BLOCK)) + 1):
                 if len(rows):
                     shingles, counts = (np.frombuffer(b"".join(batch[c].iloc[rows]), np.uint32) for c in ("shingles", "counts"))
                     cuts = np.concatenate([[0], np.cumsum(sizes.iloc[rows])])
                     drawn = draw(shingles, _weights(shingles, counts, given.value), cuts)
-                    joined = _mixed((drawn.reshape(len(rows), BANDS, DRAWS) * WORD_PLACES[:DRAWS]).sum(axis=2, dtype=np.uint64))
-                    for row, bands in zip(rows, joined.view(np.int64)):
-                        keys[row] = bands
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "words": batch["words"], "bands": keys})
+                    joined = (drawn.reshape(len(rows), BANDS, DRAWS) * WORD_PLACES[:DRAWS]).sum(axis=2, dtype=np.uint64)
+                    joined = _mixed(joined + BYTE_CODES[:BANDS])
+                    for row, bands, names in zip(rows, joined.view(np.int64), drawn.astype(np.uint32)):
+                        keys[row], draws[row] = bands, names.tobytes()
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "words": batch["words"],
+                                "bands": keys, "draws": draws})
 
-    return sets.mapInPandas(run, "doc_id long, words binary, bands array<long>")
+    return sets.mapInPandas(run, "doc_id long, words binary, bands array<long>, draws binary")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, rarity: np.ndarray, least: float) -> DataFrame:
@@ -201,26 +208,47 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, rarity: np.ndarray, least:
     return pairs.join(mine, "doc").join(others, "other").mapInPandas(run, "doc long, other long")
 
 
+def _likest_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For rows sorted by bucket, pairs of each row with the likest of the ``NEIGHBOURS`` rows before it.
+
+    Only pairs of which one isn't linked yet, and that share enough draws to be similar.
+    """
+    before = None
+    for batch in batches:
+        batch = batch if before is None else pd.concat([before, batch], ignore_index=True)
+        new = 0 if before is None else len(before)
+        before = batch.tail(NEIGHBOURS)
+        bucket, doc, linked = (batch[c].to_numpy() for c in ("key", "doc", "linked"))
+        draws = np.frombuffer(b"".join(batch["draws"]), np.uint32).reshape(len(batch), -1)
+        best, likest = np.full(len(batch), LEAST_SHARED_DRAWS * draws.shape[1]), np.full(len(batch), -1)
+        for lag in range(1, min(NEIGHBOURS, len(batch) - 1) + 1):
+            shared = (draws[lag:] == draws[:-lag]).sum(axis=1)
+            wanted = (bucket[lag:] == bucket[:-lag]) & ~(linked[lag:] & linked[:-lag]) & (doc[lag:] != doc[:-lag])
+            better = np.flatnonzero(wanted & (shared > best[lag:])) + lag
+            best[better], likest[better] = shared[better - lag], better - lag
+        found = np.flatnonzero(likest >= 0)
+        found = found[found >= new]
+        yield pd.DataFrame({"doc": doc[found], "other": doc[likest[found]]})
+
+
 def links(nodes: DataFrame, sets: DataFrame, rarity: np.ndarray, least: float) -> DataFrame:
-    """Links ``doc, other`` between similar nodes (``doc, bands``) that share a band."""
-    order = F.element_at(F.array(*[F.lit(x) for x in BAND_ORDERS]), F.col("band") + 1)
-    members = nodes.select("doc", F.posexplode("bands").alias("band", "key")).withColumn("place", F.col("doc").bitwiseXOR(order))
-    found, turn = None, 0
-    while True:
-        # the bucket's member with the lowest place, which turns back into its id, is compared with the others
-        buckets = members.groupBy("band", "key").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-        members = stored(members.join(buckets, ["band", "key"]).withColumn("other", F.col("first").bitwiseXOR(order))
-                         .where("doc <> other").select("band", "key", "doc", "place", "other"), f"bucket-members-{turn}")
-        if members.isEmpty():
-            break
-        if turn == 0:
-            involved = members.select("doc").union(members.select("other")).distinct()
-            sets = stored(sets.join(involved.withColumnRenamed("doc", "doc_id"), "doc_id", "left_semi"), "candidate-sets")
-        similar = stored(similar_pairs(members.select("doc", "other").distinct(), sets, rarity, least), f"links-{turn}")
-        found = similar if found is None else found.unionByName(similar)
-        members = members.join(similar, ["doc", "other"], "left_anti").drop("other")
-        turn += 1
-    return found if found is not None else members.select("doc", "other")
+    """Links ``doc, other`` between similar nodes (``doc, bands, draws``) that share a band."""
+    members = nodes.select("doc", F.explode("bands").alias("key"))
+    buckets = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(buckets, "key"), "bucket-members")
+    company = stored(members.groupBy("doc").agg(F.sum("n").alias("company")), "company")
+    centres = (members.join(company, "doc").groupBy("key")
+               .agg(F.max_by("doc", F.struct("company", -F.col("doc"))).alias("other")))
+    sets = stored(sets.join(company.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi"), "candidate-sets")
+    pairs = members.join(centres, "key").where("doc <> other").select("doc", "other").distinct()
+    central = stored(similar_pairs(pairs, sets, rarity, least), "central-links")
+
+    linked = central.select("doc").union(central.select("other")).distinct().withColumn("linked", F.lit(True))
+    rows = (members.join(nodes.select("doc", "draws"), "doc").join(linked, "doc", "left")
+            .select("key", "doc", "draws", F.coalesce("linked", F.lit(False)).alias("linked")))
+    near = (rows.repartitionByRange("key", "draws", "doc").sortWithinPartitions("key", "draws", "doc")
+            .mapInPandas(_likest_neighbours, "doc long, other long").distinct())
+    return central.unionByName(stored(similar_pairs(near, sets, rarity, least), "neighbour-links"))
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -248,8 +276,8 @@ def near_duplicate_classes(docs: DataFrame, least: float = MIN_SIMILARITY) -> Da
     sets = stored(shingle_sets(docs), "shingle-sets")
     rarity = shingle_rarity(sets)
     keyed = stored(band_keys(sets, rarity), "band-keys")
-    nodes = stored(keyed.groupBy("words", "bands").agg(F.min("doc_id").alias("doc")), "distinct-texts")
-    groups = connected(links(nodes.select("doc", "bands"), sets, rarity, least))
+    nodes = stored(keyed.groupBy("words", "bands", "draws").agg(F.min("doc_id").alias("doc")), "distinct-texts")
+    groups = connected(links(nodes.select("doc", "bands", "draws"), sets, rarity, least))
     classes = nodes.join(groups, "doc", "left").select("words", F.coalesce("least", "doc").alias("class_id"))
     return keyed.select("doc_id", "words").join(classes, "words").select("doc_id", "class_id")
 
