@@ -45,7 +45,7 @@ RARITY_BUCKETS = 1 << 18
 RARE_SHARE = 0.001
 NEIGHBOURS = 24                # rows before it in a sorted bucket that an unlinked text is compared with
 LEAST_SHARED_DRAWS = 0.66
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_500_000
 BLOCK = 1 << 15                # shingles sampled at a time, so that their numbers stay in the CPU's cache
 
 _random = np.random.default_rng(5)

@@ -35,8 +35,9 @@ END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 DIMENSIONS = 4
 BITS = 12                  # of each coordinate
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 CHUNK_CHARACTERS = 2_000_000
+SPACE_SIGN = "\u0120"      # how byte-level vocabularies write a space
 # A space between two other white-space characters belongs to no word.
 LONG_SPACE = re.compile(r"\s \s")
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -57,17 +58,29 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.begins_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.begins_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(SPACE_SIGN)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, each with a leading space, as one text that is cut where a token begins with a space."""
+        plain = [w for w in words if w and not w[0].isspace()]
+        other = [w for w in words if not w or w[0].isspace()]
+        self.known.update(zip(other, self._encode([" " + w for w in other])))
+        blocks = [plain[i:i + 500] for i in range(0, len(plain), 500)]
+        for block, packed in zip(blocks, self._encode([" " + " ".join(b) for b in blocks])):
+            cuts = np.flatnonzero(self.begins_word[np.frombuffer(packed, self.kind)]) * self.kind.itemsize
+            cuts = [*cuts.tolist(), len(packed)]
+            self.known.update(zip(block, (packed[a:b] for a, b in zip(cuts, cuts[1:]))))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         split = [None if LONG_SPACE.search(t) else t.split(" ") for t in texts]
-        new = list(set().union(*(s[1:] for s in split if s)) - self.known.keys())
-        self.known.update(zip(new, self._encode([" " + w for w in new])))
+        self._learn(list(set().union(*(s[1:] for s in split if s)) - self.known.keys()))
         firsts = iter(self._encode([s[0] if s else t for s, t in zip(split, texts)]))
         return [next(firsts) + b"".join(map(self.known.__getitem__, s[1:])) if s else next(firsts) for s in split]
 
