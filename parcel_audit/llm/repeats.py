@@ -4,7 +4,7 @@ A string of ``LENGTH`` bytes is a repeat if it also starts earlier: in a documen
 with a smaller id, or further up in the same one. All bytes that repeats cover are
 removed.
 
-Where two documents share such a string, they also share its least 24-byte gram
+Where two documents share such a string, they also share its least 32-byte gram
 by a fixed hash. So each text is cut into short segments, the runs of strings with
 the same least gram, and only segments with equal grams are compared:
 
@@ -36,10 +36,10 @@ from parcel_audit.llm.common import stored
 from parcel_audit.sources.tables import read_table
 
 LENGTH = 100
-GRAM = 24
+GRAM = 32
 SPAN = LENGTH - GRAM + 1       # grams in a string
-GATHERED_SEGMENTS = 20_000     # of one gram, for one suffix array
-CHUNK_BYTES = 2_000_000
+GATHERED_SEGMENTS = 2_000     # of one gram, for one suffix array
+CHUNK_BYTES = 250_000          # so that the hashes of a chunk stay in the CPU's cache
 
 _random = np.random.default_rng(3)
 BYTE_CODES = _random.integers(1, 1 << 63, 256, np.uint64)
@@ -79,7 +79,7 @@ def segments_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     by_size = {1: BYTE_CODES[data]}
     for size in (1, 2, 4, 8, 16, 32):
         by_size[2 * size] = _joined(by_size[size], by_size[size], size)
-    least = _joined(by_size[16], by_size[8], 16)
+    least = by_size[GRAM].copy()
     least = (least ^ (least >> np.uint64(32))) * FACTOR
     strings = _joined(_joined(by_size[64], by_size[32], 64), by_size[4], 96)
     del by_size
@@ -171,6 +171,12 @@ def maximal_repeats(texts: list[bytes], least: int = LENGTH) -> Iterator[tuple[i
             stack.append((common, begin))
 
 
+def _any_repeat(texts: list[bytes]) -> bool:
+    """Whether a string occurs twice; most segments share no more than their gram and need no suffix array."""
+    strings = [text[at:at + LENGTH] for text in texts for at in range(len(text) - LENGTH + 1)]
+    return len(set(strings)) < len(strings)
+
+
 def repeats_in_segments(segments: DataFrame) -> DataFrame:
     """``doc_id, start, strings`` of the repeats among segments (``gram, doc_id, start, text``) with equal grams."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,7 +184,10 @@ def repeats_in_segments(segments: DataFrame) -> DataFrame:
         out = []
         for _, group in groupby(rows, key=lambda row: row[0]):
             group = list(group)
-            for length, found in maximal_repeats([row[3] for row in group]):
+            texts = [row[3] for row in group]
+            if not _any_repeat(texts):
+                continue
+            for length, found in maximal_repeats(texts):
                 places = sorted((group[i][1], group[i][2] + at) for i, at in found)
                 out += [(doc_id, start, length - LENGTH + 1) for doc_id, start in places[1:]]
             if len(out) > 50_000:
@@ -194,7 +203,7 @@ def repeats_of_phrases(segments: DataFrame) -> DataFrame:
     """The same for grams with too many segments to gather: strings are reduced to their first occurrence."""
     each = segments.select("gram", "doc_id", "start", "text", F.explode(F.expr(f"sequence(0, length(text) - {LENGTH})")).alias("at"))
     strings = each.select("doc_id", (F.col("start") + F.col("at")).alias("start"),
-                          F.sha2(F.expr(f"substring(text, at + 1, {LENGTH})"), 256).alias("string"))
+                          F.md5(F.expr(f"substring(text, at + 1, {LENGTH})")).alias("string"))
     place = F.struct("doc_id", "start")
     first = strings.groupBy("string").agg(F.min(place).alias("first"))
     return strings.join(first, "string").where(place > F.col("first")).select("doc_id", "start", F.lit(1).alias("strings"))
