@@ -24,6 +24,7 @@ must tell documents apart, and rows that repeat an id are taken as one document.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -38,7 +39,7 @@ from parcel_audit.sources.tables import read_table
 LENGTH = 100
 GRAM = 32
 SPAN = LENGTH - GRAM + 1       # grams in a string
-GATHERED_SEGMENTS = 2_000     # of one gram, for one suffix array
+GATHERED_SEGMENTS = 300     # of one gram, for one suffix array
 CHUNK_BYTES = 250_000          # so that the hashes of a chunk stay in the CPU's cache
 
 _random = np.random.default_rng(3)
@@ -144,52 +145,72 @@ def compare_segments(segments: DataFrame) -> DataFrame:
         run, "gram long, doc_id long, start int, strings int, copy boolean, contents long")
 
 
-def maximal_repeats(texts: list[bytes], least: int = LENGTH) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """Maximal repeats of at least ``least`` bytes: their length and all occurrences as (text, start).
+class Interval:
+    """Neighbours in a suffix array that share a prefix, or one suffix; ``first`` is their first place in the corpus."""
 
-    The suffixes are sorted; each entry of the stack is an open interval of
-    suffixes that share a prefix, with the place where it began.
+    __slots__ = ("length", "first", "before", "parts")
+
+    def __init__(self, length: int, first: tuple | None = None, before: object = None):
+        self.length, self.first, self.before, self.parts = length, first, before, []
+
+    def add(self, part: Interval) -> None:
+        self.before = part.before if not self.parts or self.before == part.before else None
+        self.first = part.first if self.first is None else min(self.first, part.first)
+        self.parts.append(part)
+
+    def occurrences(self) -> list[tuple]:
+        """The places of all its suffixes."""
+        return [x for part in self.parts for x in part.occurrences()] if self.parts else [self.first]
+
+
+def maximal_repeats(texts: list[tuple[int, int, bytes]], least: int = LENGTH) -> Iterator[Interval]:
+    """Maximal repeats of at least ``least`` bytes in texts given as (document, start, bytes).
+
+    The suffixes are dealt by their first ``least`` bytes, and where two or more
+    have the same, sorted. The stack holds the open intervals; one whose suffixes
+    are preceded by different bytes can't be extended and is a maximal repeat.
     """
-    suffixes = sorted((text[at:], i, at) for i, text in enumerate(texts) for at in range(len(text) - least + 1))
-    stack: list[tuple[int, int]] = []   # (common length, first suffix)
-    for place in range(1, len(suffixes) + 1):
-        common = 0
-        if place < len(suffixes):
-            a, b = suffixes[place - 1][0], suffixes[place][0]
-            if a[:least] == b[:least]:
-                size = min(len(a), len(b))
-                differing = int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])
-                common = size - (differing.bit_length() + 7) // 8
-        begin = place - 1
-        while stack and stack[-1][0] > common:
-            length, begin = stack.pop()
-            found = [(i, at) for _, i, at in suffixes[begin:place]]
-            before = {texts[i][at - 1] if at else -1 - i for i, at in found}
-            if len(before) > 1:
-                yield length, found
-        if common and (not stack or stack[-1][0] < common):
-            stack.append((common, begin))
-
-
-def _any_repeat(texts: list[bytes]) -> bool:
-    """Whether a string occurs twice; most segments share no more than their gram and need no suffix array."""
-    strings = [text[at:at + LENGTH] for text in texts for at in range(len(text) - LENGTH + 1)]
-    return len(set(strings)) < len(strings)
+    dealt = defaultdict(list)
+    for number, (_, _, text) in enumerate(texts):
+        for at in range(len(text) - least + 1):
+            dealt[text[at:at + least]].append((number, at))
+    for same in dealt.values():
+        if len(same) < 2:
+            continue
+        same = sorted((texts[i][2][at + least:], (texts[i][0], texts[i][1] + at), texts[i][2][at - 1] if at else ~i)
+                      for i, at in same)
+        stack: list[Interval] = []
+        for (a, place, before), (b, _, _) in zip(same, same[1:] + [(None, None, None)]):
+            common = least + _common_start(a, b) if b is not None else 0
+            last = Interval(least + len(a), place, before)
+            while stack and stack[-1].length > common:
+                stack[-1].add(last)
+                last = stack.pop()
+                if last.before is None:
+                    yield last
+            if common and (not stack or stack[-1].length < common):
+                stack.append(Interval(common))
+            if common:
+                stack[-1].add(last)
+
+
+def _common_start(a: bytes, b: bytes) -> int:
+    size = min(len(a), len(b))
+    return size - ((int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])).bit_length() + 7) // 8
 
 
 def repeats_in_segments(segments: DataFrame) -> DataFrame:
-    """``doc_id, start, strings`` of the repeats among segments (``gram, doc_id, start, text``) with equal grams."""
+    """``doc_id, start, strings`` of the repeats among segments (``gram, doc_id, start, text``) with equal grams.
+
+    Of an interval only the first place of each part is reported; the others are
+    reported by the longer repeats within.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
         out = []
         for _, group in groupby(rows, key=lambda row: row[0]):
-            group = list(group)
-            texts = [row[3] for row in group]
-            if not _any_repeat(texts):
-                continue
-            for length, found in maximal_repeats(texts):
-                places = sorted((group[i][1], group[i][2] + at) for i, at in found)
-                out += [(doc_id, start, length - LENGTH + 1) for doc_id, start in places[1:]]
+            for repeat in maximal_repeats([row[1:] for row in group]):
+                out += [(*part.first, repeat.length - LENGTH + 1) for part in repeat.parts if part.first != repeat.first]
             if len(out) > 50_000:
                 yield pd.DataFrame(out, columns=["doc_id", "start", "strings"])
                 out = []
