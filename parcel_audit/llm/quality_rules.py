@@ -163,15 +163,14 @@ def _counts_only(docs: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents of ``docs`` that pass the base test and their stratum's safe cutoffs.
 
-    Counts are taken of the labelled documents to choose the cutoffs, then of
-    every document in the pass that filters; texts are not shuffled.
+    Each text is counted once: the documents are stored with their counts, from
+    which the cutoffs are chosen and the documents filtered without a shuffle.
     """
-    labelled = docs.select("doc_id", "text", "lang").join(labels.select("doc_id"), "doc_id", "left_semi")
-    cutoffs = stored(safe_cutoffs(_counts_only(labelled), labels), "quality-cutoffs")
-    counted = with_text_counts(docs)
-    row = counted.select(F.struct(*[counted[c] for c in docs.columns]).alias("_row"),
-                         counted["lang"].alias("stratum"), "_counts.*")
-    return judge(row, cutoffs).where("kept").select("_row.*")
+    counted = stored(with_text_counts(docs), "counted-documents")
+    counts = counted.select("doc_id", F.col("lang").alias("stratum"), "_counts.*")
+    cutoffs = stored(safe_cutoffs(counts, labels), "quality-cutoffs")
+    rows = counted.select(F.struct(*docs.columns).alias("_row"), F.col("lang").alias("stratum"), "_counts.*")
+    return judge(rows, cutoffs).where("kept").select("_row.*")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
