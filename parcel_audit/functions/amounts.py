@@ -30,6 +30,12 @@ def money(c: Column, places: int = 2, type_: str = MONEY_TYPE) -> Column:
     return F.round(c, places).cast(type_)
 
 
+def mean_money(c: str | Column) -> Column:
+    """Mean of an amount column, rounded once; ``avg`` would round to its own scale first."""
+    c = col_of(c)
+    return money(F.try_divide(F.sum(c), F.count(c).cast("decimal(12,0)")))
+
+
 def exact_decimal(c: str | Column, type_: str = "decimal(38,10)") -> Column:
     """A double as the exact decimal of its shortest text (19.99 stays 19.99)."""
     return col_of(c).try_cast("string").try_cast(type_)

@@ -24,10 +24,11 @@ MONTH_NAME_DATE = "MMM d, yyyy"
 
 # An ISO timestamp: date, 'T' or space, then a clock time with optional
 # fraction and zone.
-ISO_TIMESTAMP_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+ISO_TIMESTAMP_SHAPE = (r"^\d{4}-\d{1,2}-\d{1,2}[T ](?:[01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?"
+                       r"(Z|[+-](?:0\d|1[0-8])(:?[0-5]\d)?)?\z")
 
 # Exactly four digits, '-', two digits, '-', two digits.
-ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
+ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
 
 OUTPUT_FORMAT = "yyyy-MM-dd"
 

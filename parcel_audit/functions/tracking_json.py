@@ -53,8 +53,15 @@ def json_object(text: str | Column) -> Column:
 
 
 def json_keys(text: str | Column) -> Column:
-    """Top-level keys of a JSON object; NULL unless a valid object (a streaming parse, no copies)."""
-    return F.json_object_keys(col_of(text))
+    """Top-level keys of a JSON object; NULL unless the whole text is one valid object.
+
+    The parser stops after the first object. Text after it would break both an
+    array and an object built around it, whatever bracket it closes.
+    """
+    c = col_of(text)
+    in_array = F.json_array_length(F.concat(F.lit("["), c, F.lit("]")))
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), c, F.lit("}"))))
+    return F.when((in_array == 1) & (in_object == 1), F.json_object_keys(c))
 
 
 def json_array(text: str | Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcel_audit.functions.amounts import exact_decimal, money
+from parcel_audit.functions.amounts import exact_decimal, mean_money, money
 from parcel_audit.functions.times import utc_date
 
 PRICE_TYPE = "decimal(20,8)"
@@ -54,7 +54,7 @@ def daily_sales(priced: DataFrame) -> DataFrame:
     agg = priced.groupBy(utc_date("order_date").alias("summary_date")).agg(
         F.count(F.lit(1)).alias("total_orders"),
         money(F.sum("total_amount")).alias("total_revenue"),
-        money(F.avg("total_amount")).alias("avg_order_value"),
+        mean_money("total_amount").alias("avg_order_value"),
         F.sum("quantity").cast("long").alias("total_items"),
         money(F.sum("discount_amount")).alias("total_discounts"),
         F.count(F.when(F.col("is_high_value"), F.lit(1))).alias("high_value_orders"),
@@ -69,7 +69,7 @@ def customer_analytics(priced: DataFrame, as_of) -> DataFrame:
     agg = priced.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
         money(F.sum("total_amount")).alias("total_spent"),
-        money(F.avg("total_amount")).alias("avg_order_value"),
+        mean_money("total_amount").alias("avg_order_value"),
         F.sum("quantity").cast("long").alias("total_items"),
         utc_date(F.min("order_date")).alias("first_order_date"),
         utc_date(F.max("order_date")).alias("last_order_date"),

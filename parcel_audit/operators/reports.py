@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcel_audit.functions.amounts import money, parse_amount
+from parcel_audit.functions.amounts import mean_money, money, parse_amount
 from parcel_audit.functions.text import is_non_blank, is_present
 from parcel_audit.operators.filters import carrier_number, in_days_ago_window
 
@@ -98,7 +98,7 @@ def charge_type_stats(invoices: DataFrame, k: int = 15) -> DataFrame:
         .groupBy("charge_description")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            money(F.avg(_net())).alias("mean_net"),
+            mean_money(_net()).alias("mean_net"),
             money(F.sum(_net())).alias("total_net"),
         )
         .orderBy(F.col("lines").desc(), F.col("charge_description").asc())
@@ -113,7 +113,7 @@ def amount_summary(df: DataFrame, col: str, non_negative: bool = False) -> DataF
         x = F.when(x >= 0, x)
     return df.agg(
         money(F.sum(x)).alias("total"),
-        money(F.avg(x)).alias("mean"),
+        mean_money(x).alias("mean"),
         money(F.min(x)).alias("min_amount"),
         money(F.max(x)).alias("max_amount"),
         F.count(x).alias("n"),

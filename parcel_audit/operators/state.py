@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcel_audit.functions.joins import broadcast_if_small
 from parcel_audit.functions.times import utc_date, utc_text
 
 STATE_COLUMNS = ("tracking_number", "status", "updated_at", "account_number", "error_message")
@@ -38,7 +37,7 @@ def fan_out_failures(outcomes: DataFrame, sessions: DataFrame) -> DataFrame:
     Adds ``final_status`` and ``final_message``: a failed session turns the
     outcome into 'error' with the session's message.
     """
-    failures = broadcast_if_small(failed_sessions(sessions))   # one row per account and day
+    failures = failed_sessions(sessions)   # one row per account and day
     joined = outcomes.withColumn("run_day", utc_date("run_ts")).join(
         failures, ["account_key", "run_day"], "left")
     has_failure = F.coalesce(F.col("session_failed"), F.lit(False))

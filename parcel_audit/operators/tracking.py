@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcel_audit.functions.joins import broadcast_if_small
 from parcel_audit.functions.text import strip_ws
 from parcel_audit.functions.tracking_json import (
     ACTIVITY_STATUS_SCHEMA,
@@ -64,10 +63,18 @@ def with_label_only(responses: DataFrame, body: str = "response_body") -> DataFr
     code = F.coalesce(status.getField("code"), F.lit(""))
     type_ = F.coalesce(status.getField("type"), F.lit(""))
     n = _size(activities)
+    at = "$.trackResponse.shipment"
+
+    def other_shape(array: F.Column, path: str) -> F.Column:
+        """The level is there but isn't an array, which the typed parse reads as NULL."""
+        return array.isNull() & F.get_json_object(F.col(body), path).isNotNull()
+
     reason = (
-        F.when(keys.isNull() | bad_shape, F.lit(REASON_PARSE_ERROR))
+        F.when(keys.isNull() | bad_shape | other_shape(shipments, at), F.lit(REASON_PARSE_ERROR))
         .when(_size(shipments) == 0, F.lit(REASON_NO_SHIPMENT))
+        .when(other_shape(packages, f"{at}[0].package"), F.lit(REASON_PARSE_ERROR))
         .when(_size(packages) == 0, F.lit(REASON_NO_PACKAGE))
+        .when(other_shape(activities, f"{at}[0].package[0].activity"), F.lit(REASON_PARSE_ERROR))
         .when(n == 0, F.lit(REASON_NO_ACTIVITY))
         .when(n != 1, F.format_string("Has %d activity records (expected exactly 1)", n))
         .when(description != F.lit(LABEL_CREATED_DESCRIPTION),
@@ -98,8 +105,8 @@ def _key_present(body: F.Column, path: str, key: str) -> F.Column:
     return F.coalesce(F.array_contains(json_keys(F.get_json_object(body, path)), key), F.lit(False))
 
 
-def first_activity_status(responses: DataFrame) -> DataFrame:
-    """Description, code and type of the first activity, as the label-only CSV reports them.
+def with_first_activity(responses: DataFrame) -> DataFrame:
+    """Add the first activity's description, code and type, as the label-only CSV reports them.
 
     Along ``shipment[0].package[0].activity[0]`` a missing key stands for a list
     with one empty object (giving '' fields), while an empty list, a JSON null,
@@ -149,15 +156,20 @@ def first_activity_status(responses: DataFrame) -> DataFrame:
         responses.withColumn("_keys", json_keys(body))
         .withColumn("_parsed", parse_response(body, ACTIVITY_STATUS_SCHEMA))
         .withColumn("_state", state)
-        .select(
-            "lookup_id",
-            field("description", strip=True).alias("status_description"),
-            field("code").alias("status_code"),
-            field("type").alias("status_type"),
-        )
+        .withColumns({
+            "status_description": field("description", strip=True),
+            "status_code": field("code"),
+            "status_type": field("type"),
+        })
+        .drop("_keys", "_parsed", "_state")
     )
 
 
+def first_activity_status(responses: DataFrame) -> DataFrame:
+    """One row per stored response: the first activity's description, code and type."""
+    return with_first_activity(responses).select("lookup_id", "status_description", "status_code", "status_type")
+
+
 def current_status(responses: DataFrame) -> DataFrame:
     """Current status of the first package, or why there is none: ok, unparseable or http_error."""
     current = first_package(F.col("_parsed")).getField("currentStatus")
@@ -186,11 +198,11 @@ def current_status(responses: DataFrame) -> DataFrame:
     )
 
 
-def lookup_error_type(status_code: str = "response_status_code") -> F.Column:
-    """Failure class of a look-up by HTTP status: rate_limit, http_error, request_exception."""
+def lookup_error_type(status_code: str = "response_status_code", stored: F.Column | None = None) -> F.Column:
+    """Failure class of a look-up by HTTP status; without one, the ``stored`` class or request_exception."""
     c = F.col(status_code)
     return (
-        F.when(c.isNull(), F.lit("request_exception"))
+        F.when(c.isNull(), F.coalesce(F.lit(None) if stored is None else stored, F.lit("request_exception")))
         .when(c == 429, F.lit("rate_limit"))
         .when(c >= 400, F.lit("http_error"))
         .when(c != 200, F.lit("unexpected_error"))
@@ -199,7 +211,8 @@ def lookup_error_type(status_code: str = "response_status_code") -> F.Column:
 
 def classify_lookup_errors(responses: DataFrame) -> DataFrame:
     """Each response with its failure class (NULL for a successful 200)."""
-    return responses.withColumn("lookup_error", lookup_error_type())
+    stored = F.col("error_type") if "error_type" in responses.columns else None
+    return responses.withColumn("lookup_error", lookup_error_type(stored=stored))
 
 
 def latest_attempts(responses: DataFrame, only_keys: DataFrame | None = None) -> DataFrame:
@@ -210,7 +223,7 @@ def latest_attempts(responses: DataFrame, only_keys: DataFrame | None = None) ->
     """
     keyed = responses.withColumn("lookup_key", strip_ws("tracking_number"))
     if only_keys is not None:
-        keyed = keyed.join(broadcast_if_small(only_keys), "lookup_key", "left_semi")
+        keyed = keyed.join(only_keys, "lookup_key", "left_semi")
     order = F.struct("request_timestamp", "lookup_id")
     payload = F.struct(*[F.col(c) for c in keyed.columns if c != "lookup_key"])
     return (

@@ -247,6 +247,15 @@ def record_outcomes(spark: SparkSession, state: DataFrame, actions: DataFrame, s
 
 # The scheduled run -------------------------------------------------------------------
 
+def _written_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of an export, or None if it had none and so wrote nothing; ``path`` may be a URI."""
+    try:
+        rows = read_csv_text(spark, path)
+    except AnalysisException:
+        return None
+    return rows if rows.columns else None
+
+
 class StepFailed(RuntimeError):
     """A step of the scheduled run failed; later steps did not run."""
 
@@ -323,26 +332,25 @@ def scheduled_audit_run(spark: SparkSession, invoices: DataFrame, responses: Dat
         try:
             out = fn()
         except Exception as exc:
-            report(name, f"{type(exc).__name__}: {exc}"[:2000])
+            report(name, f"{type(exc).__name__}: {exc}")
             raise StepFailed(name, exc) from exc
         steps.append(name)
         return out
 
-    extracted = step("extract", lambda: invoice_extract(
+    step("extract", lambda: invoice_extract(
         spark, invoices, os.path.join(root, "store"), as_of, cursor=None, start_days=89,
         use_stored_cursor=False))
-    step("archive_extract", lambda: archive_run(extracted.report, archive, run_ts, "extract"))
     stored = read_store(spark, os.path.join(root, "store"))
     if stored is None:   # nothing was extracted: later steps run on empty input
         stored = spark.createDataFrame([], invoices.schema)
+    step("archive_extract", lambda: archive_run(stored, archive, run_ts, "extract"))
     serving = step("publish", lambda: window_publish(
         spark, stored, os.path.join(root, "serving"), as_of, 89, 79))
-    step("archive_publish", lambda: archive_run(
-        serving.groupBy("txn_date").agg(F.count(F.lit(1)).alias("rows")), archive, run_ts, "publish"))
+    step("archive_publish", lambda: archive_run(serving, archive, run_ts, "publish"))
     path = step("lookup", lambda: write_label_only_run(
         spark, serving.drop("txn_date"), responses, root, as_of, run_ts, 89, 88))
-    label_only = read_csv_text(spark, path) if os.path.exists(path) else None
-    if label_only is not None and label_only.columns:
+    label_only = _written_rows(spark, path)
+    if label_only is not None:
         step("archive_lookup", lambda: archive_run(label_only, archive, run_ts, "lookup"))
     worklist = step("worklist", lambda: dispute_worklist(
         spark, os.path.join(root, "label_only"), logins, state, run_path=path,

@@ -264,3 +264,14 @@ def test_listing_split_void_summary_and_account_batches(spark, folder):
             mapped.setdefault(a[-6:], []).append(t)
     got_plan = {r["account_key"]: (r["shipments"], r["first_numbers"]) for r in queries.account_batches(spark, root).collect()}
     assert got_plan == {k: (len(v), sorted(v)[:3]) for k, v in mapped.items()}
+
+
+def test_label_only_report_has_one_row_per_pair(spark):
+    """One number billed under two accounts gives two rows, not four."""
+    from parcel_audit.plans.audit import label_only_report_from
+
+    outcomes = spark.createDataFrame(
+        [(7, "1Z1", "a", "label_only", "{}"), (7, "1Z1", "b", "label_only", "{}"), (8, "1Z2", "a", "error", None)],
+        "lookup_id long, tracking_number string, account_number string, outcome string, response_body string")
+    rows = label_only_report_from(outcomes).select("tracking_number", "account_number").collect()
+    assert sorted(map(tuple, rows)) == [("1Z1", "a"), ("1Z1", "b")]

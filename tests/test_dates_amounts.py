@@ -103,3 +103,20 @@ def test_amounts(spark):
     assert got[None] is None
     flags = {r["s"]: r["ok"] for r in df.select("s", is_amount("s").alias("ok")).collect()}
     assert flags["$12.50"] is False and flags["12.50"] is True
+
+
+def test_impossible_clock_times_and_trailing_breaks_are_left_alone(spark):
+    from parcel_audit.functions.dates import ISO_SHAPE, standardize_date
+
+    df = spark.createDataFrame([("2025-07-01T99:99",), ("2025-07-01T09:59",), ("2025-07-01\n",)], "d string")
+    rows = df.select(standardize_date("d").alias("s"), df.d.rlike(ISO_SHAPE).alias("iso")).collect()
+    assert [r["s"] for r in rows[:2]] == ["2025-07-01T99:99", "2025-07-01"]
+    assert not rows[2]["iso"]
+
+
+def test_means_are_rounded_once(spark):
+    from parcel_audit.functions.amounts import mean_money, parse_amount
+
+    # 0.00499996 is below half a cent; rounding it to seven places first would lift it
+    df = spark.range(25_000).selectExpr("CASE WHEN id = 0 THEN '0.004' ELSE '0.005' END AS a")
+    assert float(df.select(parse_amount("a").alias("x")).agg(mean_money("x")).first()[0]) == 0.0

@@ -53,6 +53,6 @@ def test_quality_report_reads_the_table_once(spark, sf001):
     assert p.count("FileScan parquet") == 1
 
 
-def test_dimensions_are_broadcast_after_a_size_check(spark, sf001):
+def test_small_dimensions_are_broadcast(spark, sf001):
     p = plan(queries.audit_worklist(spark, sf001))
     assert "BroadcastHashJoin" in p

@@ -153,3 +153,16 @@ def test_explode_batches_defaults(spark):
         (1, "accepted", "A3", "Unknown", None, 3, 2), (1, "rejected", "R1", None, "Unknown error", 3, 2),
         (1, "rejected", "R2", None, "Bad", 3, 2), (4, "rejected", "R3", None, "Unknown error", 0, 1),
     ]
+
+
+def test_a_body_must_be_one_json_object(spark):
+    body = ('{"trackResponse":{"shipment":[{"package":[{"activity":[{"status":{"description":'
+            '"Shipper created a label, UPS has not received the package yet.","code":"MP","type":"M"}}]}]}]}}')
+    # deliberately corrupted bodies, made up for the test
+    bodies = [body, body + "xx", body + "],[{}", body + '},"b":{', body.replace('[{"package"', '"x",[{"package"', 1),
+              '{"trackResponse":{"shipment":"x"}}', '{"trackResponse":{"shipment":[{"package":"x"}]}}',
+              '{"trackResponse":{"shipment":[{"package":[{"activity":{}}]}]}}']
+    df = spark.createDataFrame(list(enumerate(bodies)), "lookup_id long, response_body string")
+    got = {r["lookup_id"]: r["reason"] for r in classify_label_only(df).collect()}
+    assert got.pop(0) == "Matches label-only criteria exactly"
+    assert set(got.values()) == {"Error parsing response"}
