@@ -93,12 +93,12 @@ def _search_shard(k: int):
     def search(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         rows = []
         if len(candidates) and len(queries):
-            largest = [max(abs(int(min(v.min() for v in t["v"]))), abs(int(max(v.max() for v in t["v"]))))
-                       for t in (candidates, queries)]
+            largest = [max(abs(int(min(v.min() for v in t))), abs(int(max(v.max() for v in t))))
+                       for t in (candidates["v"], queries["query"])]
             floats = largest[0] * largest[1] * len(candidates["v"].iloc[0]) < 2 ** 53
             tree = BallTree(candidates["vec_id"].to_numpy(), _matrix(candidates["v"], floats))
-            asked = _matrix(queries["v"], floats)
-            for own_id, least, query in zip(queries["vec_id"], queries["least"], asked):
+            asked = _matrix(queries["query"], floats)
+            for own_id, least, query in zip(queries["query_id"], queries["least"], asked):
                 rows += [(own_id, -i, s) for s, i in tree.search(query, own_id, k, -math.inf if pd.isna(least) else least)]
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"], dtype="int64")
     return search
@@ -124,20 +124,20 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     shard, block = F.pmod(F.xxhash64("vec_id"), F.lit(shards)), F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks))
     dealt = candidates.select("vec_id", "v", F.size("v").alias("length"), shard.alias("shard"),
                               F.explode(_numbers(blocks)).alias("block"))
-    asked = queries.select("vec_id", "v", F.size("v").alias("length"), shard.alias("home"), block.alias("block"))
+    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("v").alias("query"), F.size("v").alias("length"), shard.alias("home"), block.alias("block"))
 
     def search(these: DataFrame) -> DataFrame:
         key = ["length", "shard", "block"]
         return dealt.groupBy(*key).cogroup(these.groupBy(*key)).applyInPandas(_search_shard(k), FOUND)
 
     none_yet = F.lit(None).cast("double").alias("least")
-    first = stored(search(asked.select("vec_id", "v", "length", F.col("home").alias("shard"), "block", none_yet)),
+    first = stored(search(asked.select("query_id", "query", "length", F.col("home").alias("shard"), "block", none_yet)),
                    "nearest-first")
     kth = (first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("least")))
-    elsewhere = (asked.join(kth, asked["vec_id"] == kth["query_id"], "left")
+    elsewhere = (asked.join(kth, "query_id", "left")
                  .withColumn("shard", F.explode(_numbers(shards)))
                  .where(F.col("shard") != F.col("home"))
-                 .select("vec_id", "v", "length", "shard", "block", "least"))
+                 .select("query_id", "query", "length", "shard", "block", "least"))
     found = first if shards == 1 else first.unionByName(search(elsewhere))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -20,6 +20,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -85,6 +86,12 @@ class WordEncoder:
         return [next(firsts) + b"".join(map(self.known.__getitem__, s[1:])) if s else next(firsts) for s in split]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that they share the words it knows."""
+    return WordEncoder(tokenizer_json)
+
+
 def hilbert_key(places: np.ndarray, bits: int) -> np.ndarray:
     """Distance along the Hilbert curve of points with whole coordinates below ``2 ** bits``.
 
@@ -126,7 +133,7 @@ def tokenised(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(shared.value)
+        encoder = word_encoder(shared.value)
         place = _curve_places(encoder.tokenizer.get_vocab_size())
         end = np.array([END_ID], encoder.kind).tobytes()
         for batch in batches:
