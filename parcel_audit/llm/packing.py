@@ -38,6 +38,7 @@ DIMENSIONS = 4
 BITS = 12                  # of each coordinate
 CACHED_WORDS = 800_000
 CHUNK_CHARACTERS = 2_000_000
+MARKS = ".,;:!?*#$%&|"
 SPACE_SIGN = "\u0120"      # how byte-level vocabularies write a space
 # A space between two other white-space characters belongs to no word.
 LONG_SPACE = re.compile(r"\s \s")
@@ -67,15 +68,26 @@ class WordEncoder:
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words, each with a leading space, as one text that is cut where a token begins with a space."""
-        plain = [w for w in words if w and not w[0].isspace()]
-        other = [w for w in words if not w or w[0].isspace()]
+        """Add new words, each with a leading space.
+
+        The tokenizer splits letters from the marks after them, so a word that ends
+        in marks is put together from both. The others are encoded in blocks, which
+        are cut where a token begins with a space.
+        """
+        bare = {w: core for w in words if (core := w.rstrip(MARKS)) != w and core[-1:].isalpha()}
+        new = list(({w for w in words if w not in bare} | set(bare.values())) - self.known.keys())
+        plain = [w for w in new if w and not w[0].isspace()]
+        other = [w for w in new if not w or w[0].isspace()]
         self.known.update(zip(other, self._encode([" " + w for w in other])))
         blocks = [plain[i:i + 500] for i in range(0, len(plain), 500)]
         for block, packed in zip(blocks, self._encode([" " + " ".join(b) for b in blocks])):
             cuts = np.flatnonzero(self.begins_word[np.frombuffer(packed, self.kind)]) * self.kind.itemsize
             cuts = [*cuts.tolist(), len(packed)]
             self.known.update(zip(block, (packed[a:b] for a, b in zip(cuts, cuts[1:]))))
+        marks = {w: w[len(core):] for w, core in bare.items()}
+        kinds = list(set(marks.values()))
+        ids = dict(zip(kinds, self._encode(kinds)))
+        self.known.update({w: self.known[core] + ids[marks[w]] for w, core in bare.items()})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > CACHED_WORDS:
