@@ -7,7 +7,7 @@ cut into sequences from one end to the other. The rest at the end of a range goe
 into sequences whose lengths are powers of two, so nothing is padded.
 
 Texts are tokenised once; their ids are stored with the curve's key, and the sort
-reads those files. Tokens repeat in words, so each task encodes a word once.
+reads those files.
 
 Defined results: null and empty texts are a document of one end token; equal rows
 are packed each for itself; documents at the same place of the curve are ordered
@@ -21,6 +21,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -36,60 +37,52 @@ END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 DIMENSIONS = 4
 BITS = 12                  # of each coordinate
-CACHED_WORDS = 800_000
 CHUNK_CHARACTERS = 2_000_000
-SPACE_SIGN = "\u0120"      # how byte-level vocabularies write a space
-# A space between two other white-space characters belongs to no word.
-LONG_SPACE = re.compile(r"\s \s")
+# How byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LONGEST_SPACE = 500_000
+BLANK = re.compile(rf"\s{{{LONGEST_SPACE}}}")
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-class WordEncoder:
-    """Token ids of texts as bytes, through a bounded cache of the words seen.
+class TextEncoder:
+    """Token ids of texts as bytes, for a byte-level tokenizer whose ids follow the order of its merges.
 
-    The tokenizer's own split never joins a word with the space before the next
-    one, so a text's ids are those of its words, each with its leading space.
+    Such a vocabulary is also one of byte strings with ranks, which ``tiktoken``
+    encodes several times as fast as ``tokenizers`` with the same result.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-        self.begins_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.begins_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(SPACE_SIGN)]] = True
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.kind).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, each with a leading space, as one text that is cut where a token begins with a space."""
-        plain = [w for w in words if w and not w[0].isspace()]
-        other = [w for w in words if not w or w[0].isspace()]
-        self.known.update(zip(other, self._encode([" " + w for w in other])))
-        blocks = [plain[i:i + 500] for i in range(0, len(plain), 500)]
-        for block, packed in zip(blocks, self._encode([" " + " ".join(b) for b in blocks])):
-            cuts = np.flatnonzero(self.begins_word[np.frombuffer(packed, self.kind)]) * self.kind.itemsize
-            cuts = [*cuts.tolist(), len(packed)]
-            self.known.update(zip(block, (packed[a:b] for a, b in zip(cuts, cuts[1:]))))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        split = [None if LONG_SPACE.search(t) else t.split(" ") for t in texts]
-        self._learn(list(set().union(*(s[1:] for s in split if s)) - self.known.keys()))
-        firsts = iter(self._encode([s[0] if s else t for s, t in zip(split, texts)]))
-        return [next(firsts) + b"".join(map(self.known.__getitem__, s[1:])) if s else next(firsts) for s in split]
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        byte_of = {sign: byte for byte, sign in enumerate(byte_signs())}
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items()}
+        self.fast = Encoding("by-rank", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        if len(text) > LONGEST_SPACE and BLANK.search(text):   # too long for the fast one's pattern
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.fast.encode_ordinary(text)
+        return np.array(ids, self.kind).tobytes()
+
+
+def byte_signs() -> list[str]:
+    """The character that byte-level vocabularies write for each byte: its own if visible, else the next from 256 on."""
+    hidden = count(256)
+    return [chr(b if 33 <= b <= 126 or b > 160 and b != 173 else next(hidden)) for b in range(256)]
 
 
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder for all tasks of a worker process, so that they share the words it knows."""
-    return WordEncoder(tokenizer_json)
+def text_encoder(tokenizer_json: str) -> TextEncoder:
+    """One encoder for all tasks of a worker process."""
+    return TextEncoder(tokenizer_json)
 
 
 def hilbert_key(places: np.ndarray, bits: int) -> np.ndarray:
@@ -133,13 +126,13 @@ def tokenised(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(shared.value)
+        encoder = text_encoder(shared.value)
         place = _curve_places(encoder.tokenizer.get_vocab_size())
         end = np.array([END_ID], encoder.kind).tobytes()
         for batch in batches:
             part = batch["text"].str.len().cumsum() // CHUNK_CHARACTERS
             for _, some in batch.groupby(part):
-                ids = [x + end for x in encoder.encode(some["text"].tolist())]
+                ids = [encoder.encode(text) + end for text in some["text"]]
                 points = np.stack([place(np.frombuffer(x, encoder.kind)) for x in ids])
                 yield pd.DataFrame({"doc_id": some["doc_id"], "place": hilbert_key(points, BITS), "tie": some["tie"],
                                     "ids": ids, "width": encoder.kind.itemsize})

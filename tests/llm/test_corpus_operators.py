@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from parcel_audit.llm import (
     class_model,
@@ -135,16 +136,25 @@ def test_hilbert_neighbours_are_next_to_each_other():
 
 def test_packing_is_a_round_trip(docs):
     tokenizer = packing.read_tokenizer()
-    encoder = packing.WordEncoder(tokenizer)
-    odd = ["a  b", "a   b", " a ", "x \n y", "q\t \tz  ", "it's 'd\n\n\n  end"]
-    assert encoder.encode(odd) == encoder._encode(odd)
+    plain = Tokenizer.from_str(tokenizer)
+    plain.encode_special_tokens = True
+
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(plain.encode(text, add_special_tokens=False).ids, "<u4")
+
+    encoder = packing.TextEncoder(tokenizer)
+    rng = random.Random(7)
+    odd = ["a  b", " a ", "it's 'd\n\n\n  end", "<|endoftext|> x", "\0 \x85 \xa0\u200b", "x" * 30_000, " " * 1_200_000 + "x"]
+    odd += ["".join(rng.choices(" \t\n\r\x1c\xa0'stredX19\u0663\xe9\u6f22\U0001f600\u0301.,!-", k=30)) for _ in range(2_000)]
+    for text in odd:
+        assert (np.frombuffer(encoder.encode(text), encoder.kind) == ids_of(text)).all()
     rows = packing.pack(docs, tokenizer, 64).collect()
     sequences = Counter()
     for r in rows:
         sequences[r.sequence_id] += r.length
     assert all(n & (n - 1) == 0 and n <= 64 for n in sequences.values())
     for i, text in texts_of(docs).items():
-        ids = np.append(np.frombuffer(encoder._encode([text])[0], encoder.kind), 0).astype("<u4")
+        ids = np.append(ids_of(text), 0).astype("<u4")
         pieces = sorted((r.start, r.length, r.ids_crc32) for r in rows if r.doc_id == i)
         assert [zlib.crc32(ids[a:a + n].tobytes()) for a, n, _ in pieces] == [c for _, _, c in pieces]
         assert sum(n for _, n, _ in pieces) == len(ids)
