@@ -15,8 +15,9 @@ the same least gram, and only segments with equal grams are compared:
    interval whose suffixes are preceded by different bytes is a maximal repeat,
    and all its occurrences but the first are removed.
 3. A gram with very many different segments is a phrase that a large part of the
-   corpus uses. Its strings are not gathered but reduced to their first occurrence
-   by an aggregation that starts before the shuffle.
+   corpus uses. Its segments are not gathered but cut again by the least 64-byte
+   gram, then the least 96-byte gram. Strings that still share a gram with too many
+   others are reduced to their first occurrence by an aggregation.
 
 Defined results: null texts are empty; texts shorter than ``LENGTH`` are kept; ids
 must tell documents apart, and rows that repeat an id are taken as one document.
@@ -26,6 +27,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -37,8 +39,7 @@ from parcel_audit.llm.common import stored
 from parcel_audit.sources.tables import read_table
 
 LENGTH = 100
-GRAM = 32
-SPAN = LENGTH - GRAM + 1       # grams in a string
+GRAMS = (32, 64, 96)           # bytes; the longer ones for segments whose shorter gram is too frequent
 GATHERED_SEGMENTS = 300     # of one gram, for one suffix array
 CHUNK_BYTES = 250_000          # so that the hashes of a chunk stay in the CPU's cache
 
@@ -55,20 +56,21 @@ def _joined(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     return mixed * np.uint64(0xD6E8FEB86659FD93) + right[size:]
 
 
-def _over_span(values: np.ndarray, reduce: np.ufunc) -> np.ndarray:
-    """``reduce`` over each ``SPAN`` neighbouring values, in steps of 1, 2, 4 ..."""
+def _over_span(values: np.ndarray, span: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` over each ``span`` neighbouring values, in steps of 1, 2, 4 ..."""
     width = 1
-    while width < SPAN:
-        step = min(width, SPAN - width)
-        values = reduce(values[:-step], values[step:])
+    while width < span:
+        step = min(width, span - width)
+        values = pick(values[:-step], values[step:])
         width += step
     return values
 
 
-def segments_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+def segments_of(texts: list[bytes], gram: int = GRAMS[0]) -> tuple[np.ndarray, ...]:
     """The segments of the texts: ``(gram, content, text number, start, strings, looped)``.
 
-    A segment is a run of at most ``SPAN`` strings with the same least gram;
+    A segment is a run of strings with the same least gram of ``gram`` bytes, at
+    most as many as a string has grams;
     ``content`` is a hash of all its bytes, which its first and last string cover.
     A ``looped`` segment may hold a string twice, as its least gram comes again
     before the first is over.
@@ -77,24 +79,24 @@ def segments_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     ends = np.cumsum([len(t) for t in texts])
     if len(data) < LENGTH:
         return tuple(np.zeros(0, np.int64) for _ in range(6))
+    span = LENGTH - gram + 1       # grams in a string
     by_size = {1: BYTE_CODES[data]}
     for size in (1, 2, 4, 8, 16, 32):
         by_size[2 * size] = _joined(by_size[size], by_size[size], size)
-    least = by_size[GRAM].copy()
-    least = (least ^ (least >> np.uint64(32))) * FACTOR
-    strings = _joined(_joined(by_size[64], by_size[32], 64), by_size[4], 96)
+    by_size[96] = _joined(by_size[64], by_size[32], 64)
+    grams = (by_size[gram] ^ (by_size[gram] >> np.uint64(32))) * FACTOR
+    strings = _joined(by_size[96], by_size[4], 96)
     del by_size
-    grams = least
-    least = _over_span(least, np.minimum)
-    chosen = np.flatnonzero(_over_span(np.pad(least, SPAN - 1), np.maximum) == grams)   # the least of some string
-    again = (grams[chosen[1:]] == grams[chosen[:-1]]) & (np.diff(chosen) < SPAN)
+    least = _over_span(grams, span, np.minimum)
+    chosen = np.flatnonzero(_over_span(np.pad(least, span - 1), span, np.maximum) == grams)   # the least of some string
+    again = (grams[chosen[1:]] == grams[chosen[:-1]]) & (np.diff(chosen) < span)
     looped = np.unique(grams[chosen[1:][again]])
     at = np.arange(len(least))
     owner = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))[:len(at)]
     inside = at + LENGTH <= ends[owner]
     new = np.concatenate([[True], (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])])
     run_start = np.maximum.accumulate(np.where(new, at, 0))
-    first = np.flatnonzero(inside & (new | ((at - run_start) % SPAN == 0)))
+    first = np.flatnonzero(inside & (new | ((at - run_start) % span == 0)))
     after = np.minimum(np.append(first[1:], len(at)), ends[owner[first]] - LENGTH + 1)
     content = (strings[first] * FACTOR ^ strings[after - 1]) * FACTOR + (after - first).astype(np.uint64)
     begin = first - (ends - [len(t) for t in texts])[owner[first]]
@@ -102,8 +104,11 @@ def segments_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:
             np.isin(least[first], looped))
 
 
-def text_segments(docs: DataFrame) -> DataFrame:
-    """``gram, content, doc_id, start, strings, looped, copy`` of all texts (``doc_id, text`` as bytes).
+SEGMENT = "gram long, doc_id long, start int, strings int, copy boolean, text binary"
+
+
+def text_segments(texts: DataFrame, gram: int = GRAMS[0], with_text: bool = False) -> DataFrame:
+    """The segments of pieces of documents (``doc_id, start, text`` as bytes), with their own text if asked for.
 
     A segment whose equal with a smaller place is in the same chunk of documents is
     known to be a ``copy``. It gets a key of its own, so copies don't meet in one task.
@@ -111,18 +116,21 @@ def text_segments(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, part in batch.groupby(batch["text"].str.len().cumsum() // CHUNK_BYTES):
-                part = part.sort_values("doc_id")
-                gram, content, owner, start, strings, looped = segments_of(part["text"].tolist())
-                order = np.lexsort((start, owner, content, gram))
-                copy = np.zeros(len(gram), bool)
-                same = (gram[order][1:] == gram[order][:-1]) & (content[order][1:] == content[order][:-1])
+                part = part.sort_values(["doc_id", "start"])
+                pieces = part["text"].tolist()
+                least, content, owner, begin, strings, looped = segments_of(pieces, gram)
+                order = np.lexsort((begin, owner, content, least))
+                copy = np.zeros(len(least), bool)
+                same = (least[order][1:] == least[order][:-1]) & (content[order][1:] == content[order][:-1])
                 copy[order[1:]] = same
-                spread = (content.view(np.uint64) + np.arange(len(gram), dtype=np.uint64) * FACTOR).view(np.int64)
-                yield pd.DataFrame({"gram": np.where(copy, spread, gram), "content": content,
-                                    "doc_id": part["doc_id"].to_numpy(np.int64)[owner], "start": start,
-                                    "strings": strings, "looped": looped, "copy": copy})
+                spread = (content.view(np.uint64) + np.arange(len(least), dtype=np.uint64) * FACTOR).view(np.int64)
+                cut = [None if c else pieces[i][a:a + n + LENGTH - 1]
+                       for i, a, n, c in zip(owner, begin, strings, copy)] if with_text else None
+                yield pd.DataFrame({"gram": np.where(copy, spread, least), "doc_id": part["doc_id"].to_numpy(np.int64)[owner],
+                                    "start": part["start"].to_numpy(np.int64)[owner] + begin, "strings": strings,
+                                    "copy": copy, "text": cut, "content": content, "looped": looped})
 
-    return docs.mapInPandas(run, "gram long, content long, doc_id long, start int, strings int, looped boolean, copy boolean")
+    return texts.select("doc_id", "start", "text").mapInPandas(run, SEGMENT + ", content long, looped boolean")
 
 
 def compare_segments(segments: DataFrame) -> DataFrame:
@@ -139,10 +147,9 @@ def compare_segments(segments: DataFrame) -> DataFrame:
         number = np.cumsum(new_gram) - 1
         contents = np.bincount(number, new).astype(np.int64)[number]
         rows = rows.assign(copy=copy | ~new, contents=contents)
-        yield rows.loc[rows["copy"] | rows["looped"] | (contents > 1), ["gram", "doc_id", "start", "strings", "copy", "contents"]]
+        yield rows.loc[rows["copy"] | rows["looped"] | (contents > 1)].drop(columns=["content", "looped"])
 
-    return segments.repartition("gram").mapInPandas(
-        run, "gram long, doc_id long, start int, strings int, copy boolean, contents long")
+    return segments.repartition("gram").mapInPandas(run, SEGMENT + ", contents long")
 
 
 class Interval:
@@ -222,7 +229,7 @@ def repeats_in_segments(segments: DataFrame) -> DataFrame:
 
 def repeats_of_phrases(segments: DataFrame) -> DataFrame:
     """The same for grams with too many segments to gather: strings are reduced to their first occurrence."""
-    each = segments.select("gram", "doc_id", "start", "text", F.explode(F.expr(f"sequence(0, length(text) - {LENGTH})")).alias("at"))
+    each = segments.select("doc_id", "start", "text", F.explode(F.expr(f"sequence(0, length(text) - {LENGTH})")).alias("at"))
     strings = each.select("doc_id", (F.col("start") + F.col("at")).alias("start"),
                           F.md5(F.expr(f"substring(text, at + 1, {LENGTH})")).alias("string"))
     place = F.struct("doc_id", "start")
@@ -243,13 +250,19 @@ def _without(text: bytes, starts: np.ndarray, strings: np.ndarray) -> tuple[int,
 
 def find_repeats(docs: DataFrame, gathered: int = GATHERED_SEGMENTS) -> DataFrame:
     """``doc_id, start, strings``: runs of repeated strings in the texts (``doc_id, text`` as bytes)."""
-    compared = stored(compare_segments(text_segments(docs)), "compared-segments")
-    cut = compared.where("NOT copy").join(docs, "doc_id").select(
-        "gram", "doc_id", "start", "contents", F.expr(f"substring(text, start + 1, strings + {LENGTH - 1})").alias("text"))
-    cut = stored(cut, "edge-segments")
-    return (compared.where("copy").select("doc_id", "start", "strings")
-            .unionByName(repeats_in_segments(cut.where(F.col("contents") <= gathered)))
-            .unionByName(repeats_of_phrases(cut.where(F.col("contents") > gathered))))
+    pieces, found = docs.withColumn("start", F.lit(0)), []
+    for gram in GRAMS:
+        short = gram > GRAMS[0]   # pieces are segments, whose parts travel with their text
+        compared = stored(compare_segments(text_segments(pieces, gram, short)), "compared-segments")
+        different = compared.where("NOT copy")
+        if not short:
+            own_text = F.expr(f"substring(text, start + 1, strings + {LENGTH - 1})").alias("text")
+            different = stored(different.drop("text").join(docs, "doc_id").select(
+                "gram", "doc_id", "start", "contents", own_text), "edge-segments")
+        found += [compared.where("copy").select("doc_id", "start", "strings"),
+                  repeats_in_segments(different.where(F.col("contents") <= gathered))]
+        pieces = different.where(F.col("contents") > gathered)
+    return reduce(DataFrame.unionByName, found, repeats_of_phrases(pieces))
 
 
 def remove_repeats(docs: DataFrame, gathered: int = GATHERED_SEGMENTS) -> DataFrame:
