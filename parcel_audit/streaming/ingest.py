@@ -2,10 +2,11 @@
 
 The file source's checkpoint records which files were consumed, so a restart
 continues where the last run stopped. Each micro-batch keeps one copy per key
-(the earliest by ``order_col``) and drops keys the target already holds. Copies
-of a key share its event time, so that check reads only the target's
-event-month partitions the batch touches; replaying a batch after a failure
-therefore writes nothing twice.
+(the earliest by ``order_col``) and drops keys the target already holds, so
+replaying a batch after a failure writes nothing twice. Copies of a key can
+differ in event time, so the target is partitioned by a hash of the key, and the
+check reads the key column of the partitions that the batch touches. Rows without
+a key can't be told apart; they go to a table of rejected rows beside the target.
 """
 
 from __future__ import annotations
@@ -13,12 +14,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcel_audit.functions.times import collected_utc, utc_date, utc_instant
 
 EVENT_MONTH = "_event_month"
+KEY_PART = "_key_part"
+KEY_PARTS = 32
+BATCH = "_batch"
 
 
 def _earliest_per_key(batch: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -30,35 +34,36 @@ def _earliest_per_key(batch: DataFrame, key: str, order_col: str) -> DataFrame:
     return batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def _stored_keys(spark: SparkSession, target: str, key: str, event_time: str, lo, hi) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(target)
-    except AnalysisException:
-        return None
-    lo_m = F.trunc(utc_date(utc_instant(collected_utc(lo))), "month")
-    hi_m = F.trunc(utc_date(utc_instant(collected_utc(hi))), "month")
-    return stored.where(F.col(EVENT_MONTH).between(lo_m, hi_m)).select(key).distinct()
+def key_part(key: str) -> Column:
+    """The target partition of a key, whatever else differs between its copies."""
+    return F.pmod(F.xxhash64(key), F.lit(KEY_PARTS)).cast("int")
 
 
 def new_rows(batch: DataFrame, target: str, key: str, event_time: str, order_col: str,
              late_after: dt.timedelta | None = None) -> DataFrame:
     """The rows of one batch to append: one per key, none the target already has."""
     spark = batch.sparkSession
-    batch = batch.where(F.col(key).isNotNull() & F.col(event_time).isNotNull())
-    bounds = batch.agg(F.min(event_time).alias("lo"), F.max(event_time).alias("hi")).first()
-    rows = _earliest_per_key(batch, key, order_col)
-    if bounds["lo"] is None:
-        return rows.limit(0)
-    stored = _stored_keys(spark, target, key, event_time, bounds["lo"], bounds["hi"])
-    if stored is not None:
-        rows = rows.join(stored, key, "left_anti")
-        if late_after is not None:
-            newest = spark.read.parquet(target).agg(F.max(event_time).alias("m")).first()["m"]
-            if newest is not None:
-                rows = rows.where(F.col(event_time) >= utc_instant(collected_utc(newest) - late_after))
+    rows = _earliest_per_key(batch.where(F.col(key).isNotNull()), key, order_col)
+    try:
+        stored = spark.read.parquet(target)
+    except AnalysisException:   # nothing stored yet
+        return rows
+    touched = [r[0] for r in batch.select(key_part(key)).distinct().collect()]   # at most KEY_PARTS numbers
+    rows = rows.join(stored.where(F.col(KEY_PART).isin(touched)).select(key), key, "left_anti")
+    if late_after is not None:
+        newest = stored.agg(F.max(event_time).alias("m")).first()["m"]
+        if newest is not None:
+            in_time = F.col(event_time) >= utc_instant(collected_utc(newest) - late_after)
+            rows = rows.where(in_time | F.col(event_time).isNull())
     return rows
 
 
+def append_rows(rows: DataFrame, target: str, key: str) -> None:
+    """Append to the target's key partitions: few files for each, a large one split by adaptive execution."""
+    (rows.withColumn(KEY_PART, key_part(key)).hint("rebalance", KEY_PART)
+     .write.mode("append").partitionBy(KEY_PART).parquet(target))
+
+
 def ingest_stream(spark: SparkSession, source: str, schema, target: str, checkpoint: str, *,
                   key: str, event_time: str, order_col: str | None = None, file_glob: str | None = None,
                   late_after: dt.timedelta | None = None, max_files_per_trigger: int | None = None):
@@ -78,12 +83,11 @@ def ingest_stream(spark: SparkSession, source: str, schema, target: str, checkpo
     stream = reader.parquet(source)
     order_col = order_col or event_time
 
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        rows = new_rows(batch, target, key, event_time, order_col, late_after)
-        # rebalance by event month: few files per month, a large month split by AQE
-        month = F.trunc(utc_date(event_time), "month")
-        rows.withColumn(EVENT_MONTH, month).hint("rebalance", EVENT_MONTH) \
-            .write.mode("append").partitionBy(EVENT_MONTH).parquet(target)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        append_rows(new_rows(batch, target, key, event_time, order_col, late_after), target, key)
+        rejected = batch.where(F.col(key).isNull())
+        if not rejected.isEmpty():
+            write_batch_once(rejected, batch_id, rejected_path(target), event_time)
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
@@ -95,9 +99,6 @@ def ingest_stream(spark: SparkSession, source: str, schema, target: str, checkpo
     return query
 
 
-BATCH = "_batch"
-
-
 def write_batch_once(batch: DataFrame, batch_id: int, target: str, event_time: str) -> None:
     """Write one micro-batch under its batch id; writing the same batch again replaces it."""
     month = F.trunc(utc_date(event_time), "month")
@@ -146,6 +147,11 @@ def ingest_stream_watermarked(spark: SparkSession, source: str, schema, target:
     return query
 
 
+def rejected_path(target: str) -> str:
+    """Where ``ingest_stream`` puts the rows without a key."""
+    return target.rstrip("/") + "_rejected"
+
+
 def read_ingested(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
     """The ingested rows with the source's columns."""
     return spark.read.parquet(target).select(*columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -45,18 +46,30 @@ def test_sensor_ingest_survives_restart(spark, odd, tmp_dir):
     ingest.ingest_stream(spark, source, readings.schema, target, ckpt, **kw)     # nothing new
     assert ingest.read_ingested(spark, target, readings.columns).count() == n
     assert first <= n
-    keys = readings.where(F.col("reading_time").isNotNull()).select("reading_id").distinct().count()
+    keys = readings.select("reading_id").distinct().count()
     assert n == keys == done.select("reading_id").distinct().count()
     earliest = readings.groupBy("reading_id").agg(F.min("received_at").alias("received_at"))
     assert done.join(earliest, ["reading_id", "received_at"], "left_anti").count() == 0
 
 
+def test_copies_with_other_event_times_are_stored_once(spark, tmp_dir):
+    schema = "id string, at timestamp, arrived int"
+    source, target = os.path.join(tmp_dir, "source"), os.path.join(tmp_dir, "target")
+    runs = [[("a", dt.datetime(2025, 1, 31), 1), (None, dt.datetime(2025, 1, 31), 2)],
+            [("a", dt.datetime(2025, 2, 1), 3), ("b", None, 4)]]
+    for rows in runs:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        ingest.ingest_stream(spark, source, schema, target, os.path.join(tmp_dir, "ckpt"),
+                             key="id", event_time="at", order_col="arrived")
+    assert sorted((r.id, r.arrived) for r in spark.read.parquet(target).collect()) == [("a", 1), ("b", 4)]
+    assert [r.arrived for r in spark.read.parquet(ingest.rejected_path(target)).collect()] == [2]
+
+
 def test_replayed_batch_adds_nothing(spark, odd, tmp_dir):
     lines = read_table(spark, odd, "invoice_lines")
     target = os.path.join(tmp_dir, "target")
     rows = ingest.new_rows(lines, target, "_row_id", "import_time", "import_time")
-    rows.withColumn(ingest.EVENT_MONTH, F.trunc(F.to_date("import_time"), "month")) \
-        .write.partitionBy(ingest.EVENT_MONTH).parquet(target)
+    ingest.append_rows(rows, target, "_row_id")
     again = ingest.new_rows(lines, target, "_row_id", "import_time", "import_time")
     assert again.count() == 0
     assert spark.read.parquet(target).count() == lines.select("_row_id").distinct().count()
