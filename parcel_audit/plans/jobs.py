@@ -32,8 +32,8 @@ from parcel_audit.sources.scans import (
     read_worklist_csv,
     scan_incremental,
     scan_period,
+    scan_slices,
     scan_tables,
-    sliced_rows,
 )
 from parcel_audit.sources.sinks import (
     archive_run,
@@ -127,11 +127,10 @@ def window_publish(spark: SparkSession, lines: DataFrame, target: str, as_of, st
 
 
 def period_backfill(spark: SparkSession, source: DataFrame, target: str, start: str, end: str,
-                    run_ts, load_id: str, slice_seconds: int = 6 * 3600) -> DataFrame:
+                    run_ts, load_id: str, slice_seconds: int = 30 * 24 * 3600) -> DataFrame:
     """Backfill a transaction-date range into ``target`` (replaced), read as import-time slices."""
-    kept = scan_period(source, start, end, run_ts, load_id)
-    sliced = sliced_rows(kept, slice_seconds).drop("_slice")
-    load_replace(sliced.select(*source.columns), target)
+    kept = scan_period(scan_slices(source, slice_seconds), start, end, run_ts, load_id)
+    load_replace(kept.select(*source.columns), target)
     return spark.read.parquet(target).select(*source.columns)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -93,16 +94,18 @@ def scan_time_sliced(spark: SparkSession, *, jdbc_url: str, table: str, where: s
     return spark.read.jdbc(jdbc_url, table, predicates=preds, properties=properties or {})
 
 
-def sliced_rows(df: DataFrame, seconds: int = 3600, column: str = "import_time") -> DataFrame:
-    """A file-backed table with each row tagged by its import-time slice.
+def scan_slices(df: DataFrame, seconds: int, column: str = "import_time") -> DataFrame:
+    """A file-backed table read as import-time slices, each a range filter that reaches the file scan.
 
-    Slice ``k`` holds the half-open interval ``[k * seconds, (k + 1) * seconds)``
-    counted from the Unix epoch, so every instant falls in exactly one slice
-    and no bounds query is needed. Files are split by the reader already; the
-    tag names the slice a row was read in, and rows without a time have none.
+    The slices are half-open, from the first time to the last, and rows without
+    a time are a slice of their own, so every row is read exactly once.
     """
-    width = seconds * 1_000_000
-    return df.withColumn("_slice", F.floor(F.unix_micros(F.col(column)) / F.lit(width)).cast("long"))
+    lo, hi = import_time_bounds(df, column)
+    time, parts = F.col(column), [df.where(F.col(column).isNull())]
+    for start, end, last in time_slices(lo, hi, seconds):
+        before_end = time <= utc_instant(end) if last else time < utc_instant(end)
+        parts.append(df.where((time >= utc_instant(start)) & before_end))
+    return reduce(DataFrame.unionAll, parts)
 
 
 def incremental_floor(as_of, start_days: int) -> dt.datetime:

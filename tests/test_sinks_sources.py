@@ -91,13 +91,8 @@ def test_archive_replaces_only_its_slice(spark, tmp_dir):
 def test_time_slices_cover_each_row_once(spark, sf001):
     lines = read_table(spark, sf001, "invoice_lines")
     week = 7 * 24 * 3600
-    tagged = scans.sliced_rows(lines, week)
-    assert tagged.count() == lines.count()
-    assert tagged.where(F.col("_slice").isNull() & F.col("import_time").isNotNull()).count() == 0
-    micros = F.unix_micros("import_time")
-    bad = tagged.where((micros < F.col("_slice") * week * 1_000_000)
-                       | (micros >= (F.col("_slice") + 1) * week * 1_000_000))
-    assert bad.count() == 0
+    sliced = scans.scan_slices(lines, 10 * week)
+    assert sliced.exceptAll(lines).isEmpty() and lines.exceptAll(sliced).isEmpty()
     # the JDBC form: half-open predicates between the bounds, the last one closed
     lo, hi = scans.import_time_bounds(lines)
     slices = scans.time_slices(lo, hi, week)
@@ -108,6 +103,15 @@ def test_time_slices_cover_each_row_once(spark, sf001):
     assert covered == lines.where(F.col("import_time").isNotNull()).count()
 
 
+def test_slices_keep_rows_without_a_time(spark, tmp_dir):
+    times = [None, None, *(dt.datetime(2025, 1, d, tzinfo=dt.timezone.utc) for d in (1, 2, 2, 9, 11))]
+    spark.createDataFrame(list(enumerate(times)), "id int, import_time timestamp").write.parquet(f"{tmp_dir}/t")
+    sliced = scans.scan_slices(spark.read.parquet(f"{tmp_dir}/t"), 24 * 3600)
+    assert sorted(r.id for r in sliced.collect()) == list(range(7))
+    plan = sliced._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("LessThan") >= 10 and "PushedFilters: [IsNotNull(import_time), GreaterThanOrEqual" in plan
+
+
 def test_incremental_extract_adds_nothing_twice(spark, sf001, tmp_dir):
     lines = read_table(spark, sf001, "invoice_lines")
     store = os.path.join(tmp_dir, "store")
