@@ -7,8 +7,9 @@ task beyond the aggregate itself. Ties are always broken on the grouping key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from parcel_audit.functions.amounts import mean_money, money, parse_amount
 from parcel_audit.functions.text import is_non_blank, is_present
@@ -219,8 +220,33 @@ def page_rows(df: DataFrame, size: int = 100_000, offset: int = 0, cols: list[st
 
     The order runs over ``order`` (default import time, row id) and then every
     other column, ascending with NULL last, so pages never overlap or skip rows.
+    Where the first column is a timestamp, only the hours that the page touches
+    are read and sorted, however deep the page lies.
     """
     order = order or ["import_time", "_row_id"]
     rest = [c for c in df.columns if c not in order]
+    if isinstance(df.schema[order[0]].dataType, TimestampType):
+        df, offset = _touched_hours(df, order[0], offset, size)
     page = df.orderBy(*[F.col(c).asc_nulls_last() for c in order + rest]).offset(offset).limit(size)
     return page.select(*cols) if cols else page
+
+
+def _touched_hours(df: DataFrame, time: str, offset: int, size: int) -> tuple[DataFrame, int]:
+    """The rows of the hours that hold places ``offset + 1`` to ``offset + size``, and the offset within them.
+
+    The running total runs over one row for each hour.
+    """
+    hour_us = 3_600_000_000
+    hours = df.groupBy(F.floor(F.unix_micros(time) / hour_us).alias("hour")).agg(F.count("*").alias("n"))
+    earlier = Window.orderBy(F.col("hour").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    found = (hours.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+             .where((F.col("before") < offset + size) & (F.col("before") + F.col("n") > offset))
+             .agg(F.min("hour").alias("first"), F.max("hour").alias("last"), F.min("before").alias("before"),
+                  F.count_if(F.col("hour").isNull()).alias("untimed")).first())
+    touched = F.lit(False)
+    if found["first"] is not None:
+        start, end = (F.timestamp_micros(F.lit(h * hour_us)) for h in (found["first"], found["last"] + 1))
+        touched = (F.col(time) >= start) & (F.col(time) < end)
+    if found["untimed"]:
+        touched = touched | F.col(time).isNull()
+    return df.where(touched), 0 if found["before"] is None else offset - found["before"]

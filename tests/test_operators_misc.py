@@ -7,6 +7,7 @@ import os
 import time
 
 from parcel_audit.operators.filters import filter_carrier, filter_non_blank, stamp_lineage
+from parcel_audit.operators.reports import page_rows
 from parcel_audit.operators.tracking import classify_lookup_errors
 from parcel_audit.sources import scans, sinks
 
@@ -69,3 +70,13 @@ def test_archive_reader_types_partitions(spark, tmp_dir):
 def test_scan_table_reads_parquet(spark, sf0001):
     df = scans.scan_table(spark, os.path.join(sf0001, "void_state.parquet"))
     assert df.count() > 0 and "tracking_number" in df.columns
+
+
+def test_pages_hold_every_row_once_in_order(spark):
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(None if i % 10 == 0 else start + dt.timedelta(minutes=7 * (i % 60)), f"r{i % 40:02d}", i) for i in range(120)]
+    df = spark.createDataFrame(rows, "import_time timestamp, _row_id string, n int")
+    whole = sorted(rows, key=lambda r: (r[0] is None, r[0] or start, r[1], r[2]))
+    paged = [r.n for offset in range(0, 140, 35) for r in page_rows(df, 35, offset).collect()]
+    assert paged == [r[2] for r in whole]
+    assert page_rows(df, 5, 1000).isEmpty() and page_rows(df.limit(0), 5).isEmpty()
