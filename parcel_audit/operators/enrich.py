@@ -28,7 +28,8 @@ ENRICHED_SCHEMA = (
 )
 
 
-def _call(fetch: Callable, key: str, retries: int, backoff_s: float):
+def _call(fetch: Callable, key: str, retries: int, pause_s: float, backoff_s: float):
+    """Status, body, error and attempts of one key; a retry waits like any other call, or longer."""
     last_error = None
     for attempt in range(1, retries + 2):
         try:
@@ -36,8 +37,8 @@ def _call(fetch: Callable, key: str, retries: int, backoff_s: float):
             return status, body, None, attempt
         except Exception as exc:  # every failure becomes a row
             last_error = f"{type(exc).__name__}: {exc}"
-            if attempt <= retries and backoff_s:
-                time.sleep(backoff_s * attempt)
+            if attempt <= retries:
+                time.sleep(max(pause_s, backoff_s * attempt))
     return None, None, last_error, retries + 1
 
 
@@ -52,7 +53,7 @@ def enrich_by_key(keys: DataFrame, key_col: str, fetch: Callable[[str], tuple[in
             out = []
             for key in batch["key"]:
                 start = time.monotonic()
-                status, body, error, attempts = _call(fetch, key, retries, backoff_s)
+                status, body, error, attempts = _call(fetch, key, retries, pause_s, backoff_s)
                 out.append((key, status, body, error, attempts, time.monotonic() - start))
                 if pause_s:
                     time.sleep(pause_s)
