@@ -215,22 +215,20 @@ def classify_lookup_errors(responses: DataFrame) -> DataFrame:
     return responses.withColumn("lookup_error", lookup_error_type(stored=stored))
 
 
-def latest_attempts(responses: DataFrame, only_keys: DataFrame | None = None) -> DataFrame:
+def latest_attempts(responses: DataFrame) -> DataFrame:
     """The last stored attempt per stripped tracking number (request time, then lookup id).
 
-    ``only_keys`` (a ``lookup_key`` column) restricts the responses to those
-    numbers before the aggregate, so only their bodies are shuffled.
+    The body is an aggregate of its own, which the optimiser drops, with the
+    shuffle of all bodies, where a caller doesn't read it.
     """
     keyed = responses.withColumn("lookup_key", strip_ws("tracking_number"))
-    if only_keys is not None:
-        keyed = keyed.join(only_keys, "lookup_key", "left_semi")
     order = F.struct("request_timestamp", "lookup_id")
-    payload = F.struct(*[F.col(c) for c in keyed.columns if c != "lookup_key"])
+    others = F.struct(*[c for c in keyed.columns if c not in ("lookup_key", "response_body")])
     return (
         keyed.where(F.col("lookup_key").isNotNull())
         .groupBy("lookup_key")
-        .agg(F.max_by(payload, order).alias("r"))
-        .select("lookup_key", "r.*")
+        .agg(F.max_by(others, order).alias("r"), F.max_by("response_body", order).alias("response_body"))
+        .select("lookup_key", "r.*", "response_body")
     )
 
 
@@ -239,36 +237,39 @@ def route_outcomes(candidates: DataFrame, responses: DataFrame) -> DataFrame:
 
     The candidate's stripped tracking number finds its last stored attempt. A
     200 reply with a body is classified by the label-only rule; any other reply,
-    or none at all, is an error with its class.
+    or none at all, is an error with its class. Bodies are read where they are
+    stored, before the last attempt is chosen.
     """
-    keys = candidates.select(strip_ws("tracking_number").alias("lookup_key")) \
-        .where(F.col("lookup_key").isNotNull()).distinct()
-    attempts = latest_attempts(responses, keys).select(
-        "lookup_key", "lookup_id", "request_timestamp", "response_status_code",
-        "response_body", "error_type", "error_message", "processing_time_seconds",
+    own_key = strip_ws("tracking_number")
+    keys = candidates.select(own_key.alias("wanted_key")).where(F.col("wanted_key").isNotNull()).distinct()
+    answered = F.coalesce((F.col("response_status_code") == 200) & F.col("response_body").isNotNull(), F.lit(False))
+    replies = (
+        responses.join(keys, own_key == F.col("wanted_key"), "left_semi")
+        .withColumn("answered", answered)
+        .withColumn("response_body", F.when(F.col("answered"), F.col("response_body")))
     )
-    joined = candidates.withColumn("lookup_key", strip_ws("tracking_number")).join(
-        attempts, "lookup_key", "left")
-    answered = (F.col("response_status_code") == 200) & F.col("response_body").isNotNull()
-    classified = with_label_only(joined.withColumn(
-        "response_body", F.when(answered, F.col("response_body"))))
+    attempts = latest_attempts(with_label_only(replies)).select(
+        "lookup_key", "lookup_id", "response_status_code", "answered", "is_label_only", "reason",
+        "processing_time_seconds", "response_body",
+    )
+    joined = candidates.withColumn("lookup_key", own_key).join(attempts, "lookup_key", "left")
     error_class = (
         F.when(F.col("lookup_id").isNull(), F.lit("not_looked_up"))
         .otherwise(F.coalesce(lookup_error_type(), F.lit("unexpected_error")))
     )
     outcome = (
-        F.when(~F.coalesce(answered, F.lit(False)), F.lit(OUTCOME_ERROR))
+        F.when(~F.coalesce("answered", F.lit(False)), F.lit(OUTCOME_ERROR))
         .when(F.col("is_label_only"), F.lit(OUTCOME_LABEL_ONLY))
         .otherwise(F.lit(OUTCOME_EXCLUDED))
     )
-    return classified.select(
+    return joined.select(
         "tracking_number", "account_number", "lookup_id",
         "response_status_code",
         outcome.alias("outcome"),
         F.when(outcome == OUTCOME_ERROR, error_class).otherwise(F.col("reason")).alias("reason"),
         F.when(outcome == OUTCOME_ERROR, error_class).alias("error_type"),
         "processing_time_seconds",
-        F.when(answered, F.col("response_body")).alias("response_body"),
+        "response_body",
     )
 
 
