@@ -166,7 +166,9 @@ def test_void_candidates_from_saved_files_match_the_table(spark, sf001, tmp_dir)
     for source in (folder, files):
         saved = scans.read_saved_responses(spark, source)
         assert saved.select("source_file").distinct().count() == 3
-        got = sorted(map(tuple, void_candidates(saved.drop("source_file"), as_of).collect()))
+        found = void_candidates(saved, as_of)
+        assert found.where("source_file IS NULL").isEmpty()
+        got = sorted(map(tuple, found.drop("source_file").collect()))
         assert got == expected
     one = scans.read_saved_responses(spark, files[0])
     assert one.count() == spark.read.json(files[0]).count()
