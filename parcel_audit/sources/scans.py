@@ -11,7 +11,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcel_audit.functions.text import strip_ws
 from parcel_audit.functions.times import collected_utc, utc_instant
 from parcel_audit.operators.filters import filter_source_range
 from parcel_audit.sources.tables import AUDIT_TABLES, read_table
