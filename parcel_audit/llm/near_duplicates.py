@@ -9,11 +9,11 @@ share a band are candidates.
 Exact copies are one node from the start. Each node is compared with the most
 central one of each of its buckets, the one with the most company over all bands:
 in a group of edited copies that is the original, which all copies resemble more
-than each other. Nodes that resemble no centre are compared with the likest of
-their neighbours in the sorted buckets, by the draws they share. So a bucket of
-thousands of copies costs a few comparisons for each, not their square. Every
-link is verified by the exact weighted Jaccard similarity, and each connected
-group is a class.
+than each other. So a bucket of thousands of copies costs a few comparisons for
+each, not their square. Then members of one bucket that these links leave in
+different groups are compared, all but the pairs whose rarest shingles prove that
+they aren't similar. Every link is verified by the exact weighted Jaccard
+similarity, and each connected group is a class.
 
 Rarity is counted in a fixed number of hash buckets, a table of bounded size that
 covers every shingle of every document. It weighs between 1, for a shingle that all
@@ -43,8 +43,7 @@ MIN_SIMILARITY = 0.8
 BANDS, DRAWS = 12, 4           # a pair of similarity 0.8 shares a band with probability 0.998
 RARITY_BUCKETS = 1 << 18
 RARE_SHARE = 0.001
-NEIGHBOURS = 24                # rows before it in a sorted bucket that an unlinked text is compared with
-LEAST_SHARED_DRAWS = 0.66
+ROUNDING = 1e-5                # more than the error of a sum of weights, so that bounds on it leave out no pair
 CHUNK_BYTES = 2_500_000
 BLOCK = 1 << 15                # shingles sampled at a time, so that their numbers stay in the CPU's cache
 
@@ -208,31 +207,65 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, rarity: np.ndarray, least:
     return pairs.join(mine, "doc").join(others, "other").mapInPandas(run, "doc long, other long")
 
 
-def _likest_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For rows sorted by bucket, pairs of each row with the likest of the ``NEIGHBOURS`` rows before it.
+def rare_shingles(sets: DataFrame, rarity: np.ndarray, least: float) -> DataFrame:
+    """``doc, weight, shingle, rest``: the rarest shingles of each set, which make up more than ``1 - least`` of its weight.
 
-    Only pairs of which one isn't linked yet, and that share enough draws to be similar.
+    ``rest`` is the weight of the shingle and all more common ones. Two sets of at least that similarity have one of these in common: were the first
+    shingle they share, in order of rarity, not among them in one set, all that they
+    share would weigh less than ``least`` of that set.
     """
-    before = None
-    for batch in batches:
-        batch = batch if before is None else pd.concat([before, batch], ignore_index=True)
-        new = 0 if before is None else len(before)
-        before = batch.tail(NEIGHBOURS)
-        bucket, doc, linked = (batch[c].to_numpy() for c in ("key", "doc", "linked"))
-        draws = np.frombuffer(b"".join(batch["draws"]), np.uint32).reshape(len(batch), -1)
-        best, likest = np.full(len(batch), LEAST_SHARED_DRAWS * draws.shape[1]), np.full(len(batch), -1)
-        for lag in range(1, min(NEIGHBOURS, len(batch) - 1) + 1):
-            shared = (draws[lag:] == draws[:-lag]).sum(axis=1)
-            wanted = (bucket[lag:] == bucket[:-lag]) & ~(linked[lag:] & linked[:-lag]) & (doc[lag:] != doc[:-lag])
-            better = np.flatnonzero(wanted & (shared > best[lag:])) + lag
-            best[better], likest[better] = shared[better - lag], better - lag
-        found = np.flatnonzero(likest >= 0)
-        found = found[found >= new]
-        yield pd.DataFrame({"doc": doc[found], "other": doc[likest[found]]})
+    given = sets.sparkSession.sparkContext.broadcast(rarity)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            totals, rare, rests = [], [], [np.zeros(0)]
+            for packed, counts in zip(batch["shingles"], batch["counts"]):
+                shingles = np.frombuffer(packed, np.uint32)
+                order = np.lexsort((shingles, -given.value[shingles % RARITY_BUCKETS]))
+                sums = _weights(shingles, np.frombuffer(counts, np.uint32), given.value)[order].cumsum(dtype=np.float64)
+                n = np.searchsorted(sums, (1 - least + ROUNDING) * sums[-1], "right") + 1
+                totals.append(sums[-1])
+                rare.append(shingles[order[:n]])
+                rests.append(sums[-1] - np.concatenate([[0], sums[:-1]])[:n])
+            sizes = [len(x) for x in rare]
+            yield pd.DataFrame({"doc": np.repeat(batch["doc_id"].to_numpy(), sizes), "weight": np.repeat(totals, sizes),
+                                "shingle": np.concatenate([np.zeros(0, np.uint32), *rare]).view(np.int32), "rest": np.concatenate(rests)})
+
+    return sets.select("doc_id", "shingles", "counts").mapInPandas(run, "doc long, weight double, shingle int, rest double")
+
+
+def links_between_classes(members: DataFrame, central: DataFrame, nodes: DataFrame, sets: DataFrame,
+                          rarity: np.ndarray, least: float) -> DataFrame:
+    """All links ``doc, other`` between similar nodes that share a band and that ``central`` doesn't connect.
+
+    What two sets share weighs at most the ``rest`` of the first shingle they share, and
+    for similar ones at least ``least / (1 + least)`` of both weights. Pairs without a
+    shingle that allows this can't be similar; all others are compared.
+    """
+    classes = stored(members.join(connected(central), "doc", "left")
+                     .select("key", "doc", F.coalesce("least", "doc").alias("class")), "classes")
+    mixed = classes.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b")
+    open_docs = classes.join(mixed, "key", "left_semi").select("doc", "class").distinct()
+    open_docs = stored(open_docs.join(nodes.select("doc", "bands"), "doc"), "open-texts")
+    rare = rare_shingles(sets.join(open_docs.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi"), rarity, least)
+    rare = stored(rare.join(open_docs.select("doc", "class"), "doc"), "rare-shingles")
+    common = rare.groupBy("shingle").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b")
+    rare = stored(rare.join(common, "shingle", "left_semi"), "common-rare-shingles")
+
+    others = rare.select("shingle", F.col("doc").alias("other"), F.col("class").alias("other_class"),
+                         F.col("weight").alias("other_weight"), F.col("rest").alias("other_rest"))
+    enough = F.least("rest", "other_rest") >= (least / (1 + least) - ROUNDING) * (F.col("weight") + F.col("other_weight"))
+    pairs = (rare.join(others, "shingle")
+             .where((F.col("doc") < F.col("other")) & (F.col("class") != F.col("other_class")) & enough)
+             .select("doc", "other").distinct())
+    bands = open_docs.select("doc", "bands")
+    pairs = (pairs.join(bands, "doc").join(bands.select(F.col("doc").alias("other"), F.col("bands").alias("other_bands")), "other")
+             .where(F.arrays_overlap("bands", "other_bands")).select("doc", "other"))
+    return similar_pairs(stored(pairs, "open-pairs"), sets, rarity, least)
 
 
 def links(nodes: DataFrame, sets: DataFrame, rarity: np.ndarray, least: float) -> DataFrame:
-    """Links ``doc, other`` between similar nodes (``doc, bands, draws``) that share a band."""
+    """Links ``doc, other`` that connect all similar nodes (``doc, bands``) that share a band."""
     members = nodes.select("doc", F.explode("bands").alias("key"))
     buckets = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(buckets, "key"), "bucket-members")
@@ -242,13 +275,8 @@ def links(nodes: DataFrame, sets: DataFrame, rarity: np.ndarray, least: float) -
     sets = stored(sets.join(company.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi"), "candidate-sets")
     pairs = members.join(centres, "key").where("doc <> other").select("doc", "other").distinct()
     central = stored(similar_pairs(pairs, sets, rarity, least), "central-links")
-
-    linked = central.select("doc").union(central.select("other")).distinct().withColumn("linked", F.lit(True))
-    rows = (members.join(nodes.select("doc", "draws"), "doc").join(linked, "doc", "left")
-            .select("key", "doc", "draws", F.coalesce("linked", F.lit(False)).alias("linked")))
-    near = (rows.repartitionByRange("key", "draws", "doc").sortWithinPartitions("key", "draws", "doc")
-            .mapInPandas(_likest_neighbours, "doc long, other long").distinct())
-    return central.unionByName(stored(similar_pairs(near, sets, rarity, least), "neighbour-links"))
+    between = links_between_classes(members, central, nodes, sets, rarity, least)
+    return central.unionByName(stored(between, "links-between-classes"))
 
 
 def connected(edges: DataFrame) -> DataFrame:

@@ -127,6 +127,19 @@ def test_near_duplicates(docs):
     assert near_duplicates.one_of_each_class(docs).count() == len(classes) - 5
 
 
+def test_chains_of_revisions_are_one_class(spark):
+    """Each revision resembles the ones next to it; the first and the last have nothing in common."""
+    rng = random.Random(3)
+    rows = []
+    for chain in range(4):
+        text = prose(rng, 300).split()
+        for step in range(60):
+            text[step * 5:step * 5 + 5] = prose(rng, 5).split()
+            rows.append((chain * 100 + step, " ".join(text)))
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_id) for r in classes} == {(i, i // 100 * 100) for i, _ in rows}
+
+
 def test_hilbert_neighbours_are_next_to_each_other():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = packing.hilbert_key(cells, 3)
