@@ -1,15 +1,15 @@
 """Quality rules whose cutoffs limit, with proof, how many good documents they reject.
 
-Each rule compares one rate of a document's text with a cutoff. Labelled
+Each rule compares one rate of a document's text with a cutoff. The cutoffs of all
+rules form one fixed sequence of joint cutoffs, from lenient to strict. Labelled
 documents that no rule was fitted on serve as holdout: for every stratum
-(language), rule and cutoff the rejected good documents are counted, and a
-cutoff counts as safe only if an exact binomial test shows that it rejects less
-than ``MAX_FALSE_REJECTION / rules`` of the good documents. Cutoffs are tested
-from lenient to strict and the first failure ends the sequence, which needs no
-correction within a rule; the error level is divided by the number of rules and
-strata. So with probability ``1 - ERROR_LEVEL`` all strata keep the limit. Of
-the safe cutoffs a rule takes the one that rejects the most labelled bad
-documents less the good ones, or none when that gains nothing.
+(language) and joint cutoff the good documents that any rule rejects are counted,
+and a joint cutoff counts as safe only if an exact binomial test shows that it
+rejects less than ``MAX_FALSE_REJECTION`` of the good documents. The first failure
+ends the sequence, which needs no correction within a stratum; the error level is
+divided by the number of strata. So with probability ``1 - ERROR_LEVEL`` all strata
+keep the limit. Of the safe joint cutoffs a stratum takes the one that rejects the
+most labelled bad documents less the good ones, or none when that gains nothing.
 
 Defined results: null or empty texts have no words and fail the base test; a
 null language is a stratum of its own; strata with too few labels get no
@@ -41,6 +41,9 @@ RULES = {   # rule: (rate, cutoffs from lenient to strict)
     "repeated lines": ("n_dup_lines / n_lines", RATE_CUTOFFS),
     "word length": ("word_chars / n_words", (30.0, 20.0, 15.0, 12.0, 10.0, 9.0, 8.0, 7.0)),
 }
+# The fixed sequence of joint cutoffs: each step makes one rule stricter, the rules in turn.
+STEPS = [(rule, cutoffs[level]) for level in range(len(RATE_CUTOFFS))
+         for rule, (_, cutoffs) in RULES.items() if level < len(cutoffs)]
 
 
 def _without(text: str, characters: str) -> Column:
@@ -116,33 +119,45 @@ def safe_cutoffs(counts: DataFrame, labels: DataFrame, max_false_rejection: floa
     are judged.
     """
     judged = counts.where(~base_failed()).join(labels.where("quality IN (0, 1)").select("doc_id", "quality"), "doc_id")
-    tests = F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"),
-                 F.coalesce(F.expr(f"try_divide({rate.replace(' / ', ', ')})") > cutoff, F.lit(False)).alias("rejects"))
-        for rule, (rate, cutoffs) in RULES.items() for cutoff in cutoffs])
-    tried = (judged.select("stratum", "quality", F.explode(tests).alias("t"))
-             .groupBy("stratum", "t.rule", "t.cutoff")
+    rejecting = F.array(*[F.when(_rate(rule) > cutoff, step) for step, (rule, cutoff) in enumerate(STEPS, 1)])
+    tried = (judged.select("stratum", "quality", F.array_min(rejecting).alias("first"),
+                           F.explode(F.sequence(F.lit(1), F.lit(len(STEPS)))).alias("step"))
+             .withColumn("rejects", F.coalesce(F.col("first") <= F.col("step"), F.lit(False)))
+             .groupBy("stratum", "step")
              .agg(F.count_if(F.col("quality") == 1).alias("good"),
-                  F.count_if((F.col("quality") == 1) & F.col("t.rejects")).alias("good_rejected"),
-                  F.count_if((F.col("quality") == 0) & F.col("t.rejects")).alias("bad_rejected")))
+                  F.count_if((F.col("quality") == 1) & F.col("rejects")).alias("good_rejected"),
+                  F.count_if((F.col("quality") == 0) & F.col("rejects")).alias("bad_rejected")))
     everything = Window.partitionBy()
     strata = F.size(F.collect_set(F.coalesce(F.concat(F.lit("="), "stratum"), F.lit(""))).over(everything))
-    p_value = binomial_at_most(F.col("good_rejected"), F.col("good"), max_false_rejection / len(RULES))
-    sequence = Window.partitionBy("stratum", "rule").orderBy(F.desc("cutoff"))
-    safe = (tried.withColumn("passes", p_value <= error_level / (len(RULES) * strata))
-            .withColumn("safe", F.min("passes").over(sequence)).where("safe"))
+    p_value = binomial_at_most(F.col("good_rejected"), F.col("good"), max_false_rejection)
+    safe = (tried.withColumn("passes", p_value <= error_level / strata)
+            .withColumn("safe", F.min("passes").over(Window.partitionBy("stratum").orderBy("step"))).where("safe"))
     gain = F.col("bad_rejected") - F.col("good_rejected")
-    chosen = (safe.where(gain > 0).groupBy("stratum", "rule")
-              .agg(F.max_by("cutoff", F.struct(gain, F.col("cutoff"))).alias("cutoff")))
-    return chosen.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    chosen = safe.where(gain > 0).groupBy("stratum").agg(F.max_by("step", F.struct(gain, -F.col("step"))).alias("step"))
+    return chosen.select("stratum", _cutoffs_at(F.col("step")).alias("cutoffs"))
+
+
+def _rate(rule: str) -> Column:
+    return F.expr(f"try_divide({RULES[rule][0].replace(' / ', ', ')})")
+
+
+def _cutoffs_at(step: Column) -> Column:
+    """Map of each rule to its cutoff at a step of the sequence, null for rules that aren't used yet."""
+    entries = []
+    for rule in RULES:
+        used = F.lit(None).cast("double")
+        for at, (changed, cutoff) in enumerate(STEPS, 1):
+            if changed == rule:
+                used = F.when(step >= at, cutoff).otherwise(used)
+        entries += [F.lit(rule), used]
+    return F.create_map(*entries)
 
 
 def within_cutoffs(cutoffs: Column) -> Column:
     """Whether a document's rates stay within its stratum's cutoffs (a missing cutoff rejects nothing)."""
     ok = F.lit(True)
-    for rule, (rate, _) in RULES.items():
-        value = F.expr(f"try_divide({rate.replace(' / ', ', ')})")
-        ok = ok & F.coalesce(value <= cutoffs[rule], F.lit(True))
+    for rule in RULES:
+        ok = ok & F.coalesce(_rate(rule) <= cutoffs[rule], F.lit(True))
     return ok
 
 

@@ -87,6 +87,19 @@ def test_binomial_bound_is_exact(spark):
         assert want is None and 0.1 < got < 0.2 or math.isclose(got, want, rel_tol=1e-9)
 
 
+def test_few_hundred_labels_give_safe_cutoffs(spark):
+    """Each language has 300 good texts and 20 full of symbols; 5% of the good ones in "y" have many symbols too."""
+    rng = random.Random(6)
+    rows = []
+    for lang in ("v", "w", "x", "y"):
+        for i in range(320):
+            junk = i >= 300 or lang == "y" and i % 20 == 0
+            rows.append((len(rows), prose(rng, 60) + " #" * 60 * junk, lang, int(i < 300)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    kept = {r.doc_id for r in quality_rules.keep_good_documents(df, df.select("doc_id", "quality")).collect()}
+    assert kept == {i for i, _, lang, quality in rows if quality or lang == "y"}
+
+
 def test_pseudonyms_are_linked_permutations(spark):
     # invented personal values
     texts = ["a 4111 1111 1111 1111 b", "4111111111111111", "4111111111111112", "Mo.7@x.example.com", "on 2024-02-29.",
