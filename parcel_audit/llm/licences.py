@@ -14,6 +14,8 @@ results.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,13 +71,29 @@ KNOWN_TEXTS = (
 )
 
 
+# Words after "copyright" where a line of a licence's own text starts with it, which isn't a copyright line.
+WITHIN_SENTENCE = (r"holders?|owners?|notices?|laws?|licen[cs]es?|permissions?|disclaimers?|statements?|treaty|treaties|"
+                   r"interests?|and|or|on|in|for|is|to|as|permits|protection|status|control|infringement")
+
+
+def known_licences(spark: SparkSession) -> DataFrame:
+    """``licence, text``: the notices and short licences above and the full texts in ``licence_texts``.
+
+    A file is named by its licence, followed by ``_`` and a name if it is a variant.
+    """
+    full = [(f.name.removesuffix(".txt").split("_")[0], f.read_text(encoding="utf-8"))
+            for f in files("parcel_audit.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")]
+    return spark.createDataFrame([*KNOWN_TEXTS, *full], "licence string, text string")
+
+
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form, without copyright lines and lines that have no words."""
-    flat = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\b|\(c\)|©).*(?:\n\W*all rights reserved\W*$)?", "")
+    flat = F.regexp_replace(F.lower(text), rf"(?m)^\W*(?:copyright\b(?![^\w\n]*(?:$|(?:{WITHIN_SENTENCE})\b))|\(c\)|©).*"
+                            r"(?:\n\W*all rights reserved\W*$)?", "")
     flat = F.regexp_replace(flat, r"[^\p{L}\p{N}\n]+", " ")
     for variant, form in SPELLINGS:
         flat = F.replace(flat, F.lit(variant), F.lit(form))
-    return F.filter(F.transform(F.split(flat, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(flat, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def _digests(texts: DataFrame, *columns: str) -> DataFrame:
@@ -104,5 +122,4 @@ def find_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that documents consist of or state."""
-    known = spark.createDataFrame(KNOWN_TEXTS, "licence string, text string")
-    return find_licences(read_table(spark, sf_dir, "documents"), known)
+    return find_licences(read_table(spark, sf_dir, "documents"), known_licences(spark))

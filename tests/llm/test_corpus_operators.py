@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -229,3 +230,16 @@ def test_licences(spark):
     known = spark.createDataFrame(licences.KNOWN_TEXTS, "licence string, text string")
     got = sorted(map(tuple, licences.find_licences(df, known).collect()))
     assert got == [(0, "MIT", False, 1), (1, "MIT", True, 0)]
+
+
+def test_full_licence_texts(spark):
+    known = licences.known_licences(spark)
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only",
+             "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"]
+    texts = {r.licence: r.text for r in known.where("length(text) > 1200").collect()}
+    names += ["BSD-2-Clause"] * 40
+    rows = [(i, "\n\n".join(textwrap.fill(part, 30 + i) for part in texts[name].split("\n\n")) if i > 9 else texts[name].upper())
+            for i, name in enumerate(names)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = licences.find_licences(df, known).where("whole_text").collect()
+    assert {(r.doc_id, r.licence) for r in got} == set(enumerate(names))
