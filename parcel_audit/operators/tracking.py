@@ -59,15 +59,16 @@ def with_label_only(responses: DataFrame, body: str = "response_body") -> DataFr
     packages = F.get(shipments, 0).getField("package")
     activities = F.get(packages, 0).getField("activity")
     status = F.get(activities, 0).getField("status")
+    status_at = "$.trackResponse.shipment[0].package[0].activity[0].status"
     description = F.coalesce(strip_ws(status.getField("description")), F.lit(""))
     code = F.coalesce(status.getField("code"), F.lit(""))
     type_ = F.coalesce(status.getField("type"), F.lit(""))
     n = _size(activities)
     at = "$.trackResponse.shipment"
 
-    def other_shape(array: F.Column, path: str) -> F.Column:
-        """The level is there but isn't an array, which the typed parse reads as NULL."""
-        return array.isNull() & F.get_json_object(F.col(body), path).isNotNull()
+    def other_shape(level: F.Column, path: str) -> F.Column:
+        """The level is there but isn't an array or object as expected, which the typed parse reads as NULL."""
+        return level.isNull() & F.get_json_object(F.col(body), path).isNotNull()
 
     reason = (
         F.when(keys.isNull() | bad_shape | other_shape(shipments, at), F.lit(REASON_PARSE_ERROR))
@@ -232,6 +233,13 @@ def latest_attempts(responses: DataFrame) -> DataFrame:
     )
 
 
+def label_only_numbers(responses: DataFrame) -> DataFrame:
+    """The stripped tracking numbers whose last stored attempt shows only the created label (``number``)."""
+    answered = F.coalesce((F.col("response_status_code") == 200) & F.col("response_body").isNotNull(), F.lit(False))
+    judged = with_label_only(responses).withColumn("is_label_only", answered & F.col("is_label_only"))
+    return latest_attempts(judged).where(F.col("is_label_only")).select(F.col("lookup_key").alias("number"))
+
+
 def route_outcomes(candidates: DataFrame, responses: DataFrame) -> DataFrame:
     """Give each candidate pair exactly one look-up outcome: label_only, excluded or error.
 
@@ -246,16 +254,18 @@ def route_outcomes(candidates: DataFrame, responses: DataFrame) -> DataFrame:
     replies = (
         responses.join(keys, own_key == F.col("wanted_key"), "left_semi")
         .withColumn("answered", answered)
+        .withColumn("stored_error", F.col("error_type") if "error_type" in responses.columns else F.lit(None))
         .withColumn("response_body", F.when(F.col("answered"), F.col("response_body")))
     )
     attempts = latest_attempts(with_label_only(replies)).select(
         "lookup_key", "lookup_id", "response_status_code", "answered", "is_label_only", "reason",
-        "processing_time_seconds", "response_body",
+        "stored_error", "processing_time_seconds", "response_body",
     )
     joined = candidates.withColumn("lookup_key", own_key).join(attempts, "lookup_key", "left")
     error_class = (
         F.when(F.col("lookup_id").isNull(), F.lit("not_looked_up"))
-        .otherwise(F.coalesce(lookup_error_type(), F.lit("unexpected_error")))
+        .otherwise(F.coalesce(lookup_error_type(stored=F.col("stored_error")),
+                              F.lit("unexpected_error")))
     )
     outcome = (
         F.when(~F.coalesce("answered", F.lit(False)), F.lit(OUTCOME_ERROR))

@@ -19,17 +19,23 @@ from pyspark.sql import functions as F
 from parcel_audit.functions.dates import standardize_date
 from parcel_audit.functions.times import collected_utc, utc_date, utc_instant
 from parcel_audit.operators.accounts import login_extract
+from parcel_audit.operators.charges import newest_charges
 from parcel_audit.operators.filters import as_date
 from parcel_audit.operators.orders import customer_analytics, daily_sales, price_orders
 from parcel_audit.operators.quality import load_summary
-from parcel_audit.operators.runs import batch_by_login, dispute_summary
+from parcel_audit.operators.runs import batch_by_login, dispute_summary, void_run_outcomes
 from parcel_audit.operators.state import STATE_COLUMNS, record_dispute_outcomes
+from parcel_audit.operators.voids import void_candidates
 from parcel_audit.plans.audit import label_only_lookup, label_only_report_from, worklist_from_file
 from parcel_audit.session import materialize
 from parcel_audit.sources.scans import (
     incremental_floor,
     latest_run_path,
+    list_saved_files,
+    named_files,
+    read_saved_responses,
     read_worklist_csv,
+    saved_file_name,
     scan_incremental,
     scan_period,
     scan_slices,
@@ -37,11 +43,13 @@ from parcel_audit.sources.scans import (
 )
 from parcel_audit.sources.sinks import (
     archive_run,
+    current_version,
     export_csv,
     export_label_only_csv,
     export_outcomes_csv,
     export_results_json,
     label_only_rows,
+    load_append,
     load_replace,
     publish_window,
     read_csv_text,
@@ -49,6 +57,8 @@ from parcel_audit.sources.sinks import (
     read_cursor,
     run_stamp,
     store_cursor,
+    version_path,
+    write_csv,
     write_version,
 )
 
@@ -73,6 +83,12 @@ def standardize_invoice_dates(df: DataFrame) -> DataFrame:
     })
 
 
+def raw_path(spark: SparkSession, store: str) -> str:
+    """The folder of a store's current rows: ``raw``, until a compaction has published a rewritten version."""
+    version = current_version(spark, store)
+    return os.path.join(store, "raw") if version is None else version_path(store, version)
+
+
 def read_store(spark: SparkSession, store: str, since=None) -> DataFrame | None:
     """Rows of a raw invoice store (optionally only months from ``since`` on), without its partition columns.
 
@@ -80,7 +96,7 @@ def read_store(spark: SparkSession, store: str, since=None) -> DataFrame | None:
     read from a cursor on lists and opens only the months at or after it.
     """
     try:
-        df = spark.read.parquet(os.path.join(store, "raw"))
+        df = spark.read.parquet(raw_path(spark, store))
     except AnalysisException:
         return None
     if since is not None:
@@ -88,6 +104,41 @@ def read_store(spark: SparkSession, store: str, since=None) -> DataFrame | None:
     return df.drop(EXTRACT_RUN, IMPORT_MONTH)
 
 
+def append_lines(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
+    """Append one load's lines to the raw store as they are; returns them read back."""
+    run_id = "run-" + uuid.uuid4().hex[:12]   # never all digits, so it reads back as text
+    path = raw_path(spark, store)
+    load_append(
+        lines.withColumns({IMPORT_MONTH: F.trunc(utc_date("import_time"), "month"), EXTRACT_RUN: F.lit(run_id)})
+        .hint("rebalance", IMPORT_MONTH), path, [IMPORT_MONTH, EXTRACT_RUN])
+    try:
+        return spark.read.parquet(path).where(F.col(EXTRACT_RUN) == run_id).select(*lines.columns)
+    except AnalysisException:  # nothing stored yet and nothing new
+        return spark.createDataFrame([], lines.schema)
+
+
+@dataclass
+class CompactionResult:
+    rows: DataFrame
+    report: DataFrame
+
+
+def compact_store(spark: SparkSession, store: str) -> CompactionResult:
+    """Rewrite the raw store without the copies that retried and overlapping loads left.
+
+    The rewritten store is published last: until then, and if the job breaks off,
+    readers keep the old rows. Later extracts append to the new version. Run it
+    when no extract is running, as lines appended meanwhile would stay behind.
+    The report counts the lines read, kept and removed.
+    """
+    old = spark.read.parquet(raw_path(spark, store))
+    write_version(newest_charges(old).hint("rebalance", IMPORT_MONTH), store, [IMPORT_MONTH, EXTRACT_RUN])
+    rows = read_store(spark, store)
+    count = F.count(F.lit(1))
+    report = old.agg(count.alias("rows_read")).withColumn("rows_kept", rows.agg(count).scalar())
+    return CompactionResult(rows, report.withColumn("rows_removed", F.col("rows_read") - F.col("rows_kept")))
+
+
 def invoice_extract(spark: SparkSession, source: DataFrame, store: str, as_of, cursor=None,
                     start_days: int = 89, force_full: bool = False,
                     use_stored_cursor: bool = True) -> ExtractResult:
@@ -103,16 +154,7 @@ def invoice_extract(spark: SparkSession, source: DataFrame, store: str, as_of, c
     lower = incremental_floor(as_of, start_days) if (cursor is None or force_full) else cursor
     stored = read_store(spark, store, since=lower)
     selected = scan_incremental(source, as_of, cursor, start_days, force_full, stored)
-    run_id = "run-" + uuid.uuid4().hex[:12]   # never all digits, so it reads back as text
-    batch = standardize_invoice_dates(selected).select(*source.columns)
-    batch.withColumns({IMPORT_MONTH: F.trunc(utc_date("import_time"), "month"), EXTRACT_RUN: F.lit(run_id)}) \
-        .hint("rebalance", IMPORT_MONTH) \
-        .write.mode("append").partitionBy(IMPORT_MONTH, EXTRACT_RUN).parquet(os.path.join(store, "raw"))
-    try:
-        loaded = spark.read.parquet(os.path.join(store, "raw")).where(F.col(EXTRACT_RUN) == run_id) \
-            .select(*source.columns)
-    except AnalysisException:  # nothing stored yet and nothing new
-        loaded = spark.createDataFrame([], source.schema)
+    loaded = append_lines(spark, standardize_invoice_dates(selected).select(*source.columns), store)
     new_cursor = collected_utc(loaded.agg(F.max("import_time").alias("c")).first()["c"])
     store_cursor(spark, cursor_root, new_cursor)
     return ExtractResult(rows=loaded, report=load_summary(loaded), cursor=new_cursor or cursor)
@@ -244,6 +286,36 @@ def record_outcomes(spark: SparkSession, state: DataFrame, actions: DataFrame, s
     return read_current(spark, state_root), spark.read.parquet(summary_path)
 
 
+def record_void_run(spark: SparkSession, shipments: DataFrame, sessions: DataFrame, listings: DataFrame,
+                    actions: DataFrame, path: str) -> DataFrame:
+    """Write what a void run did with each shipment as headered CSV under ``path``; returns the same rows."""
+    outcomes = materialize(void_run_outcomes(shipments, sessions, listings, actions))
+    write_csv(outcomes, path)
+    return outcomes
+
+
+def void_candidates_by_file(spark: SparkSession, paths: str | list[str], root: str, as_of, min_days: int = 15,
+                            max_days: int = 20, pattern: str = "*tracking*.json") -> DataFrame:
+    """Responses and void candidates of each saved file; exports the candidates as CSV and JSON under ``root``.
+
+    ``paths`` is a file, a list of files or a folder, of which the files that match
+    ``pattern`` are read. All files are analysed together: a number that several
+    files hold is a candidate once, in the file of the response that counts.
+    """
+    files = named_files(paths, pattern)
+    responses = read_saved_responses(spark, files).withColumn("source_file", saved_file_name("source_file"))
+    candidates = materialize(void_candidates(responses, as_of, min_days, max_days))
+    write_csv(candidates, os.path.join(root, "candidates_csv"))
+    candidates.write.mode("overwrite").json(os.path.join(root, "candidates_json"))
+    count = F.count(F.lit(1))
+    return (
+        list_saved_files(spark, files)
+        .join(responses.groupBy("source_file").agg(count.alias("responses")), "source_file", "left")
+        .join(candidates.groupBy("source_file").agg(count.alias("candidates")), "source_file", "left")
+        .select("source_file", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("responses", "candidates")])
+    )
+
+
 # The scheduled run -------------------------------------------------------------------
 
 def _written_rows(spark: SparkSession, path: str) -> DataFrame | None:
@@ -294,6 +366,10 @@ LOOKUP_RESULT_SCHEMA = (
 )
 
 
+def _results_path(root: str, run_ts: dt.datetime) -> str:
+    return os.path.join(root, "lookup_results", f"run_ts={run_stamp(run_ts)}")
+
+
 def write_label_only_run(spark: SparkSession, invoices: DataFrame, responses: DataFrame, root: str,
                          as_of, run_ts: dt.datetime, start: int = 89, end: int = 88) -> str:
     """Run the look-up step: the label-only CSV and all outcomes as JSON, under one run stamp.
@@ -303,7 +379,7 @@ def write_label_only_run(spark: SparkSession, invoices: DataFrame, responses: Da
     """
     day = as_date(as_of)
     outcomes = materialize(label_only_lookup(invoices, responses, as_of, start, end))
-    export_results_json(outcomes, os.path.join(root, "lookup_results", f"run_ts={run_stamp(run_ts)}"))
+    export_results_json(outcomes, _results_path(root, run_ts))
     report = label_only_report_from(outcomes)
     path = export_label_only_csv(label_only_rows(report, run_ts), os.path.join(root, "label_only"),
                                  run_ts, day - dt.timedelta(days=start), day - dt.timedelta(days=end))
@@ -348,9 +424,11 @@ def scheduled_audit_run(spark: SparkSession, invoices: DataFrame, responses: Dat
     step("archive_publish", lambda: archive_run(serving, archive, run_ts, "publish"))
     path = step("lookup", lambda: write_label_only_run(
         spark, serving.drop("txn_date"), responses, root, as_of, run_ts, 89, 88))
+    results = spark.read.schema(LOOKUP_RESULT_SCHEMA).json(_results_path(root, run_ts))
+    step("archive_lookup", lambda: archive_run(results, archive, run_ts, "lookup"))
     label_only = _written_rows(spark, path)
     if label_only is not None:
-        step("archive_lookup", lambda: archive_run(label_only, archive, run_ts, "lookup"))
+        step("archive_label_only", lambda: archive_run(label_only, archive, run_ts, "label_only"))
     worklist = step("worklist", lambda: dispute_worklist(
         spark, os.path.join(root, "label_only"), logins, state, run_path=path,
         batches_root=os.path.join(root, "batches")))

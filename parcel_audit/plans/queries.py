@@ -16,11 +16,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcel_audit.operators import accounts, enrich, filters, orders, profiles, quality, reports, runs, tracking, voids
-from parcel_audit.plans import audit, jobs
+from parcel_audit.operators import (
+    accounts,
+    charges,
+    enrich,
+    filters,
+    orders,
+    profiles,
+    quality,
+    reports,
+    runs,
+    tracking,
+    voids,
+)
+from parcel_audit.plans import audit, jobs, lookups, sliced_load, trail
 from parcel_audit.session import materialize, new_run_dir
 from parcel_audit.functions.times import utc_instant
-from parcel_audit.sources import scans
+from parcel_audit.sources import scans, sinks
 from parcel_audit.sources.tables import read_table
 from parcel_audit.streaming import ingest, state_stream
 
@@ -33,7 +45,7 @@ BACKFILL_START, BACKFILL_END = "2025-07-01", "2025-12-31"
 RAW_RANGE_START, RAW_RANGE_END = "2025-07-01", "2025-09-30"
 MERGE_SPLIT = dt.datetime(2025, 10, 1)
 RECONCILE_CUTOFF = dt.datetime(2025, 12, 1)
-LOOKUP_NUMBER_INDEX = 0
+ASKED_AT = dt.datetime(2026, 6, 1)     # later than every stored look-up
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -142,6 +154,31 @@ def lookup_enrichment(spark, root):
                                 retries=1, pause_s=0.0, partitions=8)
 
 
+def lookup_completion(spark, root):
+    """Window candidates looked up in the stored responses, the open ones in the carrier's present answers."""
+    store = os.path.join(new_run_dir(spark, "lookup_completion"), "responses")
+    sinks.load_append(_t(spark, root, "tracking_responses"), store)
+    candidates = reports.select_candidates(_inv(spark, root), AS_OF, LOOKUP_START, LOOKUP_END)
+    ask = lookups.from_table(_t(spark, root, "carrier_answers"))
+    return lookups.complete_lookups(spark, candidates, store, ask, ASKED_AT).rows
+
+
+def audit_trail(spark, root):
+    """Where each window candidate ended, told from the archive of one audit run."""
+    return trail.archive_audit(
+        spark, _inv(spark, root), _t(spark, root, "tracking_responses"), _t(spark, root, "account_logins"),
+        _t(spark, root, "void_state"), new_run_dir(spark, "audit_trail"), AS_OF, RUN_TS, LOOKUP_START, LOOKUP_END)
+
+
+def void_run_outcomes(spark, root):
+    """Each label-only shipment with a login: voided, or the failure of its login, listing or void."""
+    shipments = audit.mapped_label_only(_inv(spark, root), _t(spark, root, "tracking_responses"),
+                                        _t(spark, root, "account_logins"), AS_OF, LOOKUP_START, LOOKUP_END)
+    return jobs.record_void_run(
+        spark, shipments, _t(spark, root, "login_sessions"), _t(spark, root, "shipment_listings"),
+        _t(spark, root, "shipment_actions"), new_run_dir(spark, "void_run_outcomes"))
+
+
 def dispute_worklist(spark, root):
     """The worklist built from the newest of two label-only CSV runs."""
     work = new_run_dir(spark, "dispute_worklist")
@@ -226,6 +263,19 @@ def invoice_extract(spark, root):
                                 cursor=None, start_days=89).rows
 
 
+def invoice_store_compaction(spark, root):
+    """The invoice store rewritten without the copies that retried and overlapping loads left."""
+    store = new_run_dir(spark, "invoice_store_compaction")
+    jobs.append_lines(spark, _inv(spark, root), store)
+    return jobs.compact_store(spark, store).rows
+
+
+def sliced_invoice_load(spark, root):
+    """The log of the publishing window's lines, loaded in hourly slices of import time."""
+    return sliced_load.load_slices(spark, _inv(spark, root), new_run_dir(spark, "sliced_invoice_load"), AS_OF, RUN_TS,
+                                   PUBLISH_START, PUBLISH_END)
+
+
 def invoice_window_publish(spark, root):
     """The serving table: lines dated 89 to 79 days before the audit date, by transaction date."""
     work = new_run_dir(spark, "invoice_window_publish")
@@ -356,6 +406,16 @@ def load_reconciliation(spark, root):
     return quality.reconcile(inv, target)
 
 
+def credit_reconciliation(spark, root):
+    """Charges and credits of every shipment in the processing state, and voids without their credit."""
+    return charges.reconcile_credits(_t(spark, root, "void_state"), _inv(spark, root))
+
+
+def unshipped_label_charges(spark, root):
+    """Per account, what was billed and credited for labels that never shipped."""
+    return charges.unshipped_label_charges(_inv(spark, root), _t(spark, root, "tracking_responses"))
+
+
 def dataset_overview(spark, root):
     """One row over lines with a tracking number: rows, distinct packages, invoices, senders, receivers, total net."""
     return reports.dataset_overview(_inv(spark, root))

@@ -11,6 +11,7 @@ back through streaming) have no constant here.
 from __future__ import annotations
 
 from parcel_audit.operators.tracking import LABEL_CREATED_DESCRIPTION
+from parcel_audit.sources.tables import INVOICE_COLUMNS
 
 AS_OF = "DATE '2025-10-01'"
 
@@ -531,6 +532,7 @@ q AS (
     CASE WHEN json_type(ships) = 'ARRAY' THEN json_array_length(ships) ELSE 0 END AS n_ships,
     CASE WHEN json_type(pkgs) = 'ARRAY' THEN json_array_length(pkgs) ELSE 0 END AS n_pkgs,
     CASE WHEN json_type(acts) = 'ARRAY' THEN json_array_length(acts) ELSE 0 END AS n_acts,
+    coalesce(json_type(acts, '$[0].status') NOT IN ('OBJECT', 'NULL'), false) AS odd_status,
     coalesce(trim(json_extract_string(acts, '$[0].status.description'), @WS@), '') AS descr,
     coalesce(json_extract_string(acts, '$[0].status.code'), '') AS code,
     coalesce(json_extract_string(acts, '$[0].status.type'), '') AS typ
@@ -543,6 +545,7 @@ SELECT lookup_id,
        WHEN n_pkgs = 0 THEN 'No package data found'
        WHEN n_acts = 0 THEN 'No activity data found'
        WHEN n_acts <> 1 THEN 'Has ' || n_acts || ' activity records (expected exactly 1)'
+       WHEN odd_status THEN 'Error parsing response'
        WHEN descr <> '@LABEL@' THEN 'Different status description: ''' || descr || ''''
        WHEN code <> 'MP' OR typ <> 'M' THEN 'Description matches but code/type differs: ' || code || '/' || typ
        ELSE 'Matches label-only criteria exactly' END AS reason
@@ -637,7 +640,7 @@ joined AS (
   SELECT c.tracking_number, c.account_number, l.lookup_id, l.response_status_code, l.processing_time_seconds,
          l.response_body, cls.is_label_only, cls.reason AS cls_reason,
          CASE WHEN l.lookup_id IS NULL THEN 'not_looked_up'
-              WHEN l.response_status_code IS NULL THEN 'request_exception'
+              WHEN l.response_status_code IS NULL THEN coalesce(l.error_type, 'request_exception')
               WHEN l.response_status_code = 429 THEN 'rate_limit'
               WHEN l.response_status_code >= 400 THEN 'http_error'
               ELSE 'unexpected_error' END AS error_class,
@@ -904,6 +907,105 @@ FROM lk LEFT JOIN tracking_responses r ON r.lookup_id = lk.lookup_id
 """
 
 # Named query -> its reference SQL.
+# The store without copies: each charge (all columns but the lineage) as its newest load stored it.
+INVOICE_STORE_COMPACTION = f"""
+SELECT DISTINCT * EXCLUDE (newest_load) FROM (
+  SELECT *, first_value(_load_id) OVER (
+    PARTITION BY {", ".join(c for c in INVOICE_COLUMNS if not c.startswith("_"))}
+    ORDER BY _extracted_at DESC, _load_id DESC) AS newest_load
+  FROM invoice_lines)
+WHERE _load_id = newest_load
+"""
+
+_BILLED = f"""
+       {_money("coalesce(sum(amount) FILTER (amount > 0), 0)")} AS charged,
+       {_money("coalesce(-sum(amount) FILTER (amount < 0), 0)")} AS credited,
+       {_money("coalesce(sum(amount), 0)")} AS balance"""
+
+CREDIT_RECONCILIATION = f"""
+WITH l AS (SELECT {_strip('tracking_number')} AS k, {_amount('net_amount')} AS amount
+           FROM ({INVOICE_STORE_COMPACTION}))
+SELECT s.tracking_number, s.status, count(l.k) AS lines, count(l.k) - count(amount) AS unreadable, {_BILLED},
+       s.status = 'voided' AND coalesce(sum(amount), 0) > 0 AS credit_due
+FROM void_state s LEFT JOIN l ON l.k = {_strip('s.tracking_number')} AND l.k <> ''
+GROUP BY s.tracking_number, s.status
+"""
+
+UNSHIPPED_LABEL_CHARGES = f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, {_strip('tracking_number')} AS k, row_number() OVER (
+    PARTITION BY {_strip('tracking_number')} ORDER BY request_timestamp DESC, lookup_id DESC) AS rn
+    FROM tracking_responses) WHERE rn = 1 AND response_status_code = 200 AND response_body IS NOT NULL),
+unshipped AS (SELECT k FROM latest JOIN ({_classification('latest')}) c USING (lookup_id) WHERE c.is_label_only),
+l AS (SELECT {_strip('tracking_number')} AS k, right(nullif({_strip('account_number')}, ''), 6) AS account_key,
+             {_amount('net_amount')} AS amount FROM ({INVOICE_STORE_COMPACTION}))
+SELECT account_key, count(DISTINCT k) AS shipments, count(*) AS lines, {_BILLED}
+FROM l WHERE starts_with(k, '1Z') AND k IN (SELECT k FROM unshipped)
+GROUP BY account_key
+"""
+
+SLICED_INVOICE_LOAD = f"""
+WITH w AS (SELECT import_time FROM invoice_lines
+           WHERE transaction_date BETWEEN '2025-07-04' AND '2025-07-14'
+              OR {_date('transaction_date')} BETWEEN DATE '2025-07-04' AND DATE '2025-07-14'),
+b AS (SELECT min(import_time) AS first, max(import_time) AS last FROM w),
+s AS (SELECT first + to_hours(unnest(range(0, datesub('hour', first, last) + 1))) AS slice_start
+      FROM b WHERE first IS NOT NULL)
+SELECT slice_start, slice_start + INTERVAL 1 HOUR AS slice_end, count(import_time) AS rows_loaded
+FROM s LEFT JOIN w ON import_time >= slice_start AND import_time < slice_start + INTERVAL 1 HOUR
+GROUP BY slice_start
+"""
+
+AUDIT_TRAIL = f"""
+SELECT k.tracking_number, k.account_number,
+       CASE WHEN k.outcome = 'error' THEN 'lookup_error' WHEN k.outcome = 'excluded' THEN 'excluded'
+            WHEN u.reason IS NOT NULL THEN u.reason
+            WHEN s.status IN ('voided', 'already_voided', 'no_dispute_button', 'error') THEN 'handled'
+            ELSE 'worklist' END AS outcome,
+       CASE WHEN k.outcome = 'error' THEN k.error_type WHEN k.outcome = 'excluded' THEN k.reason
+            WHEN u.reason IS NULL AND s.status IN ('voided', 'already_voided', 'no_dispute_button', 'error')
+            THEN s.status END AS detail
+FROM ({_LOOKUP}) k
+LEFT JOIN ({UNMAPPED_SHIPMENTS}) u
+  ON u.tracking_number = k.tracking_number AND u.account_number IS NOT DISTINCT FROM k.account_number
+LEFT JOIN void_state s ON s.tracking_number = k.tracking_number
+"""
+
+LOOKUP_COMPLETION = f"""
+WITH stored AS ({_LOOKUP}), asked AS ({_LOOKUP.replace('tracking_responses', 'carrier_answers')})
+SELECT s.tracking_number, s.account_number,
+       CASE WHEN s.outcome = 'error' THEN a.outcome ELSE s.outcome END AS outcome,
+       CASE WHEN s.outcome = 'error' THEN a.reason ELSE s.reason END AS reason,
+       CASE WHEN s.outcome = 'error' THEN a.error_type END AS error_type,
+       CASE WHEN s.outcome = 'error' THEN 'asked' ELSE 'stored' END AS source
+FROM stored s JOIN asked a
+  ON a.tracking_number = s.tracking_number AND a.account_number IS NOT DISTINCT FROM s.account_number
+"""
+
+VOID_RUN_OUTCOMES = f"""
+WITH session AS (SELECT account_key, max_by({{'ok': success, 'stage': failed_stage, 'message': message}},
+                                            {{'a': run_ts, 'b': session_id}}) AS last
+                 FROM login_sessions GROUP BY account_key),
+listing AS (SELECT account_key, list({_strip('tracking_number')}) FILTER (tracking_number IS NOT NULL) AS numbers
+            FROM shipment_listings GROUP BY account_key),
+tried AS (SELECT tracking_number, max_by({{'ok': success, 'message': message}}, {{'a': run_ts, 'b': action_id}}) AS last
+          FROM shipment_actions WHERE action = 'void' GROUP BY tracking_number),
+m AS (SELECT m.tracking_number, m.account_number, m.account_key, s.last AS session, t.last AS tried,
+             CASE WHEN NOT s.last.ok THEN 'session' WHEN l.numbers IS NULL THEN 'nothing'
+                  WHEN NOT list_contains(l.numbers, {_strip('m.tracking_number')}) THEN 'missing' ELSE 'tried' END AS rule
+      FROM ({_MAPPED}) m LEFT JOIN session s USING (account_key) LEFT JOIN listing l USING (account_key)
+      LEFT JOIN tried t USING (tracking_number))
+SELECT tracking_number, account_number, account_key,
+       rule = 'tried' AND coalesce(tried.ok, false) AS success,
+       CASE rule WHEN 'session' THEN
+              CASE session.stage WHEN 'login' THEN 'Login failed: ' WHEN 'navigation' THEN 'Navigation failed: '
+                                 ELSE '' END || session.message
+            WHEN 'nothing' THEN 'Not visible on filtered page'
+            WHEN 'missing' THEN 'Not visible on filtered page (outside date range or already voided)'
+            ELSE tried.message END AS message
+FROM m
+"""
+
 REFERENCE_SQL = {
     "candidate_shipments": CANDIDATE_SHIPMENTS,
     "distinct_tracking": DISTINCT_TRACKING,
@@ -990,4 +1092,11 @@ REFERENCE_SQL = {
     "sensor_stream_ingest": SENSOR_STREAM_INGEST,
     "dispute_outcome_csv": DISPUTE_OUTCOME_CSV,
     "lookup_results_export": LOOKUP_RESULTS_EXPORT,
+    "invoice_store_compaction": INVOICE_STORE_COMPACTION,
+    "credit_reconciliation": CREDIT_RECONCILIATION,
+    "unshipped_label_charges": UNSHIPPED_LABEL_CHARGES,
+    "sliced_invoice_load": SLICED_INVOICE_LOAD,
+    "audit_trail": AUDIT_TRAIL,
+    "lookup_completion": LOOKUP_COMPLETION,
+    "void_run_outcomes": VOID_RUN_OUTCOMES,
 }

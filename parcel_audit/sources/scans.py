@@ -238,3 +238,20 @@ def read_saved_responses(spark: SparkSession, paths, pattern: str | None = None)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
     return reader.json(list(paths)).withColumn("source_file", F.col("_metadata.file_path"))
+
+
+def saved_file_name(path: str) -> F.Column:
+    """The name of the saved file at a row's ``path``: a file, or the folder that holds its parts."""
+    return F.regexp_extract(path, r"([^/=]*\.json)(/[^/]*)?$", 1)
+
+
+def list_saved_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The names of saved JSON files (``source_file``), files without rows too; only listings are read."""
+    files = spark.read.format("binaryFile").load(paths).select("path")
+    return files.select(saved_file_name("path").alias("source_file")).distinct()
+
+
+def named_files(paths: str | list[str], pattern: str) -> list[str]:
+    """Files as they are given; for a folder, those in it whose names match ``pattern``."""
+    given = [paths] if isinstance(paths, str) else list(paths)
+    return [path if path.endswith(".json") else os.path.join(path, pattern) for path in given]

@@ -73,11 +73,11 @@ def read_current(spark: SparkSession, root: str, schema: str | None = None) -> D
     return reader.parquet(version_path(root, v))
 
 
-def write_version(df: DataFrame, root: str) -> int:
+def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> int:
     """Write ``df`` as the next version, then commit it; the old version stays readable until then."""
     spark = df.sparkSession
     v = (current_version(spark, root) or 0) + 1
-    df.write.mode("overwrite").parquet(version_path(root, v))
+    load_replace(df, version_path(root, v), partition_by)
     spark.createDataFrame([(v, dt.datetime.now(dt.timezone.utc))],
                           "version long, committed_at timestamp") \
         .coalesce(1).write.mode("append").json(os.path.join(root, "_commits"))
@@ -129,6 +129,11 @@ def _csv_writer(df: DataFrame):
     )
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Headered CSV of all columns, replacing what is at ``path``."""
+    _csv_writer(df).mode("overwrite").csv(path)
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A headered CSV written by these sinks, every column as text, nothing trimmed."""
     return (
@@ -200,6 +205,24 @@ def read_archive(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(root)
 
 
+def _step_path(root: str, run_ts: dt.datetime, step: str) -> str:
+    return os.path.join(root, f"run_ts={run_stamp(run_ts)}", f"step={step}")
+
+
+def archive_step(df: DataFrame, root: str, run_ts: dt.datetime, step: str) -> DataFrame:
+    """Store a step's rows in a folder of their own, replacing what the same run and step left; returns them stored.
+
+    An empty step replaces an earlier one too, and keeps its columns.
+    """
+    load_replace(df, _step_path(root, run_ts, step))
+    return read_step(df.sparkSession, root, run_ts, step)
+
+
+def read_step(spark: SparkSession, root: str, run_ts: dt.datetime, step: str) -> DataFrame:
+    """The rows that :func:`archive_step` stored for a run and step."""
+    return spark.read.parquet(_step_path(root, run_ts, step))
+
+
 # Cursors ------------------------------------------------------------------
 
 def read_cursor(spark: SparkSession, root: str):

@@ -1,9 +1,9 @@
 """Streaming upsert of dispute outcomes into processing state.
 
-Each micro-batch is merged into a versioned state table. The merge keeps, per
-tracking number, the outcome with the latest (run time, action id), and the
-state remembers that order, so batches may arrive in any order and a replayed
-batch changes nothing.
+Each micro-batch is merged into the parts of the state that hold its tracking
+numbers; the others aren't read. The merge keeps, per tracking number, the outcome
+with the latest (run time, action id), and the state remembers that order, so
+batches may arrive in any order and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcel_audit.operators.state import STATE_COLUMNS, outcomes_to_state
-from parcel_audit.sources.sinks import read_current, write_version
+from parcel_audit.sources.parts import PARTS, merge_parts, read_parts
 
 ORDER_COLUMNS = ("_order_0", "_order_1")
 STATE_SCHEMA = (
@@ -30,10 +30,15 @@ def merge_outcomes(state: DataFrame, updates: DataFrame) -> DataFrame:
     return both.groupBy("tracking_number").agg(F.max_by(record, rank).alias("r")).select("tracking_number", "r.*")
 
 
-def seed_state(spark: SparkSession, state_root: str, initial: DataFrame) -> None:
-    """Start the versioned state from an existing state table."""
-    write_version(initial.select(*STATE_COLUMNS).withColumns({
-        "_order_0": F.lit(None).cast("timestamp"), "_order_1": F.lit(None).cast("bigint")}), state_root)
+def merge_into_state(updates: DataFrame, state_root: str, parts: int = PARTS) -> list[int]:
+    """Merge state rows into the stored state; returns the parts that were rewritten."""
+    return merge_parts(updates, state_root, "tracking_number", STATE_SCHEMA, merge_outcomes, parts)
+
+
+def seed_state(spark: SparkSession, state_root: str, initial: DataFrame, parts: int = PARTS) -> None:
+    """Start the stored state from an existing state table."""
+    merge_into_state(initial.select(*STATE_COLUMNS).withColumns({
+        "_order_0": F.lit(None).cast("timestamp"), "_order_1": F.lit(None).cast("bigint")}), state_root, parts)
 
 
 def stream_outcomes_to_state(spark: SparkSession, source: str, schema, state_root: str, checkpoint: str,
@@ -47,13 +52,7 @@ def stream_outcomes_to_state(spark: SparkSession, source: str, schema, state_roo
     stream = reader.parquet(source).where(F.col("action") == "dispute")
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        updates = outcomes_to_state(batch)
-        if updates.isEmpty():
-            return
-        current = read_current(spark, state_root, STATE_SCHEMA)
-        if current is None:
-            current = spark.createDataFrame([], STATE_SCHEMA)
-        write_version(merge_outcomes(current, updates), state_root)
+        merge_into_state(outcomes_to_state(batch), state_root)
 
     query = (
         stream.writeStream.foreachBatch(merge_batch)
@@ -67,4 +66,4 @@ def stream_outcomes_to_state(spark: SparkSession, source: str, schema, state_roo
 
 def read_state(spark: SparkSession, state_root: str) -> DataFrame:
     """The current state without the order columns."""
-    return read_current(spark, state_root, STATE_SCHEMA).select(*STATE_COLUMNS)
+    return read_parts(spark, state_root, STATE_SCHEMA).select(*STATE_COLUMNS)

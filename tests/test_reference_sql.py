@@ -17,7 +17,7 @@ from .conftest import assert_same_rows
 def duck(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in AUDIT_TABLES:
+    for t in (*AUDIT_TABLES, "carrier_answers"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
     return con
 

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from parcel_audit.operators.state import outcomes_to_state, upsert_state
-from parcel_audit.sources.sinks import current_version, version_path
+from parcel_audit.sources.parts import current_parts, merge_parts, read_parts, replaced_paths
 from parcel_audit.sources.tables import read_table
 from parcel_audit.streaming import ingest, state_stream
 
@@ -90,13 +90,48 @@ def test_outcome_stream_is_order_independent(spark, odd, tmp_dir):
     expected = upsert_state(state, outcomes_to_state(actions.where(F.col("action") == "dispute")))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     # merging a batch again changes nothing
-    current = spark.read.schema(state_stream.STATE_SCHEMA).parquet(
-        version_path(state_root, current_version(spark, state_root)))
+    current = read_parts(spark, state_root, state_stream.STATE_SCHEMA)
     replay = state_stream.merge_outcomes(current, outcomes_to_state(actions.where(F.col("action") == "dispute")))
     assert sorted(map(tuple, replay.select(*got.columns).collect()), key=repr) == \
         sorted(map(tuple, got.collect()), key=repr)
 
 
+def test_merge_rewrites_only_the_parts_it_touches(spark, tmp_dir):
+    schema = "id string, v int"
+
+    def newest(stored, updates):
+        return stored.join(updates, "id", "left_anti").unionByName(updates)
+
+    def merge(rows):
+        return merge_parts(spark.createDataFrame(rows, schema), tmp_dir, "id", schema, newest, parts=8)
+
+    merge([(f"k{i}", 0) for i in range(200)] + [(None, 0)])
+    before = current_parts(spark, tmp_dir)[2]
+    assert len(before) == 8
+    touched = merge([("k1", 1), ("new", 1)])
+    after = current_parts(spark, tmp_dir)[2]
+    assert 1 <= len(touched) <= 2 and {p for p in after if after[p] != before[p]} == set(touched)
+    stored = {r["id"]: r["v"] for r in read_parts(spark, tmp_dir, schema).collect()}
+    assert stored == {f"k{i}": int(i == 1) for i in range(200)} | {None: 0, "new": 1}
+    # replaced folders are listed and still there for readers that started before the merge
+    replaced = [r["path"] for r in replaced_paths(spark, tmp_dir).collect()]
+    assert sorted(replaced) == sorted(os.path.join(tmp_dir, before[p]) for p in touched)
+    assert all(os.path.isdir(path) for path in replaced)
+    assert merge([]) == [] and current_parts(spark, tmp_dir)[2] == after
+
+
+def test_a_merge_that_breaks_off_changes_nothing(spark, tmp_dir):
+    schema = "id string, v int"
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    merge_parts(rows, tmp_dir, "id", schema, lambda stored, updates: updates)
+    broken = F.raise_error(F.lit("made up for the test")).cast("int")
+    try:
+        merge_parts(rows, tmp_dir, "id", schema, lambda stored, updates: updates.withColumn("v", broken))
+    except Exception:
+        pass
+    assert sorted(map(tuple, read_parts(spark, tmp_dir, schema).collect())) == [("a", 1), ("b", 2)]
+
+
 def test_watermarked_invoice_ingest_restarts_and_replays(spark, odd, tmp_dir):
     lines = read_table(spark, odd, "invoice_lines")
     parts = _split_into_files(lines, os.path.join(tmp_dir, "parts"), "import_time", 4)
