@@ -78,6 +78,7 @@ def with_label_only(responses: DataFrame, body: str = "response_body") -> DataFr
         .when(other_shape(activities, f"{at}[0].package[0].activity"), F.lit(REASON_PARSE_ERROR))
         .when(n == 0, F.lit(REASON_NO_ACTIVITY))
         .when(n != 1, F.format_string("Has %d activity records (expected exactly 1)", n))
+        .when(other_shape(status, status_at), F.lit(REASON_PARSE_ERROR))
         .when(description != F.lit(LABEL_CREATED_DESCRIPTION),
               F.format_string("Different status description: '%s'", description))
         .when((code != F.lit(LABEL_CREATED_CODE)) | (type_ != F.lit(LABEL_CREATED_TYPE)),

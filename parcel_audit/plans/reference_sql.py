@@ -770,7 +770,7 @@ OUTCOME_STREAM_STATE = _outcome_state(fan_out=False)
 
 # Label dates: the earliest label-created activity of the first package in the
 # latest readable 200 response per stripped tracking number.
-_LABEL_AGES = f"""
+LABEL_AGES = f"""
 WITH ok AS (
   SELECT *, {_strip('tracking_number')} AS k FROM tracking_responses
   WHERE response_status_code = 200 AND response_body IS NOT NULL
@@ -796,14 +796,14 @@ FROM dated WHERE label_created_date IS NOT NULL
 """
 
 VOID_SCENARIOS = f"""
-WITH a AS ({_LABEL_AGES}), s(scenario, min_days, max_days) AS (VALUES ('15-20', 15, 20), ('10-25', 10, 25), ('20-30', 20, 30))
+WITH a AS ({LABEL_AGES}), s(scenario, min_days, max_days) AS (VALUES ('15-20', 15, 20), ('10-25', 10, 25), ('20-30', 20, 30))
 SELECT s.scenario, s.min_days, s.max_days,
        (SELECT count(*) FROM a WHERE days_since_label_created BETWEEN s.min_days AND s.max_days) AS shipments
 FROM s
 """
 
 VOID_BREAKDOWN = f"""
-WITH c AS (SELECT * FROM ({_LABEL_AGES}) WHERE days_since_label_created BETWEEN 15 AND 20)
+WITH c AS (SELECT * FROM ({LABEL_AGES}) WHERE days_since_label_created BETWEEN 15 AND 20)
 SELECT 'total' AS dimension, CAST(NULL AS VARCHAR) AS value, count(*) AS shipments FROM c
 UNION ALL SELECT 'status', current_status, count(*) FROM c GROUP BY current_status
 UNION ALL SELECT 'age', CAST(days_since_label_created AS VARCHAR), count(*) FROM c GROUP BY days_since_label_created

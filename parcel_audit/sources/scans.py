@@ -246,9 +246,9 @@ def saved_file_name(path: str) -> F.Column:
 
 
 def list_saved_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The names of saved JSON files (``source_file``), files without rows too; only listings are read."""
-    files = spark.read.format("binaryFile").load(paths).select("path")
-    return files.select(saved_file_name("path").alias("source_file")).distinct()
+    """The names of saved JSON files (``source_file``), files without rows too, from the file listing alone."""
+    files = [(path,) for path in spark.read.text(paths).inputFiles()]
+    return spark.createDataFrame(files, "path string").select(saved_file_name("path").alias("source_file")).distinct()
 
 
 def named_files(paths: str | list[str], pattern: str) -> list[str]:
