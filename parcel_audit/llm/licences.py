@@ -1,6 +1,6 @@
 """Find licence texts by the digest of their canonical form.
 
-Texts that differ in letter case, punctuation, spacing, copyright lines or
+Texts that differ in letter case, punctuation, spacing, copyright lines, titles or
 spelling variants have one canonical form. A whole document and each of its lines
 are looked up, so a document that is a licence is found as well as a licence
 notice within other text. The canonical form is made line by line, once for both.
@@ -76,6 +76,10 @@ WITHIN_SENTENCE = (r"holders?|owners?|notices?|laws?|licen[cs]es?|permissions?|d
                    r"interests?|and|or|on|in|for|is|to|as|permits|protection|status|control|infringement")
 
 
+END_OF_TERMS = "end of terms and conditions"
+TITLE_LINES = 4     # a title and its version, date or address stand in the first lines
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """``licence, text``: the notices and short licences above and the full texts in ``licence_texts``.
 
@@ -88,25 +92,38 @@ def known_licences(spark: SparkSession) -> DataFrame:
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form, without copyright lines and lines that have no words."""
-    flat = F.regexp_replace(F.lower(text), rf"(?m)^\W*(?:copyright\b(?![^\w\n]*(?:$|(?:{WITHIN_SENTENCE})\b))|\(c\)|©).*"
-                            r"(?:\n\W*all rights reserved\W*$)?", "")
+    flat = F.regexp_replace(F.lower(text), rf"(?m)^[^\w\n]*(?:copyright\b(?![^\w\n]*(?:$|(?:{WITHIN_SENTENCE})\b))|\(c\)|©).*"
+                            r"(?:\n[^\w\n]*all rights reserved[^\w\n]*$)?", "")
     flat = F.regexp_replace(flat, r"[^\p{L}\p{N}\n]+", " ")
     for variant, form in SPELLINGS:
         flat = F.replace(flat, F.lit(variant), F.lit(form))
     return F.filter(F.transform(F.split(flat, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
+def without_title(lines: Column) -> Column:
+    """Canonical lines without the title lines at the start, such as ``the mit license mit``."""
+    title = r"^(?:the )?(?:[\p{L}\p{N}]+ ){0,6}license(?: [\p{L}\p{N}]+){0,4}$|^version [0-9 ]+[a-z]* ?[0-9]*$|^https? [a-z0-9 ]+$"
+    rest = F.filter(lines, lambda line, i: (i >= TITLE_LINES) | ~F.rlike(line, F.lit(title)))
+    return F.when(F.size(rest) > 0, rest).otherwise(lines)
+
+
 def _digests(texts: DataFrame, *columns: str) -> DataFrame:
     """``whole`` and ``digest`` of each text as a whole and of each of its lines."""
     lines = texts.select(*columns, canonical_lines(F.col("text")).alias("_lines"))
-    one = F.struct(F.lit(True).alias("whole"), F.md5(F.array_join("_lines", " ")).alias("digest"))
+    whole = F.array_join(without_title(F.col("_lines")), " ")
+    one = F.struct(F.lit(True).alias("whole"), F.md5(whole).alias("digest"))
     each = F.transform("_lines", lambda line: F.struct(F.lit(False).alias("whole"), F.md5(line).alias("digest")))
     return lines.where(F.size("_lines") > 0).select(*columns, F.inline(F.concat(F.array(one), each)))
 
 
 def known_digests(licences: DataFrame) -> DataFrame:
-    """``licence, digest`` of the canonical whole texts of a table with ``licence, text``."""
-    return _digests(licences, "licence").where("whole").select("licence", "digest").distinct()
+    """``licence, digest`` of the canonical whole texts of a table with ``licence, text``.
+
+    A text with an appendix after the end of its terms is also known without it.
+    """
+    terms = F.regexp_extract("text", rf"(?is)^(.*{END_OF_TERMS})[^\n]*\n", 1)
+    texts = licences.unionByName(licences.withColumn("text", terms).where("text <> ''"))
+    return _digests(texts, "licence").where("whole").select("licence", "digest").distinct()
 
 
 def find_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:

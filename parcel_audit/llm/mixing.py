@@ -114,13 +114,11 @@ def mix_documents(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEA
     """The mixed corpus: each document as many times as the mix takes it, with the columns of ``docs``."""
     sizes = stored(docs.select("source", document_hash(docs).alias("hash"), word_count(docs["text"]).alias("size")),
                    "mix-sizes")
-    plan = mix_plan(sizes, weights, max_repeats).select(
-        F.struct("repeats", "threshold", "extra").alias("_plan"), F.col("source").alias("_source"))
-    taken = docs.withColumn("_hash", document_hash(docs)).join(plan, docs["source"].eqNullSafe(F.col("_source")))
-    once_more = (F.col("_hash") < F.col("_plan.threshold")) | F.col("_hash").eqNullSafe(F.col("_plan.extra"))
-    copies = (F.col("_plan.repeats") + F.when(once_more, 1).otherwise(0)).cast("int")
-    return (taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
-            .select(*[docs[c] for c in docs.columns]))
+    plan = mix_plan(sizes, weights, max_repeats).drop("source_size", "target")
+    whole = F.struct("*").alias("row")      # keeps columns of any name apart
+    taken = _with_plan(docs.select(whole, "source", document_hash(docs).alias("hash")), plan)
+    return (taken.withColumn("copy", F.explode(F.array_repeat(F.lit(True), times_taken().cast("int"))))
+            .select("row.*"))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or "(?!)")      # these have ids of their own
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         byte_of = {sign: byte for byte, sign in enumerate(byte_signs())}
@@ -66,7 +67,8 @@ class TextEncoder:
         self.fast = Encoding("by-rank", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        if len(text) > LONGEST_SPACE and BLANK.search(text):   # too long for the fast one's pattern
+        # special tokens, and white space that is too long for the fast one's pattern
+        if self.special.search(text) or len(text) > LONGEST_SPACE and BLANK.search(text):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         else:
             ids = self.fast.encode_ordinary(text)

@@ -3,10 +3,11 @@
 Pages are sorted by host and URL path over the whole cluster. Pages of one site
 whose paths are close come from one template, so the lines that two neighbours
 share, aligned by their longest common subsequence, are the template's and are
-deleted. Two checks on the markup follow: what stands in menus, headers,
+deleted wherever they stand, a ``main`` element around the whole page included.
+The markup overrules this for single blocks: what stands in menus, headers,
 footers, sidebars, notices, adverts, forms or reader comments goes even if no
-neighbour has it, and what stands inside the page's article stays even if two
-articles quote the same passage.
+neighbour has it, and what stands in an article element stays even if two
+articles quote the same passage. Text outside of articles is no less a page's own.
 
 Defined results: null or empty html gives an empty text; a page whose host has no
 other page in reach, or only copies of it, is judged by its markup alone;
@@ -36,14 +37,13 @@ TOKEN = re.compile(
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-ARTICLE_TAGS = frozenset(("article", "main"))
 JUNK_TAGS = frozenset("nav footer aside form dialog menu".split())
 NAME = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 JUNK_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
     r"footer|gdpr|login|masthead|menu|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|"
     r"search|share|sharing|sidebar|signup|site-header|skip|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
-ARTICLE_NAME = re.compile(r"(?:^|\s)(?:main|articleBody|article-body|post-content|entry-content|article-content)(?=$|\s)", re.I)
+ARTICLE_NAME = re.compile(r"(?:^|\s)(?:articleBody|article-body|post-content|entry-content|article-content)(?=$|\s)", re.I)
 HEADER_NAME = re.compile(r"(?:^|[\s_-])header(?=$|[\s_-])", re.I)
 
 
@@ -109,7 +109,7 @@ def _place(tag: str, attributes: str, outer: str) -> str:
         return "junk"
     if outer != "article" and (tag == "header" or HEADER_NAME.search(names)):
         return "junk"
-    return "article" if tag in ARTICLE_TAGS or ARTICLE_NAME.search(names) else outer
+    return "article" if tag == "article" or ARTICLE_NAME.search(names) else outer
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:
@@ -133,12 +133,10 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def main_text(page: Page, neighbour: Page | None) -> str:
-    """Delete the lines shared with the neighbour, then let the markup decide where it is clear."""
+    """Delete the lines shared with the neighbour, but for those that the markup places in an article."""
     shared = common_lines(page.blocks, neighbour.blocks) if neighbour else set()
-    in_article = "article" in page.places
-    return "\n\n".join(
-        block for i, (block, place) in enumerate(zip(page.blocks, page.places))
-        if place == "article" or not in_article and not place and i not in shared)
+    return "\n\n".join(block for i, (block, place) in enumerate(zip(page.blocks, page.places))
+                       if place == "article" or not place and i not in shared)
 
 
 def _same_start(a: str, b: str) -> int:

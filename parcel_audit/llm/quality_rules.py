@@ -181,11 +181,12 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Each text is counted once: the documents are stored with their counts, from
     which the cutoffs are chosen and the documents filtered without a shuffle.
     """
-    counted = stored(with_text_counts(docs), "counted-documents")
+    whole = F.struct("*").alias("row")      # keeps columns of any name apart
+    counted = stored(with_text_counts(docs.select(whole, "doc_id", "text", "lang")).drop("text"), "counted-documents")
     counts = counted.select("doc_id", F.col("lang").alias("stratum"), "_counts.*")
     cutoffs = stored(safe_cutoffs(counts, labels), "quality-cutoffs")
-    rows = counted.select(F.struct(*docs.columns).alias("_row"), F.col("lang").alias("stratum"), "_counts.*")
-    return judge(rows, cutoffs).where("kept").select("_row.*")
+    rows = counted.select("row", F.col("lang").alias("stratum"), "_counts.*")
+    return judge(rows, cutoffs).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -164,7 +164,6 @@ def test_hilbert_neighbours_are_next_to_each_other():
 def test_packing_is_a_round_trip(docs):
     tokenizer = packing.read_tokenizer()
     plain = Tokenizer.from_str(tokenizer)
-    plain.encode_special_tokens = True
 
     def ids_of(text: str) -> np.ndarray:
         return np.array(plain.encode(text, add_special_tokens=False).ids, "<u4")
