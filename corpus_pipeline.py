@@ -13,7 +13,7 @@ from parcel_audit.llm.common import stored
 from parcel_audit.llm.mixing import mix_documents
 from parcel_audit.llm.near_duplicates import one_of_each_class
 from parcel_audit.llm.packing import pack, read_tokenizer
-from parcel_audit.llm.pseudonyms import DEMO_KEY, pseudonymise
+from parcel_audit.llm.pseudonyms import pseudonymise, secret_key
 from parcel_audit.llm.quality_rules import keep_good_documents
 from parcel_audit.sources.tables import read_table
 
@@ -29,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal values in the texts by keyed pseudonyms."""
-    return pseudonymise(docs, DEMO_KEY)
+    """Replace personal values in the texts by pseudonyms under the session's ``spark.pseudonyms.key``."""
+    return pseudonymise(docs, secret_key(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
