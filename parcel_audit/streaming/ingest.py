@@ -117,8 +117,10 @@ def ingest_stream_watermarked(spark: SparkSession, source: str, schema, target:
 
     ``dropDuplicatesWithinWatermark`` keeps each key in the state store only
     until the watermark (newest event time seen, minus ``delay``) passes it,
-    so the state stays bounded however long the stream runs; rows later than
-    the watermark are left out. Each micro-batch is written under its own
+    so the state stays bounded however long the stream runs and nothing stored is
+    read again. Rows later than the watermark are left out; :func:`late_rows` counts
+    them. Rows without a key or an event time can't be compared, so they go to a
+    table of rejected rows beside the target. Each micro-batch is written under its own
     batch id with dynamic partition overwrite, so a batch replayed after a
     failure replaces its own files instead of adding them again.
     """
@@ -127,28 +129,32 @@ def ingest_stream_watermarked(spark: SparkSession, source: str, schema, target:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = (
-        reader.parquet(source)
-        .where(F.col(key).isNotNull() & F.col(event_time).isNotNull())
-        .withWatermark(event_time, delay)
-        .dropDuplicatesWithinWatermark([key])
-    )
+    arriving = reader.parquet(source)
+    complete = F.col(key).isNotNull() & F.col(event_time).isNotNull()
+    unique = arriving.where(complete).withWatermark(event_time, delay).dropDuplicatesWithinWatermark([key])
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, batch_id, target, event_time)
+    def write(stream: DataFrame, to: str, progress: str, keep_empty: bool):
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            if keep_empty or not batch.isEmpty():
+                write_batch_once(batch, batch_id, to, event_time)
 
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+        return (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", progress)
+                .trigger(availableNow=True).start())
+
+    query = write(unique, target, checkpoint, keep_empty=True)
+    rejected = write(arriving.where(~complete), rejected_path(target), rejected_path(checkpoint), keep_empty=False)
     query.awaitTermination()
+    rejected.awaitTermination()
     return query
 
 
+def late_rows(query) -> int:
+    """Rows that a finished watermarked ingest left out as later than its watermark, in the batches Spark reports on."""
+    return sum(state["numRowsDroppedByWatermark"] for batch in query.recentProgress for state in batch["stateOperators"])
+
+
 def rejected_path(target: str) -> str:
-    """Where ``ingest_stream`` puts the rows without a key."""
+    """Where an ingest puts the rows that it can't tell apart."""
     return target.rstrip("/") + "_rejected"
 
 

@@ -158,3 +158,19 @@ def test_batch_written_twice_is_stored_once(spark, odd, tmp_dir):
     ingest.write_batch_once(lines.limit(100), 8, target, "import_time")
     ingest.write_batch_once(lines, 7, target, "import_time")     # replay of batch 7
     assert spark.read.parquet(target).count() == 600
+
+
+def test_watermarked_ingest_reports_what_it_leaves_out(spark, tmp_dir):
+    schema = "id string, at timestamp, n int"
+    source, target = os.path.join(tmp_dir, "source"), os.path.join(tmp_dir, "target")
+    day = dt.datetime(2025, 3, 1)
+    runs = [[("a", day, 1), ("b", day + dt.timedelta(days=9), 2), (None, day, 3), ("c", None, 4)],
+            [("d", day, 5), ("b", day + dt.timedelta(days=9), 6), ("e", day + dt.timedelta(days=9), 7)]]
+    late = []
+    for rows in runs:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        query = ingest.ingest_stream_watermarked(spark, source, schema, target, os.path.join(tmp_dir, "ckpt"),
+                                                 key="id", event_time="at", delay="2 days")
+        late.append(ingest.late_rows(query))
+    assert sorted(r.n for r in spark.read.parquet(target).collect()) == [1, 2, 7] and late == [0, 1]
+    assert sorted(r.n for r in spark.read.parquet(ingest.rejected_path(target)).collect()) == [3, 4]
