@@ -108,7 +108,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model of ``labels`` (``doc_id, toxic``) from the texts of ``docs`` (``doc_id, text``)."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(
         F.max("toxic").cast("double").alias("label"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    # stored, so that the planner knows its size and the texts needn't move for the join
+    sample = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS), "toxicity-sample")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         buckets = text_buckets()
