@@ -191,7 +191,7 @@ def test_class_model_beats_word_frequencies(spark):
     nouns, verbs = ([f"{k}{i}" for i in range(30)] for k in "nv")
     rows = [(i, " ".join(rng.choice(nouns if j % 2 else verbs) for j in range(80)), i % 5 == 0) for i in range(100)]
     df = spark.createDataFrame([*rows, (100, None, True), (101, "unseen words", True)], "doc_id long, text string, held_out boolean")
-    got = class_model.score_texts(df, df.where("NOT held_out")).collect()
+    got = class_model.score_texts(df).collect()
     assert all(r.score > r.base_score + 10 for r in got if r.held_out and r.doc_id < 100)
     assert {r.doc_id: (r.n_tokens, r.n_known) for r in got if r.doc_id > 99} == {100: (1, 1), 101: (3, 1)}
 
