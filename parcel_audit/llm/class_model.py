@@ -7,8 +7,9 @@ its class after the previous word's class, times the word's share of its class.
 Training counts all words and all pairs of neighbouring words. The exchange
 algorithm visits the most frequent words, split over the cluster, and moves each
 to the class where the likelihood of the pairs gains most, until few move. Every
-other word then joins the class that fits the classes of its neighbours best,
-however rare it is, and the pairs of classes are counted anew. Words with a number
+other word then joins the class that fits the classes of its neighbours best, and
+the pairs of classes are counted anew. One more class holds the words whose few
+neighbours don't tell; unknown words are scored like these. Words with a number
 are kept in order with their text; the rarest, whose number of kinds grows with the
 corpus, are joined to the places where they stand.
 
@@ -41,6 +42,7 @@ COMMON_WORDS = 200_000      # words whose counts every task holds; the others ar
 WORD_BLOCKS = 64
 MAX_PASSES = 12
 CHUNK_BYTES = 8_000_000
+MOVE_COST = np.log(CLASSES)     # log likelihood that a rare word must gain by a class: what naming the class costs
 PAIR_WEIGHT = 0.98          # of the class model; the rest is the plain word frequency
 PRIOR = 2.0                 # pseudo-count of the class frequencies in each row of transitions
 RARE, END = CLASSES, CLASSES + 1    # classes beside the exchanged ones
@@ -258,8 +260,9 @@ def classify_others(encoded: DataFrame, kinds: np.ndarray, n_clustered: int, fit
             pair, n = (np.concatenate([*batch[c], np.zeros(0, np.int64)]).astype(np.int64) for c in ("pairs", "counts"))
             before, after = (np.bincount(word + side, n, minlength=len(batch) * KINDS).reshape(-1, KINDS)
                              for side in (pair // KINDS, pair % KINDS))
-            best = (before @ as_second + after @ as_first.T)[:, :END].argmax(axis=1)
-            yield batch[["id", "word"]].assign(n=before.sum(axis=1).astype(np.int64), **{"class": best})
+            gain = (before @ as_second + after @ as_first.T)[:, :END]
+            gain[:, RARE] += MOVE_COST
+            yield batch[["id", "word"]].assign(n=before.sum(axis=1).astype(np.int64), **{"class": gain.argmax(axis=1)})
 
     # one shuffle by word serves both groupings; no word left out holds more than one in ``n_clustered`` tokens
     return (encoded.select("ids", "others").mapInPandas(contexts, "id int, word binary, pair int, n long")
