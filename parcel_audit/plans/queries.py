@@ -33,7 +33,7 @@ from parcel_audit.plans import audit, jobs, lookups, sliced_load, trail
 from parcel_audit.session import materialize, new_run_dir
 from parcel_audit.functions.times import utc_instant
 from parcel_audit.sources import scans, sinks
-from parcel_audit.sources.tables import read_table
+from parcel_audit.sources.tables import read_table, stream_path
 from parcel_audit.streaming import ingest, state_stream
 
 AS_OF = dt.date(2025, 10, 1)
@@ -217,8 +217,7 @@ def outcome_stream_state(spark, root):
     state_stream.seed_state(spark, state_root, _t(spark, root, "void_state"))
     actions = _t(spark, root, "shipment_actions")
     state_stream.stream_outcomes_to_state(
-        spark, root, actions.schema, state_root, os.path.join(work, "checkpoint"),
-        file_glob="shipment_actions.parquet")
+        spark, stream_path(root, "shipment_actions"), actions.schema, state_root, os.path.join(work, "checkpoint"))
     return state_stream.read_state(spark, state_root)
 
 
@@ -336,9 +335,9 @@ def invoice_stream_ingest(spark, root):
     work = new_run_dir(spark, "invoice_stream_ingest")
     lines = _inv(spark, root)
     target = os.path.join(work, "target")
-    ingest.ingest_stream_watermarked(spark, root, lines.schema, target, os.path.join(work, "checkpoint"),
-                                     key="_row_id", event_time="import_time", delay="3 days",
-                                     file_glob="invoice_lines.parquet")
+    ingest.ingest_stream_watermarked(spark, stream_path(root, "invoice_lines"), lines.schema, target,
+                                     os.path.join(work, "checkpoint"),
+                                     key="_row_id", event_time="import_time", delay="3 days")
     return ingest.read_ingested(spark, target, lines.columns)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from parcel_audit.operators.state import outcomes_to_state, upsert_state
+from parcel_audit.plans import queries
 from parcel_audit.sources.parts import current_parts, merge_parts, read_parts, replaced_paths
 from parcel_audit.sources.tables import read_table
 from parcel_audit.streaming import ingest, state_stream
@@ -52,6 +53,25 @@ def test_sensor_ingest_survives_restart(spark, odd, tmp_dir):
     assert done.join(earliest, ["reading_id", "received_at"], "left_anti").count() == 0
 
 
+def _as_folders(spark, root, folder, *names):
+    """The named tables with each one a folder of several files."""
+    for name in names:
+        read_table(spark, root, name).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def test_invoice_table_in_several_files_is_ingested(spark, sf0001, tmp_dir):
+    _as_folders(spark, sf0001, tmp_dir, "invoice_lines")
+    keys = read_table(spark, sf0001, "invoice_lines").select("_row_id").distinct().count()
+    assert queries.invoice_stream_ingest(spark, tmp_dir).count() == keys > 0
+
+
+def test_outcomes_in_several_files_reach_the_state(spark, sf0001, tmp_dir):
+    _as_folders(spark, sf0001, tmp_dir, "shipment_actions", "void_state")
+    got, expected = (queries.outcome_stream_state(spark, root) for root in (tmp_dir, sf0001))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    assert got.count() > read_table(spark, sf0001, "void_state").count()
+
+
 def test_copies_with_other_event_times_are_stored_once(spark, tmp_dir):
     schema = "id string, at timestamp, arrived int"
     source, target = os.path.join(tmp_dir, "source"), os.path.join(tmp_dir, "target")
