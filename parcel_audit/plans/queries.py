@@ -324,9 +324,9 @@ def sensor_stream_ingest(spark, root):
     work = new_run_dir(spark, "sensor_stream_ingest")
     readings = _t(spark, root, "sensor_readings")
     target = os.path.join(work, "target")
-    ingest.ingest_stream(spark, root, readings.schema, target, os.path.join(work, "checkpoint"),
-                         key="reading_id", event_time="reading_time", order_col="received_at",
-                         file_glob="sensor_readings.parquet")
+    ingest.ingest_stream(spark, stream_path(root, "sensor_readings"), readings.schema, target,
+                         os.path.join(work, "checkpoint"),
+                         key="reading_id", event_time="reading_time", order_col="received_at")
     return ingest.read_ingested(spark, target, readings.columns)
 
 

@@ -59,6 +59,12 @@ def _as_folders(spark, root, folder, *names):
         read_table(spark, root, name).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def test_sensor_table_in_several_files_is_ingested(spark, sf0001, tmp_dir):
+    _as_folders(spark, sf0001, tmp_dir, "sensor_readings")
+    keys = read_table(spark, sf0001, "sensor_readings").select("reading_id").distinct().count()
+    assert queries.sensor_stream_ingest(spark, tmp_dir).count() == keys > 0
+
+
 def test_invoice_table_in_several_files_is_ingested(spark, sf0001, tmp_dir):
     _as_folders(spark, sf0001, tmp_dir, "invoice_lines")
     keys = read_table(spark, sf0001, "invoice_lines").select("_row_id").distinct().count()
