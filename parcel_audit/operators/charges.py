@@ -8,7 +8,7 @@ would double what the carrier seems to have billed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcel_audit.functions.amounts import money, parse_amount
@@ -21,10 +21,28 @@ from parcel_audit.sources.tables import INVOICE_COLUMNS
 CHARGE_COLUMNS = tuple(c for c in INVOICE_COLUMNS if not c.startswith("_"))
 
 
+CHARGE = "_charge"
+LINEAGE = ("_extracted_at", "_load_id", "_row_id")
+
+
 def charge_digest() -> Column:
     """A 128-bit digest of a line's business columns; NULL and '' give different ones."""
     texts = [F.unix_micros(c).cast("string") if c == "import_time" else F.col(c) for c in CHARGE_COLUMNS]
-    return F.md5(F.to_json(F.array(*texts)))
+    return F.unhex(F.md5(F.to_json(F.array(*texts))))
+
+
+def _without_copies(keyed: DataFrame, shared: str) -> DataFrame:
+    """The rows of each ``CHARGE`` that its newest load stored, one per row id.
+
+    All copies of a charge agree in the column ``shared``. Rows that are already
+    partitioned by it, or by it and the charge, aren't shuffled again.
+    """
+    copies = Window.partitionBy(shared, CHARGE).orderBy("_row_id")
+    last = F.max(F.struct("_extracted_at", "_load_id")).over(
+        copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    newest = keyed.withColumn("_last", last).where(F.col("_load_id").eqNullSafe(F.col("_last._load_id")))
+    stored_again = (F.row_number().over(copies) > 1) & F.col("_row_id").eqNullSafe(F.lag("_row_id").over(copies))
+    return newest.withColumn("_again", stored_again).where(~F.col("_again")).drop("_last", "_again")
 
 
 def newest_charges(lines: DataFrame) -> DataFrame:
@@ -52,6 +70,20 @@ def newest_charges(lines: DataFrame) -> DataFrame:
     return once.unionByName(newest)
 
 
+def _newest_amounts(lines: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The lines of the wanted ``number`` values without copies: ``number``, ``account_key`` and readable ``amount``.
+
+    Only these and what tells copies apart are shuffled, by number, which copies share.
+    """
+    account = strip_ws("account_number")
+    keyed = lines.select(
+        strip_ws("tracking_number").alias("number"),
+        F.when(account != "", last_chars(account, ACCOUNT_KEY_LENGTH)).alias("account_key"),
+        parse_amount("net_amount").alias("amount"), charge_digest().alias(CHARGE), *LINEAGE)
+    return _without_copies(keyed.join(numbers, "number", "left_semi"), "number").select(
+        "number", "account_key", "amount")
+
+
 def _billed() -> dict[str, Column]:
     """Sums of a group's ``amount`` (0 without any): charged, credited without its sign, and both together."""
     amount = F.col("amount")
@@ -71,11 +103,8 @@ def reconcile_credits(state: DataFrame, lines: DataFrame) -> DataFrame:
     """
     number = strip_ws("tracking_number")
     wanted = state.select(number.alias("number")).where(F.col("number") != "").distinct()
-    # copies share their tracking number, so other shipments' lines can go first
-    own = lines.join(wanted, strip_ws(lines["tracking_number"]) == wanted["number"], "left_semi")
     sums = (
-        newest_charges(own).select(number.alias("number"), parse_amount("net_amount").alias("amount"))
-        .groupBy("number")
+        _newest_amounts(lines, wanted).groupBy("number")
         .agg(F.count(F.lit(1)).alias("lines"), (F.count(F.lit(1)) - F.count("amount")).alias("unreadable"),
              *[total.alias(name) for name, total in _billed().items()])
     )
@@ -96,14 +125,9 @@ def unshipped_label_charges(lines: DataFrame, responses: DataFrame) -> DataFrame
     their last six characters; blank ones share the key NULL.
     """
     unshipped = label_only_numbers(responses).where(F.col("number").startswith(CARRIER_PREFIX))
-    number = strip_ws("tracking_number")
-    own = lines.join(unshipped, strip_ws(lines["tracking_number"]) == unshipped["number"], "left_semi")
-    account = strip_ws("account_number")
+    carried = lines.where(strip_ws("tracking_number").startswith(CARRIER_PREFIX))
     per_number = (
-        newest_charges(own)
-        .select(F.when(account != "", last_chars(account, ACCOUNT_KEY_LENGTH)).alias("account_key"),
-                number.alias("number"), parse_amount("net_amount").alias("amount"))
-        .groupBy("account_key", "number")
+        _newest_amounts(carried, unshipped).groupBy("account_key", "number")
         .agg(F.count(F.lit(1)).alias("lines"), *[total.alias(name) for name, total in _billed().items()])
     )
     return per_number.groupBy("account_key").agg(

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from parcel_audit.operators.charges import newest_charges, reconcile_credits
+from parcel_audit.operators.charges import newest_charges, reconcile_credits, unshipped_label_charges
 from parcel_audit.plans import jobs, sliced_load
 from parcel_audit.sources.tables import read_table
 
@@ -83,6 +83,14 @@ def test_extracts_go_on_after_a_compaction(spark, sf001, tmp_dir):
     assert same_rows(jobs.compact_store(spark, tmp_dir).rows, jobs.compact_store(spark, whole).rows)
 
 
+def test_sums_over_charges_shuffle_the_lines_once(spark, sf0001, capsys):
+    lines = read_table(spark, sf0001, "invoice_lines")
+    for sums in (unshipped_label_charges(lines, read_table(spark, sf0001, "tracking_responses")),
+                 reconcile_credits(read_table(spark, sf0001, "void_state"), lines)):
+        sums.explain()
+        assert capsys.readouterr().out.count("invoice_lines.parquet") == 1
+
+
 def test_lines_sent_again_change_no_credit(spark, sf001):
     lines, state = read_table(spark, sf001, "invoice_lines"), read_table(spark, sf001, "void_state")
     plain = reconcile_credits(state, lines)
