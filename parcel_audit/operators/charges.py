@@ -50,24 +50,11 @@ def newest_charges(lines: DataFrame) -> DataFrame:
 
     The newest load is that of the copy extracted last (ties: the greatest load
     id). Within it one line per row id stays, so a charge that was billed twice
-    stays twice. Few charges have copies, so only digests are aggregated over the
-    whole store; the lines themselves move only where the repeated digests are too
-    many to broadcast.
+    stays twice. The lines are shuffled once, however many copies there are, and
+    come in ranges of their import time, ready to be stored by it.
     """
-    keyed = lines.select(F.struct("*").alias("line"), charge_digest().alias("charge"))
-    repeated = (
-        keyed.groupBy("charge")
-        .agg(F.count(F.lit(1)).alias("copies"), F.max(F.struct("line._extracted_at", "line._load_id")).alias("last"))
-        .where(F.col("copies") > 1)
-        .select("charge", F.col("last._load_id").alias("newest_load"))
-    )
-    once = keyed.join(repeated, "charge", "left_anti").select("line.*")
-    newest = (
-        keyed.join(repeated, "charge").where(F.col("line._load_id") == F.col("newest_load"))
-        .groupBy("charge", F.col("line._row_id").alias("row_id")).agg(F.first("line").alias("line"))
-        .select("line.*")
-    )
-    return once.unionByName(newest)
+    ranges = lines.withColumn(CHARGE, charge_digest()).repartitionByRange("import_time", CHARGE)
+    return _without_copies(ranges, "import_time").select(*lines.columns)
 
 
 def _newest_amounts(lines: DataFrame, numbers: DataFrame) -> DataFrame:

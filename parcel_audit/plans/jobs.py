@@ -132,7 +132,7 @@ def compact_store(spark: SparkSession, store: str) -> CompactionResult:
     The report counts the lines read, kept and removed.
     """
     old = spark.read.parquet(raw_path(spark, store))
-    write_version(newest_charges(old).hint("rebalance", IMPORT_MONTH), store, [IMPORT_MONTH, EXTRACT_RUN])
+    write_version(newest_charges(old), store, [IMPORT_MONTH, EXTRACT_RUN])
     rows = read_store(spark, store)
     count = F.count(F.lit(1))
     report = old.agg(count.alias("rows_read")).withColumn("rows_kept", rows.agg(count).scalar())

@@ -61,6 +61,12 @@ def test_charges_billed_twice_in_one_load_stay(spark, sf0001):
     assert newest_charges(rows.limit(0)).collect() == []
 
 
+def test_copies_are_found_in_one_shuffle(spark, sf0001, capsys):
+    newest_charges(read_table(spark, sf0001, "invoice_lines")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("invoice_lines.parquet") == plan.count("Exchange ") == 1
+
+
 def test_a_compaction_that_breaks_off_leaves_the_store(spark, sf0001, tmp_dir, monkeypatch):
     lines = read_table(spark, sf0001, "invoice_lines")
     jobs.append_lines(spark, lines, tmp_dir)
